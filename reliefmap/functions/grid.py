@@ -81,3 +81,30 @@ def tile_key(x: Column, y: Column, zoom: Column) -> Column:
 def block_of(degrees: Column, size: int = 10) -> Column:
     """South-west corner of the ``size``-degree block holding a degree value."""
     return (F.floor(degrees / F.lit(size)) * F.lit(size)).cast("int")
+
+
+# DuckDB reference SQL: ``located_files`` is dem_files with lat and lng (null when
+# unlocatable), reading the name's characters by position; ``winner_files`` keeps
+# each cell's file with greatest (modificationTime, path).
+LOCATED_FILES_SQL = """
+named_files AS (
+  SELECT *,
+         coalesce(regexp_matches(name, '^[NSns][0-9]{2}[EWew][0-9]{3}'), false) AS name_ok,
+         CASE WHEN upper(substr(name, 1, 1)) = 'S' THEN -1 ELSE 1 END
+           * TRY_CAST(substr(name, 2, 2) AS INTEGER) AS lat0,
+         CASE WHEN upper(substr(name, 4, 1)) = 'W' THEN -1 ELSE 1 END
+           * TRY_CAST(substr(name, 5, 3) AS INTEGER) AS lng0
+  FROM dem_files),
+located_files AS (
+  SELECT * EXCLUDE (name_ok, lat0, lng0),
+         CAST(CASE WHEN name_ok AND lat0 BETWEEN -90 AND 89 AND lng0 BETWEEN -180 AND 179
+                   THEN lat0 END AS INTEGER) AS lat,
+         CAST(CASE WHEN name_ok AND lat0 BETWEEN -90 AND 89 AND lng0 BETWEEN -180 AND 179
+                   THEN lng0 END AS INTEGER) AS lng
+  FROM named_files),
+ranked_files AS (
+  SELECT *, row_number() OVER (PARTITION BY lat, lng ORDER BY modificationTime DESC, path DESC) AS rn,
+         count(*) OVER (PARTITION BY lat, lng) AS candidates
+  FROM located_files WHERE lat IS NOT NULL),
+winner_files AS (SELECT * EXCLUDE (rn) FROM ranked_files WHERE rn = 1)
+"""

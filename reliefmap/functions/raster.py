@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from reliefmap.functions import palette, png
 
 DEFAULT_SIDE = 1201
+# Side of the rasters in the tile service's dem_files table (301 samples, 300-pixel tiles).
+SERVICE_TABLE_SIDE = 301
 
 
 def expected_length(side: int) -> int:
@@ -116,3 +118,28 @@ def png_pixels(image: Column) -> Column:
         )
 
     return _pixels(image)
+
+
+def decoded_samples_sql(side: int, source: str) -> str:
+    """DuckDB reference SQL CTEs over ``source`` (rows with path and content).
+
+    ``grid_lists`` holds each file's ``side**2`` samples as 4-hex-digit texts
+    (complete byte pairs only, cut or padded with zeros); ``height_lists`` the
+    signed heights as a list; ``height_rows`` one row per sample with its
+    zero-based index ``i``.
+    """
+    n = side * side
+    return f"""
+grid_lists AS (
+  SELECT *, list_resize(regexp_extract_all(hex(content), '[0-9A-F]{{4}}'), {n}, '0000') AS hx
+  FROM {source}),
+height_lists AS (
+  SELECT * EXCLUDE (hx),
+         list_transform(hx, lambda v: CAST(CASE WHEN ('0x' || v)::INTEGER >= 32768
+                                           THEN ('0x' || v)::INTEGER - 65536
+                                           ELSE ('0x' || v)::INTEGER END AS SMALLINT)) AS heights
+  FROM grid_lists),
+height_rows AS (
+  SELECT * EXCLUDE (heights, content), generate_subscripts(heights, 1) - 1 AS i, unnest(heights) AS h
+  FROM height_lists)
+"""

@@ -69,3 +69,48 @@ def request_cell(path: Column) -> Column:
     return F.struct(
         F.when(ok, z).alias("zoom"), F.when(ok, x).alias("x"), F.when(ok, y).alias("y")
     )
+
+
+# DuckDB reference SQL: the same routing and key rules, written independently.
+# A query defines ``request_source`` (all lines, or one per request_id) and then
+# appends these CTEs: ``keyed_lines`` adds routed, z, x, y and tile_key, and
+# ``status_lines`` adds status against ``tile_store``.
+ROUTE_SQL_PATTERN = r"^/(?i:api\.tiles)/([^/?]+)/([^/?]+)/([^/?]+)/?$"
+KEYED_LINES_SQL = f"""
+routed_lines AS (
+  SELECT *,
+         coalesce(regexp_matches(request_path, '{ROUTE_SQL_PATTERN}'), false) AS routed,
+         regexp_extract(request_path, '{ROUTE_SQL_PATTERN}', 1) AS z_txt,
+         regexp_extract(request_path, '{ROUTE_SQL_PATTERN}', 2) AS x_txt,
+         regexp_extract(request_path, '{ROUTE_SQL_PATTERN}', 3) AS y_txt
+  FROM request_source),
+keyed_lines AS (
+  SELECT *,
+         CASE WHEN routed THEN z_txt END AS z,
+         CASE WHEN routed THEN x_txt END AS x,
+         CASE WHEN routed THEN y_txt END AS y,
+         CASE WHEN routed
+               AND CAST(TRY_CAST(x_txt AS INTEGER) AS VARCHAR) = x_txt
+               AND CAST(TRY_CAST(z_txt AS INTEGER) AS VARCHAR) = z_txt
+               AND regexp_matches(y_txt, '^-?[0-9]+$')
+               AND 180 - TRY_CAST(y_txt AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+              THEN TRY_CAST(z_txt AS INTEGER) END AS key_zoom,
+         CASE WHEN routed
+               AND CAST(TRY_CAST(x_txt AS INTEGER) AS VARCHAR) = x_txt
+               AND CAST(TRY_CAST(z_txt AS INTEGER) AS VARCHAR) = z_txt
+               AND regexp_matches(y_txt, '^-?[0-9]+$')
+               AND 180 - TRY_CAST(y_txt AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+              THEN x_txt || ',' || CAST(180 - TRY_CAST(y_txt AS HUGEINT) AS VARCHAR) || ',' || z_txt
+         END AS tile_key
+  FROM routed_lines),
+status_lines AS (
+  SELECT k.*,
+         CASE WHEN NOT k.routed THEN 'not_found'
+              WHEN s.tile_key IS NOT NULL THEN 'hit'
+              ELSE 'fallback' END AS status
+  FROM keyed_lines k
+  LEFT JOIN (SELECT DISTINCT tile_key FROM tile_store) s ON k.tile_key = s.tile_key)
+"""
+ONCE_SOURCE_SQL = "request_source AS (SELECT DISTINCT * FROM tile_requests),"
+ALL_SOURCE_SQL = "request_source AS (SELECT * FROM tile_requests),"
+UTC_DAY_SQL = "CAST(timezone('UTC', requested_at) AS DATE)"

@@ -25,6 +25,7 @@ from reliefmap.operators import (
     terrain,
     tile_store,
 )
+from reliefmap.functions.raster import SERVICE_TABLE_SIDE
 from reliefmap.plans import serving, tileset
 from reliefmap.sources.rasters import scan_rasters
 from reliefmap.sources.requests import read_request_log
@@ -32,8 +33,7 @@ from reliefmap.sources.tiles import read_tiles
 from reliefmap.streaming import requests as stream_requests
 from reliefmap.streaming import tileset as stream_tileset
 
-# Side of the rasters in the service's dem_files table (301 samples, 300-pixel tiles).
-TABLE_SIDE = 301
+TABLE_SIDE = SERVICE_TABLE_SIDE
 ZOOM = locate.DEFAULT_ZOOM
 
 DEM_FILES = "dem_files.parquet"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reliefmap.functions import grid
 from reliefmap.functions import time as tm
-from reliefmap.functions.raster import DEFAULT_SIDE, expected_length
+from reliefmap.functions.raster import DEFAULT_SIDE, SERVICE_TABLE_SIDE, expected_length
 from reliefmap.operators import locate
 
 
@@ -96,3 +96,44 @@ def coverage_blocks(files: DataFrame, size: int = 10) -> DataFrame:
     return blocks.groupBy("lat_block", "lng_block").agg(F.count(F.lit(1)).alias("cells")).withColumn(
         "share", (F.col("cells") / F.lit(size * size)).cast("double")
     )
+
+
+# DuckDB reference SQL over dem_files, for the service's raster side.
+_FULL = 2 * SERVICE_TABLE_SIDE * SERVICE_TABLE_SIDE
+
+REPEATED_CELL_DELIVERIES_SQL = f"""WITH {grid.LOCATED_FILES_SQL}
+SELECT lat, lng, CAST(count(*) AS BIGINT) AS files, CAST(count(DISTINCT content) AS BIGINT) AS versions,
+       min(modificationTime) AS first_time, max(modificationTime) AS last_time,
+       arg_max(path, (modificationTime, path)) AS winner_path
+FROM located_files WHERE lat IS NOT NULL GROUP BY lat, lng HAVING count(*) >= 2
+"""
+
+IDENTICAL_CONTENT_FILES_SQL = """
+WITH groups AS (
+  SELECT content, count(*) AS copies, min(path) AS keep_path FROM dem_files
+  WHERE octet_length(content) > 0 GROUP BY content HAVING count(*) >= 2)
+SELECT f.path, CAST(g.copies AS BIGINT) AS copies, g.keep_path FROM dem_files f JOIN groups g ON f.content = g.content
+"""
+
+DELIVERY_DAY_SUMMARY_SQL = f"""WITH {grid.LOCATED_FILES_SQL}
+SELECT CAST(timezone('UTC', modificationTime) AS DATE) AS day, CAST(count(*) AS BIGINT) AS files,
+       CAST(coalesce(sum(length), 0) AS BIGINT) AS bytes,
+       CAST(count(*) FILTER (WHERE lat IS NULL) AS BIGINT) AS unlocatable,
+       CAST(count(*) FILTER (WHERE lat IS NOT NULL AND length <> {_FULL}) AS BIGINT) AS incomplete,
+       CAST(count(DISTINCT (lat, lng)) FILTER (WHERE lat IS NOT NULL) AS BIGINT) AS cells
+FROM located_files GROUP BY 1
+"""
+
+QUARANTINED_FILES_SQL = f"""WITH {grid.LOCATED_FILES_SQL}
+SELECT path, name, length, lat, lng,
+       CASE WHEN lat IS NULL THEN 'unlocatable' WHEN length = 0 THEN 'empty'
+            WHEN length < {_FULL} THEN 'short' ELSE 'long' END AS reason
+FROM located_files WHERE lat IS NULL OR length <> {_FULL}
+"""
+
+COVERAGE_BLOCKS_SQL = f"""WITH {grid.LOCATED_FILES_SQL},
+cells AS (SELECT DISTINCT lat, lng FROM located_files WHERE lat IS NOT NULL)
+SELECT CAST(floor(lat / 10) * 10 AS INTEGER) AS lat_block, CAST(floor(lng / 10) * 10 AS INTEGER) AS lng_block,
+       CAST(count(*) AS BIGINT) AS cells, count(*) / 100.0 AS share
+FROM cells GROUP BY 1, 2
+"""

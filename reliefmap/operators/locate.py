@@ -116,3 +116,27 @@ def winning_files(files: DataFrame) -> DataFrame:
     """
     winners = latest_per_cell(files).select("path", "lat", "lng")
     return files.join(F.broadcast(winners), "path", "inner")
+
+
+# DuckDB reference SQL over dem_files.
+GEOREFERENCED_FILES_SQL = f"""WITH {grid.LOCATED_FILES_SQL}
+SELECT path, name, lat, lng, CAST(lat AS VARCHAR) || ',' || CAST(lng AS VARCHAR) AS geo_key FROM located_files
+"""
+
+VALIDATED_NAMES_SQL = f"""WITH {grid.LOCATED_FILES_SQL}
+SELECT path, name, lat, lng FROM located_files
+WHERE CASE WHEN (SELECT count(*) FROM located_files WHERE lat IS NULL) > 0
+           THEN error('raster files cannot be placed on the grid') ELSE true END
+"""
+
+LOCATED_FILES_SQL = f"""WITH {grid.LOCATED_FILES_SQL}
+SELECT path, name, modificationTime, length, lat, lng FROM located_files WHERE lat IS NOT NULL
+"""
+
+ADDRESSED_FILES_SQL = f"""WITH {grid.LOCATED_FILES_SQL}
+SELECT path, lat, lng, 7 AS zoom, lng + 180 AS x, lat + 90 AS y FROM located_files WHERE lat IS NOT NULL
+"""
+
+LATEST_RASTER_PER_CELL_SQL = f"""WITH {grid.LOCATED_FILES_SQL}
+SELECT lat, lng, path, modificationTime, CAST(candidates AS BIGINT) AS candidates FROM winner_files
+"""

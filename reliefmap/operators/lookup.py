@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reliefmap.functions import requests as rq
+from reliefmap.functions.requests import ALL_SOURCE_SQL, KEYED_LINES_SQL
 from reliefmap.operators.common import bounded_broadcast
 
 
@@ -121,3 +122,38 @@ def decode_payloads(tiles: DataFrame, encoding: str = "raw") -> DataFrame:
 def base64_payload(image: bytes) -> bytes:
     """Base64 text of image bytes, as a text-only store would hold them."""
     return base64.b64encode(image)
+
+
+# DuckDB reference SQL of the lookups, over tile_requests and tile_store.
+
+PARSE_REQUESTS_SQL = f"""
+WITH {ALL_SOURCE_SQL} {KEYED_LINES_SQL}
+SELECT request_id, request_path, routed, z, x, y FROM keyed_lines
+"""
+
+RESOLVE_REQUESTS_SQL = f"""
+WITH {ALL_SOURCE_SQL} {KEYED_LINES_SQL}
+SELECT request_id, routed, tile_key FROM keyed_lines
+"""
+
+FETCH_TILES_SQL = f"""
+WITH {ALL_SOURCE_SQL} {KEYED_LINES_SQL}
+SELECT k.request_id, k.tile_key, s.image
+FROM keyed_lines k LEFT JOIN tile_store s ON k.tile_key = s.tile_key
+"""
+
+RAW_PAYLOADS_SQL = "SELECT tile_key, 'image/png' AS content_type, image FROM tile_store"
+
+
+def served_requests_sql(default_image: bytes) -> str:
+    """Reference SQL of answering every request line with a given default image."""
+    return f"""
+WITH {ALL_SOURCE_SQL} {KEYED_LINES_SQL}
+SELECT k.request_id,
+       CASE WHEN k.routed THEN k.tile_key END AS tile_key,
+       CASE WHEN NOT k.routed THEN 'not_found' WHEN s.image IS NOT NULL THEN 'hit' ELSE 'fallback' END AS status,
+       CASE WHEN k.routed THEN 'image/png' END AS content_type,
+       CASE WHEN NOT k.routed THEN NULL WHEN s.image IS NOT NULL THEN s.image
+            ELSE unhex('{default_image.hex().upper()}') END AS image
+FROM keyed_lines k LEFT JOIN tile_store s ON k.tile_key = s.tile_key
+"""

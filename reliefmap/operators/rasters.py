@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from reliefmap.functions import grid, palette
 from reliefmap.functions.raster import DEFAULT_SIDE, decode_heights, expected_length, render_png
+from reliefmap.functions.raster import SERVICE_TABLE_SIDE as _S
+from reliefmap.functions.raster import decoded_samples_sql as _decoded
 from reliefmap.operators import locate
 
 
@@ -110,3 +112,35 @@ def raster_completeness(files: DataFrame, side: int = DEFAULT_SIDE) -> DataFrame
         "path", "length", "expected_length", "is_complete", "samples",
         F.when(F.col("samples") == 0, F.lit(0).cast("bigint")).otherwise(F.col("voids0")).alias("voids"),
     )
+
+
+# DuckDB reference SQL over dem_files, for the service's raster side.
+
+_BAND_SQL = (
+    "CASE WHEN h > 250 THEN 9 WHEN h > 225 THEN 8 WHEN h > 200 THEN 7 WHEN h > 175 THEN 6 "
+    "WHEN h > 150 THEN 5 WHEN h > 50 THEN 4 WHEN h > 25 THEN 3 WHEN h > 10 THEN 2 WHEN h > 5 THEN 1 ELSE 0 END"
+)
+SCANNED_FILES_SQL = "SELECT path, name, modificationTime, length, content FROM dem_files"
+
+DECODED_ELEVATIONS_SQL = f"""WITH {_decoded(_S, "dem_files")}
+SELECT path, heights, octet_length(content) = {2 * _S * _S} AS is_complete FROM height_lists
+"""
+
+CLASSIFIED_RELIEF_SQL = f"""WITH {_decoded(_S, "dem_files")},
+banded AS (SELECT path, list_transform(heights, lambda h: CAST({_BAND_SQL} AS TINYINT)) AS bands FROM height_lists)
+SELECT path, bands,
+       list_transform(bands, lambda b: CAST([{", ".join(str(c) for c in palette.BAND_COLOURS_INT)}][b + 1] AS INTEGER)) AS colours
+FROM banded
+"""
+
+TRIMMED_HEIGHTS_SQL = f"""WITH {_decoded(_S, "dem_files")}
+SELECT path, list_filter(heights, lambda h, i: (i - 1) // {_S} < {_S - 1} AND (i - 1) % {_S} < {_S - 1}) AS heights
+FROM height_lists
+"""
+
+RASTER_COMPLETENESS_SQL = f"""WITH {_decoded(_S, "dem_files")}
+SELECT path, length, CAST({2 * _S * _S} AS BIGINT) AS expected_length, length = {2 * _S * _S} AS is_complete,
+       CAST(least(length // 2, {_S * _S}) AS BIGINT) AS samples,
+       CAST(len(list_filter(list_slice(hx, 1, least(length // 2, {_S * _S})), lambda v: v = '8000')) AS BIGINT) AS voids
+FROM grid_lists
+"""

@@ -92,3 +92,23 @@ def coverage_regions(files: DataFrame) -> DataFrame:
         (F.col("label") % grid.GRID_COLUMNS + grid.LNG_MIN).cast("int").alias("region_lng"),
         "region_cells",
     )
+
+
+# DuckDB reference SQL over dem_files: regions by recursive reachability.
+COVERAGE_REGIONS_SQL = f"""WITH RECURSIVE {grid.LOCATED_FILES_SQL},
+cells AS (SELECT DISTINCT lat, lng, (lat + 90) * 360 + (lng + 180) AS id FROM located_files WHERE lat IS NOT NULL),
+links AS (
+  SELECT a.id AS a, b.id AS b FROM cells a JOIN cells b
+    ON (b.lat = a.lat + 1 AND b.lng = a.lng)
+    OR (b.lat = a.lat AND b.lng = CASE WHEN a.lng = 179 THEN -180 ELSE a.lng + 1 END)),
+edges AS (SELECT a, b FROM links WHERE a <> b UNION SELECT b, a FROM links WHERE a <> b),
+reach(id, label) AS (
+  SELECT id, id FROM cells
+  UNION
+  SELECT e.b, r.label FROM reach r JOIN edges e ON e.a = r.id),
+labels AS (SELECT id, min(label) AS label FROM reach GROUP BY id),
+sizes AS (SELECT label, count(*) AS region_cells FROM labels GROUP BY label)
+SELECT c.lat, c.lng, CAST(l.label // 360 - 90 AS INTEGER) AS region_lat,
+       CAST(l.label % 360 - 180 AS INTEGER) AS region_lng, CAST(s.region_cells AS BIGINT) AS region_cells
+FROM cells c JOIN labels l ON l.id = c.id JOIN sizes s ON s.label = l.label
+"""

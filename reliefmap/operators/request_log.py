@@ -502,3 +502,148 @@ def forecast_tile_demand(log: DataFrame, alpha: float = 0.3) -> DataFrame:
     if last is None:
         return forecast_from_counts(counts, "1970-01-01", alpha).limit(0)
     return forecast_from_counts(counts, last, alpha).orderBy(F.col("forecast").desc())
+
+
+# DuckDB reference SQL of the reports, over tile_requests and tile_store.
+_ONCE = f"WITH {rq.ONCE_SOURCE_SQL} {rq.KEYED_LINES_SQL}"
+_ALL = f"WITH {rq.ALL_SOURCE_SQL} {rq.KEYED_LINES_SQL}"
+_DAY = rq.UTC_DAY_SQL
+
+REQUEST_OUTCOME_COUNTS_SQL = f"""{_ONCE}
+SELECT status, CAST(count(*) AS BIGINT) AS requests,
+       CAST(count(*) AS DOUBLE) / sum(count(*)) OVER () AS share
+FROM status_lines GROUP BY status
+"""
+
+DAILY_HIT_RATIO_SQL = f"""{_ONCE}
+SELECT {_DAY} AS day, CAST(count(*) AS BIGINT) AS requests,
+       CAST(count(*) FILTER (WHERE status = 'hit') AS BIGINT) AS hits,
+       CAST(count(*) FILTER (WHERE status = 'fallback') AS BIGINT) AS fallbacks,
+       CAST(count(*) FILTER (WHERE status = 'not_found') AS BIGINT) AS not_found,
+       CASE WHEN count(*) FILTER (WHERE status IN ('hit', 'fallback')) > 0
+            THEN CAST(count(*) FILTER (WHERE status = 'hit') AS DOUBLE)
+                 / count(*) FILTER (WHERE status IN ('hit', 'fallback')) END AS hit_ratio
+FROM status_lines WHERE requested_at IS NOT NULL GROUP BY 1
+"""
+
+TOP_REQUESTED_TILES_SQL = f"""{_ONCE},
+counts AS (SELECT tile_key, CAST(count(*) AS BIGINT) AS requests FROM keyed_lines
+           WHERE tile_key IS NOT NULL GROUP BY tile_key)
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, tile_key) AS INTEGER) AS rank, tile_key, requests,
+       EXISTS (SELECT 1 FROM tile_store s WHERE s.tile_key = counts.tile_key) AS stored
+FROM counts ORDER BY requests DESC, tile_key LIMIT 20
+"""
+
+HEAVY_TILES_SQL = f"""{_ALL},
+counts AS (SELECT tile_key, CAST(count(*) AS BIGINT) AS est_requests FROM keyed_lines
+           WHERE tile_key IS NOT NULL GROUP BY tile_key)
+SELECT tile_key, est_requests FROM counts
+WHERE est_requests >= 0.01 * (SELECT sum(est_requests) FROM counts)
+"""
+
+MISSING_TILE_DEMAND_SQL = f"""{_ONCE}
+SELECT tile_key, CAST(count(*) AS BIGINT) AS requests, CAST(count(DISTINCT session_id) AS BIGINT) AS sessions,
+       min(requested_at) AS first_at, max(requested_at) AS last_at
+FROM keyed_lines
+WHERE tile_key IS NOT NULL AND tile_key NOT IN (SELECT tile_key FROM tile_store)
+GROUP BY tile_key
+"""
+
+MALFORMED_REQUESTS_SQL = f"""{_ONCE}
+SELECT request_path, CASE WHEN routed THEN 'bad_key' ELSE 'not_routed' END AS reason,
+       CAST(count(*) AS BIGINT) AS requests
+FROM keyed_lines WHERE tile_key IS NULL GROUP BY 1, 2
+"""
+
+REQUESTS_PER_ZOOM_SQL = f"""{_ONCE}
+SELECT z, CAST(count(*) AS BIGINT) AS requests, CAST(count(*) FILTER (WHERE status = 'hit') AS BIGINT) AS hits
+FROM status_lines WHERE routed GROUP BY z
+"""
+
+DAILY_SESSIONS_SQL = f"""
+SELECT {_DAY} AS day, CAST(count(*) AS BIGINT) AS requests, CAST(count(DISTINCT session_id) AS BIGINT) AS sessions
+FROM (SELECT DISTINCT * FROM tile_requests) WHERE requested_at IS NOT NULL GROUP BY 1
+"""
+
+SESSION_SUMMARY_SQL = f"""{_ONCE}
+SELECT session_id, CAST(count(*) AS BIGINT) AS requests, CAST(count(DISTINCT tile_key) AS BIGINT) AS tiles,
+       CAST(count(*) FILTER (WHERE status = 'hit') AS BIGINT) AS hits,
+       min(requested_at) AS first_at, max(requested_at) AS last_at,
+       CAST((epoch_us(max(requested_at)) - epoch_us(min(requested_at))) // 1000000 AS BIGINT) AS duration_s
+FROM status_lines WHERE session_id IS NOT NULL GROUP BY session_id
+"""
+
+DEDUPED_LOG_SQL = "SELECT DISTINCT * FROM tile_requests"
+
+LATE_LOG_LINES_SQL = """
+SELECT request_id, requested_at, logged_at,
+       CAST((epoch_us(logged_at) - epoch_us(requested_at)) // 1000000 AS BIGINT) AS delay_s
+FROM (SELECT DISTINCT * FROM tile_requests)
+WHERE requested_at IS NOT NULL AND epoch_us(logged_at) - epoch_us(requested_at) > 3600000000
+"""
+
+_MINUTES_SQL = f"""
+WITH minutes AS (
+  SELECT {_DAY} AS day, date_trunc('minute', timezone('UTC', requested_at)) AS minute, count(*) AS c
+  FROM (SELECT DISTINCT * FROM tile_requests) WHERE requested_at IS NOT NULL GROUP BY 1, 2)
+"""
+
+MINUTE_LOAD_PERCENTILES_SQL = f"""{_MINUTES_SQL},
+days AS (SELECT day, list_sort(list(c)) AS l, count(*) AS busy, max(c) AS peak FROM minutes GROUP BY day)
+SELECT day,
+       CAST(CASE WHEN 1440 - busy >= 720 THEN 0 ELSE l[720 - (1440 - busy)] END AS BIGINT) AS p50,
+       CAST(CASE WHEN 1440 - busy >= 1368 THEN 0 ELSE l[1368 - (1440 - busy)] END AS BIGINT) AS p95,
+       CAST(peak AS BIGINT) AS peak
+FROM days
+"""
+
+BUSIEST_MINUTE_PER_DAY_SQL = f"""{_MINUTES_SQL}
+SELECT day, timezone('UTC', minute) AS minute, CAST(c AS BIGINT) AS requests FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY c DESC, minute) AS rn FROM minutes)
+WHERE rn = 1
+"""
+
+DAILY_TOP_TILES_SQL = f"""{_ONCE},
+counts AS (SELECT {_DAY} AS day, tile_key, count(*) AS requests FROM keyed_lines
+           WHERE tile_key IS NOT NULL AND requested_at IS NOT NULL GROUP BY 1, 2)
+SELECT day, CAST(rank AS INTEGER) AS rank, tile_key, CAST(requests AS BIGINT) AS requests FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY requests DESC, tile_key) AS rank FROM counts)
+WHERE rank <= 5
+"""
+
+CACHE_WARM_LIST_SQL = f"""{_ONCE},
+hits AS (SELECT tile_key, count(*) AS requests FROM status_lines WHERE status = 'hit' GROUP BY tile_key),
+run AS (SELECT *, row_number() OVER w AS rank, sum(requests) OVER w AS cum, sum(requests) OVER () AS total
+        FROM hits WINDOW w AS (ORDER BY requests DESC, tile_key ROWS UNBOUNDED PRECEDING))
+SELECT CAST(rank AS INTEGER) AS rank, tile_key, CAST(requests AS BIGINT) AS requests,
+       CAST(cum AS DOUBLE) / total AS cum_share
+FROM run WHERE cum - requests < 0.9 * total
+"""
+
+REQUEST_HEAT_BLOCKS_SQL = f"""{_ONCE},
+cells AS (
+  SELECT tile_key, CAST(x AS INTEGER) AS sx, CAST(180 - CAST(y AS HUGEINT) AS INTEGER) AS sy
+  FROM keyed_lines WHERE tile_key IS NOT NULL AND key_zoom = 7)
+SELECT CAST(floor((sy - 90) / 10) * 10 AS INTEGER) AS lat_block,
+       CAST(floor((sx - 180) / 10) * 10 AS INTEGER) AS lng_block,
+       CAST(count(*) AS BIGINT) AS requests, CAST(count(DISTINCT tile_key) AS BIGINT) AS tiles
+FROM cells WHERE sx BETWEEN 0 AND 359 AND sy BETWEEN 0 AND 179 GROUP BY 1, 2
+"""
+
+SPLIT_VISITS_SQL = """
+WITH reqs AS (
+  SELECT * FROM (SELECT DISTINCT * FROM tile_requests)
+  WHERE session_id IS NOT NULL AND requested_at IS NOT NULL),
+gaps AS (
+  SELECT *, lag(requested_at) OVER (PARTITION BY session_id ORDER BY requested_at, request_id) AS prev
+  FROM reqs),
+starts AS (
+  SELECT *, CASE WHEN prev IS NULL OR epoch_us(requested_at) - epoch_us(prev) >= 1800000000 THEN 1 ELSE 0 END AS s
+  FROM gaps),
+numbered AS (
+  SELECT *, sum(s) OVER (PARTITION BY session_id ORDER BY requested_at, request_id ROWS UNBOUNDED PRECEDING) AS visit
+  FROM starts)
+SELECT session_id, CAST(visit AS INTEGER) AS visit, min(requested_at) AS start_at, max(requested_at) AS end_at,
+       CAST(count(*) AS BIGINT) AS requests
+FROM numbered GROUP BY 1, 2
+"""

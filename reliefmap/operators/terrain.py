@@ -9,8 +9,8 @@ aggregate map-side, so only partial counts cross the network.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reliefmap.functions import palette
-from reliefmap.functions.raster import DEFAULT_SIDE, expected_length
+from reliefmap.functions import grid, palette
+from reliefmap.functions.raster import DEFAULT_SIDE, SERVICE_TABLE_SIDE, decoded_samples_sql, expected_length
 from reliefmap.operators import locate, rasters
 
 NO_DATA = palette.NO_DATA
@@ -230,3 +230,103 @@ def edge_seam_mismatches(files: DataFrame, side: int = DEFAULT_SIDE) -> DataFram
     )
     return east.unionByName(north).select("lat", "lng", "direction", "c.*")
 
+
+
+# DuckDB reference SQL over dem_files, for the service's raster side.
+_CELLS = f"""WITH {grid.LOCATED_FILES_SQL}, {decoded_samples_sql(SERVICE_TABLE_SIDE, "winner_files")}"""
+_N = SERVICE_TABLE_SIDE * SERVICE_TABLE_SIDE
+_T = SERVICE_TABLE_SIDE - 1
+_TRIM = f"i // {SERVICE_TABLE_SIDE} < {_T} AND i % {SERVICE_TABLE_SIDE} < {_T}"
+_BAND = (
+    "CASE WHEN h > 250 THEN 9 WHEN h > 225 THEN 8 WHEN h > 200 THEN 7 WHEN h > 175 THEN 6 "
+    "WHEN h > 150 THEN 5 WHEN h > 50 THEN 4 WHEN h > 25 THEN 3 WHEN h > 10 THEN 2 WHEN h > 5 THEN 1 ELSE 0 END"
+)
+
+ELEVATION_SUMMARY_PER_CELL_SQL = f"""{_CELLS}
+SELECT lat, lng, path, CAST(count(*) FILTER (WHERE h = -32768) AS BIGINT) AS voids,
+       CAST(min(h) FILTER (WHERE h <> -32768) AS INTEGER) AS min_h,
+       CAST(max(h) FILTER (WHERE h <> -32768) AS INTEGER) AS max_h,
+       avg(h) FILTER (WHERE h <> -32768) AS mean_h,
+       CAST(count(*) FILTER (WHERE h > 5) AS BIGINT) AS land
+FROM height_rows GROUP BY lat, lng, path
+"""
+
+VOID_SHARE_PER_CELL_SQL = f"""{_CELLS}
+SELECT lat, lng, path, CAST(count(*) AS BIGINT) AS voids, count(*) / {_N}.0 AS void_share
+FROM height_rows WHERE h = -32768 GROUP BY lat, lng, path
+"""
+
+_BAND_COUNTS = f"""{_CELLS},
+counts AS (SELECT lat, lng, {_BAND} AS band, count(*) AS pixels FROM height_rows WHERE {_TRIM} GROUP BY 1, 2, 3),
+cells AS (SELECT DISTINCT lat, lng FROM winner_files),
+full_counts AS (
+  SELECT c.lat, c.lng, CAST(b.band AS INTEGER) AS band, CAST(coalesce(n.pixels, 0) AS BIGINT) AS pixels
+  FROM cells c CROSS JOIN range(10) b(band)
+  LEFT JOIN counts n ON n.lat = c.lat AND n.lng = c.lng AND n.band = b.band)
+"""
+
+BAND_PIXELS_PER_CELL_SQL = f"""{_BAND_COUNTS}
+SELECT lat, lng, band, pixels FROM full_counts
+"""
+
+GLOBAL_BAND_HISTOGRAM_SQL = f"""{_BAND_COUNTS},
+totals AS (SELECT band, sum(pixels) AS pixels FROM full_counts GROUP BY band)
+SELECT CAST(b.band AS INTEGER) AS band, CAST(coalesce(t.pixels, 0) AS BIGINT) AS pixels,
+       CASE WHEN (SELECT sum(pixels) FROM totals) > 0
+            THEN coalesce(t.pixels, 0) / (SELECT sum(pixels) FROM totals) END AS share
+FROM range(10) b(band) LEFT JOIN totals t ON t.band = b.band
+"""
+
+HEIGHT_HISTOGRAM_SQL = f"""{_CELLS}
+SELECT CAST(floor(h / 100) * 100 AS INTEGER) AS bin_start, CAST(count(*) AS BIGINT) AS samples
+FROM height_rows WHERE h <> -32768 GROUP BY 1
+"""
+
+ELEVATION_QUANTILES_PER_CELL_SQL = f"""{_CELLS},
+vals AS (SELECT lat, lng, list_sort(list(h)) AS l FROM height_rows WHERE h <> -32768 GROUP BY lat, lng)
+SELECT lat, lng, CAST(len(l) AS BIGINT) AS n,
+       CAST(l[CAST(ceil(len(l) * 0.5) AS BIGINT)] AS INTEGER) AS p50,
+       CAST(l[(len(l) * 9 + 9) // 10] AS INTEGER) AS p90
+FROM vals
+"""
+
+HIGHEST_CELLS_SQL = f"""{_CELLS},
+peaks AS (SELECT lat, lng, CAST(max(h) AS INTEGER) AS max_h FROM height_rows WHERE h <> -32768 GROUP BY lat, lng)
+SELECT CAST(row_number() OVER (ORDER BY max_h DESC, lat, lng) AS INTEGER) AS rank, lat, lng, max_h
+FROM peaks ORDER BY max_h DESC, lat, lng LIMIT 10
+"""
+
+LATITUDE_SUMMARY_SQL = f"""{_CELLS},
+per_cell AS (
+  SELECT w.lat, w.lng, count(r.h) AS n, sum(r.h) AS s, max(r.h) AS m
+  FROM winner_files w LEFT JOIN height_rows r ON r.path = w.path AND r.h <> -32768
+  GROUP BY w.lat, w.lng)
+SELECT lat, CAST(count(*) AS BIGINT) AS cells, CAST(sum(n) AS BIGINT) AS samples,
+       CASE WHEN sum(n) > 0 THEN sum(s) / sum(n) END AS mean_h, CAST(max(m) AS INTEGER) AS max_h
+FROM per_cell GROUP BY ROLLUP (lat)
+"""
+
+LAND_SHARE_PER_CELL_SQL = f"""{_CELLS}
+SELECT lat, lng, count(*) FILTER (WHERE h > 5) / {_T * _T}.0 AS land_share
+FROM height_rows WHERE {_TRIM} GROUP BY lat, lng
+"""
+
+EDGE_SEAM_MISMATCHES_SQL = f"""WITH {grid.LOCATED_FILES_SQL},
+complete AS (SELECT * FROM winner_files WHERE length = {2 * _N}),
+{decoded_samples_sql(SERVICE_TABLE_SIDE, "complete")},
+edges AS (
+  SELECT lat, lng, i // {SERVICE_TABLE_SIDE} AS r, i % {SERVICE_TABLE_SIDE} AS c, h FROM height_rows
+  WHERE i // {SERVICE_TABLE_SIDE} IN (0, {_T}) OR i % {SERVICE_TABLE_SIDE} IN (0, {_T})),
+pairs AS (
+  SELECT a.lat, a.lng, 'east' AS direction, a.h AS ha, b.h AS hb
+  FROM edges a JOIN edges b ON b.lat = a.lat AND b.lng = a.lng + 1 AND a.c = {_T} AND b.c = 0 AND b.r = a.r
+  UNION ALL
+  SELECT a.lat, a.lng, 'north', a.h, b.h
+  FROM edges a JOIN edges b ON b.lat = a.lat + 1 AND b.lng = a.lng AND a.r = 0 AND b.r = {_T} AND b.c = a.c)
+SELECT lat, lng, direction,
+       CAST(count(*) FILTER (WHERE ha <> -32768 AND hb <> -32768) AS BIGINT) AS compared,
+       CAST(count(*) FILTER (WHERE ha <> -32768 AND hb <> -32768 AND ha <> hb) AS BIGINT) AS mismatches,
+       CAST(coalesce(max(abs(CAST(ha AS INTEGER) - hb)) FILTER (WHERE ha <> -32768 AND hb <> -32768), 0) AS INTEGER)
+         AS max_abs_diff
+FROM pairs GROUP BY 1, 2, 3
+"""

@@ -255,3 +255,91 @@ def nearest_stored_tile(log: DataFrame, tiles: DataFrame, zoom: int = locate.DEF
     return nearest.select(
         "tile_key", F.col("b.cx").alias("cx"), F.col("b.cy").alias("cy"), F.col("b.dist").alias("distance")
     ).join(stored, ["cx", "cy"]).select("tile_key", "near_key", F.col("distance").cast("int"))
+
+
+# DuckDB reference SQL over tile_store, dem_files and tile_requests.
+_STORED = "(SELECT *, y - 90 AS lat, x - 180 AS lng FROM tile_store)"
+
+STALE_TILES_SQL = f"""WITH {grid.LOCATED_FILES_SQL}
+SELECT t.tile_key, t.modificationTime AS stored_time, w.path AS new_path, w.modificationTime AS new_time
+FROM {_STORED} t JOIN winner_files w ON w.lat = t.lat AND w.lng = t.lng
+WHERE t.zoom = 7 AND (t.modificationTime IS NULL OR w.modificationTime > t.modificationTime)
+"""
+
+ORPHAN_TILES_SQL = f"""WITH {grid.LOCATED_FILES_SQL}
+SELECT tile_key, zoom, x, y, path FROM {_STORED} t
+WHERE NOT EXISTS (SELECT 1 FROM located_files f WHERE f.lat = t.lat AND f.lng = t.lng)
+"""
+
+TILE_CHANGES_SQL = f"""WITH {grid.LOCATED_FILES_SQL},
+new AS (SELECT 7 AS zoom, lng + 180 AS x, lat + 90 AS y, path AS new_path FROM winner_files)
+SELECT CAST(coalesce(t.zoom, n.zoom) AS INTEGER) AS zoom, CAST(coalesce(t.x, n.x) AS INTEGER) AS x,
+       CAST(coalesce(t.y, n.y) AS INTEGER) AS y,
+       CASE WHEN t.tile_key IS NULL THEN 'added' WHEN n.new_path IS NULL THEN 'kept' ELSE 'replaced' END AS change,
+       t.path AS old_path, n.new_path
+FROM tile_store t FULL OUTER JOIN new n ON t.zoom = n.zoom AND t.x = n.x AND t.y = n.y
+"""
+
+TILE_SIZE_SUMMARY_SQL = """
+SELECT zoom, CAST(count(*) AS BIGINT) AS tiles, CAST(sum(octet_length(image)) AS BIGINT) AS bytes,
+       CAST(min(octet_length(image)) AS BIGINT) AS min_bytes, CAST(max(octet_length(image)) AS BIGINT) AS max_bytes,
+       sum(octet_length(image)) / count(*) AS mean_bytes
+FROM tile_store GROUP BY zoom
+"""
+
+CHECK_TILE_STORE_SQL = """
+WITH flagged AS (
+  SELECT *, count(*) OVER (PARTITION BY zoom, x, y) AS n_pos, count(*) OVER (PARTITION BY tile_key) AS n_key
+  FROM tile_store),
+ruled AS (
+  SELECT tile_key, zoom, x, y,
+         CASE WHEN n_pos > 1 OR n_key > 1 THEN 'duplicate_key'
+              WHEN NOT (x BETWEEN 0 AND 359 AND y BETWEEN 0 AND 179) THEN 'out_of_range'
+              WHEN row_key IS DISTINCT FROM (CAST(x AS VARCHAR) || ',' || CAST(y AS VARCHAR)) THEN 'row_key'
+              WHEN tile_key IS DISTINCT FROM (CAST(x AS VARCHAR) || ',' || CAST(y AS VARCHAR) || ','
+                                              || CAST(zoom AS VARCHAR)) THEN 'tile_key'
+              WHEN hex(image[1:8]) IS DISTINCT FROM '89504E470D0A1A0A' THEN 'not_png' END AS rule
+  FROM flagged)
+SELECT * FROM ruled WHERE rule IS NOT NULL
+"""
+
+_KEYED_ONCE = f"WITH {rq.ONCE_SOURCE_SQL} {rq.KEYED_LINES_SQL}, {grid.LOCATED_FILES_SQL}"
+
+FIXABLE_MISSES_SQL = f"""{_KEYED_ONCE},
+missing AS (
+  SELECT tile_key, CAST(x AS INTEGER) AS sx, CAST(180 - CAST(y AS HUGEINT) AS INTEGER) AS sy, count(*) AS requests
+  FROM keyed_lines
+  WHERE tile_key IS NOT NULL AND key_zoom = 7 AND tile_key NOT IN (SELECT tile_key FROM tile_store)
+  GROUP BY 1, 2, 3)
+SELECT m.tile_key, CAST(m.requests AS BIGINT) AS requests, w.path
+FROM missing m JOIN winner_files w ON w.lat = m.sy - 90 AND w.lng = m.sx - 180
+"""
+
+REBUILT_HIT_RATIO_SQL = f"""{_KEYED_ONCE},
+built AS (SELECT CAST(lng + 180 AS VARCHAR) || ',' || CAST(lat + 90 AS VARCHAR) || ',7' AS tile_key FROM winner_files),
+flags AS (
+  SELECT tile_key IN (SELECT tile_key FROM tile_store) AS now,
+         tile_key IN (SELECT tile_key FROM tile_store) OR tile_key IN (SELECT tile_key FROM built) AS after
+  FROM keyed_lines WHERE routed),
+totals AS (SELECT count(*) AS routed, count(*) FILTER (WHERE now) AS hits_now,
+                  count(*) FILTER (WHERE after) AS hits_after FROM flags)
+SELECT 'now' AS table_state, CAST(routed AS BIGINT) AS routed, CAST(hits_now AS BIGINT) AS hits,
+       CASE WHEN routed > 0 THEN hits_now / routed END AS hit_ratio FROM totals
+UNION ALL
+SELECT 'after', CAST(routed AS BIGINT), CAST(hits_after AS BIGINT),
+       CASE WHEN routed > 0 THEN hits_after / routed END FROM totals
+"""
+
+NEAREST_STORED_TILE_SQL = f"""WITH {rq.ALL_SOURCE_SQL} {rq.KEYED_LINES_SQL},
+missing AS (
+  SELECT DISTINCT tile_key, CAST(x AS INTEGER) AS x0, CAST(180 - CAST(y AS HUGEINT) AS INTEGER) AS y0
+  FROM keyed_lines
+  WHERE tile_key IS NOT NULL AND key_zoom = 7 AND tile_key NOT IN (SELECT tile_key FROM tile_store)),
+on_grid AS (SELECT * FROM missing WHERE x0 BETWEEN 0 AND 359 AND y0 BETWEEN 0 AND 179),
+scored AS (
+  SELECT m.tile_key, t.tile_key AS near_key, t.x, t.y,
+         greatest(abs(t.y - m.y0), least(abs(t.x - m.x0), 360 - abs(t.x - m.x0))) AS distance
+  FROM on_grid m CROSS JOIN (SELECT * FROM tile_store WHERE zoom = 7) t)
+SELECT tile_key, arg_min(near_key, (distance, y, x)) AS near_key, CAST(min(distance) AS INTEGER) AS distance
+FROM scored GROUP BY tile_key
+"""
