@@ -26,7 +26,7 @@ CELLS_PER_ZOOM = GRID_COLUMNS * GRID_ROWS
 
 
 def _signed(letter: Column, digits: Column, negative: str) -> Column:
-    value = digits.cast("int")
+    value = digits.try_cast("int")
     return F.when(F.upper(letter) == negative, -value).otherwise(value)
 
 
