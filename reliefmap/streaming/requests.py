@@ -92,6 +92,12 @@ def stream_window_outcomes(
 ) -> StreamingQuery:
     """Keep live window counts at ``sink``, one folder of updated windows per batch.
 
+    ``deduped`` is the output of ``stream_dedupe_request_log`` read as a stream.
+    Read it without ``maxFilesPerTrigger``: the dedupe writes each of its batches
+    as several hash-partitioned files, and only whole batches keep log order.
+    Then a line up to ``lateness`` late is never behind the watermark, since
+    nothing logged before it was requested later than it was logged.
+
     Windows stay open for ``lateness`` of request time; each batch writes the
     windows it changed to ``sink/batch_id=N`` with overwrite, so a replayed batch
     replaces its own output. ``final_window_outcomes`` reads the latest count of
