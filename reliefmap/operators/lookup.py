@@ -17,25 +17,82 @@ from reliefmap.functions.requests import ALL_SOURCE_SQL, KEYED_LINES_SQL
 from reliefmap.operators.common import bounded_broadcast
 
 
+PREFIX_LENGTH = len("/api.tiles/")
+
+
+def with_key(log: DataFrame) -> DataFrame:
+    """Add the routing and key columns of ``request_path``.
+
+    Adds ``routed``, the raw segment texts ``seg_z, seg_x, seg_y`` (null when not
+    routed), the stored position ``key_zoom, key_x, key_y`` and ``tile_key``
+    (all null without a valid key). The route pattern is matched once; segments
+    come from a plain split, so the expressions stay small even where the
+    optimizer inlines them into a pushed-down filter.
+    """
+    path = F.col("request_path")
+    split = log.withColumns(
+        {
+            "routed": rq.routed(path),
+            "_segments": F.split(F.substr(path, F.lit(PREFIX_LENGTH + 1)), "/"),
+        }
+    )
+    raw = split.withColumns(
+        {f"_raw_{n}": F.try_element_at("_segments", F.lit(i)) for i, n in ((1, "z"), (2, "x"), (3, "y"))}
+    ).drop("_segments")
+    parsed = raw.withColumns(
+        {
+            "_z": F.col("_raw_z").try_cast("int"),
+            "_x": F.col("_raw_x").try_cast("int"),
+            "_y": F.when(F.col("_raw_y").rlike(rq.ROW_PATTERN), F.col("_raw_y").try_cast("bigint")),
+        }
+    )
+    flipped = F.lit(rq.FLIP_ROWS).cast("bigint") - F.col("_y")
+    ok = (
+        F.col("routed")
+        & (F.col("_z").cast("string") == F.col("_raw_z"))
+        & (F.col("_x").cast("string") == F.col("_raw_x"))
+        & flipped.between(rq.INT_MIN, rq.INT_MAX)
+    )
+    checked = parsed.withColumn("_ok", F.coalesce(ok, F.lit(False)))
+    keyed = checked.withColumns(
+        {
+            "seg_z": F.when(F.col("routed"), F.col("_raw_z")),
+            "seg_x": F.when(F.col("routed"), F.col("_raw_x")),
+            "seg_y": F.when(F.col("routed"), F.col("_raw_y")),
+            "key_zoom": F.when(F.col("_ok"), F.col("_z")),
+            "key_x": F.when(F.col("_ok"), F.col("_x")),
+            "key_y": F.when(F.col("_ok"), flipped.cast("int")),
+            "tile_key": F.when(
+                F.col("_ok"),
+                F.concat(F.col("_raw_x"), F.lit(","), flipped.cast("string"), F.lit(","), F.col("_raw_z")),
+            ),
+        }
+    )
+    return keyed.drop("_raw_z", "_raw_x", "_raw_y", "_z", "_x", "_y", "_ok")
+
+
+def keyed_once(log: DataFrame, *columns: str) -> DataFrame:
+    """One line per ``request_id`` with the given columns and the key columns.
+
+    Keys are computed before the dedupe, so later filters on them stay above
+    the aggregation and do not re-inline the parsing into the scan side.
+    """
+    cols = ["request_id", "request_path", *[c for c in columns if c not in ("request_id", "request_path")]]
+    return with_key(log.select(*cols)).dropDuplicates(["request_id"])
+
+
 def parse_requests(log: DataFrame) -> DataFrame:
     """``request_id, request_path, routed, z, x, y`` with the raw segment texts."""
-    path = F.col("request_path")
-    return log.select(
+    return with_key(log.select("request_id", "request_path")).select(
         "request_id",
         "request_path",
-        rq.routed(path).alias("routed"),
-        rq.segment(path, 1).alias("z"),
-        rq.segment(path, 2).alias("x"),
-        rq.segment(path, 3).alias("y"),
+        "routed",
+        F.col("seg_z").alias("z"),
+        F.col("seg_x").alias("x"),
+        F.col("seg_y").alias("y"),
     )
 
 
-def with_key(log: DataFrame) -> DataFrame:
-    """Add ``routed`` and the stored ``tile_key`` (null when unrouted or malformed)."""
-    path = F.col("request_path")
-    return log.withColumns({"routed": rq.routed(path), "tile_key": rq.request_key(path)})
-
-
 def resolve_requests(log: DataFrame) -> DataFrame:
     """``request_id, routed, tile_key`` for every request line."""
     return with_key(log).select("request_id", "routed", "tile_key")

@@ -59,8 +59,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.select(F.col("a").alias("u"), F.col("m").alias("v")).distinct()
 
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Whether every node has at most one edge to a centre and no centre has one.
+
+    Then each component is a star around its least node and the labels are final.
+    """
+    leaves = edges.groupBy("u").agg(F.count(F.lit(1)).alias("k"))
+    split_leaf = leaves.where(F.col("k") > 1).select("u")
+    centre_is_leaf = edges.select(F.col("v").alias("u")).join(leaves.select("u"), "u", "left_semi")
+    return split_leaf.unionByName(centre_is_leaf).isEmpty()
 
 
 def component_labels(cells: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
@@ -68,11 +75,9 @@ def component_labels(cells: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
     ids = cells.select("lat", "lng", cell_id(F.col("lat"), F.col("lng")).alias("id"))
     edges = touching_edges(cells).checkpoint()
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(edges)).checkpoint()
-        if _same(nxt, edges):
-            edges = nxt
+        if _is_star_forest(edges):
             break
-        edges = nxt
+        edges = _small_star(_large_star(edges)).checkpoint()
     else:
         raise RuntimeError("connected components did not converge")
     centre = edges.groupBy("u").agg(F.min("v").alias("label"))
@@ -83,7 +88,7 @@ def component_labels(cells: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
 
 def coverage_regions(files: DataFrame) -> DataFrame:
     """Per covered cell: its region's least cell (by lat, then lng) and the region's size."""
-    labels = component_labels(deliveries.covered_cells(files))
+    labels = component_labels(deliveries.covered_cells(files).checkpoint())
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("region_cells"))
     return labels.join(sizes, "label").select(
         "lat",

@@ -25,8 +25,7 @@ def requests_once(log: DataFrame, *columns: str) -> DataFrame:
 
 def classified(log: DataFrame, tiles: DataFrame, *columns: str) -> DataFrame:
     """Requests counted once, with ``routed``, ``tile_key`` and ``status``."""
-    once = requests_once(log, "request_path", *columns)
-    return lookup.with_status(lookup.with_key(once), tiles)
+    return lookup.with_status(lookup.keyed_once(log, *columns), tiles)
 
 
 def with_day(df: DataFrame) -> DataFrame:
@@ -65,7 +64,7 @@ def daily_hit_ratio(log: DataFrame, tiles: DataFrame) -> DataFrame:
 
 def key_counts(log: DataFrame) -> DataFrame:
     """``tile_key, requests`` over requests counted once with a non-null key."""
-    keyed = lookup.with_key(requests_once(log, "request_path"))
+    keyed = lookup.keyed_once(log)
     return (
         keyed.where(F.col("tile_key").isNotNull())
         .groupBy("tile_key")
@@ -106,7 +105,7 @@ def approx_heavy_tiles(log: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 def missing_tile_demand(log: DataFrame, tiles: DataFrame) -> DataFrame:
     """Requested keys that are not stored: requests, sessions, first and last request."""
-    keyed = lookup.with_key(requests_once(log, "request_path", "session_id", "requested_at"))
+    keyed = lookup.keyed_once(log, "session_id", "requested_at")
     missing = keyed.where(F.col("tile_key").isNotNull()).join(
         lookup.stored_keys(tiles).select("tile_key"), "tile_key", "left_anti"
     )
@@ -120,7 +119,7 @@ def missing_tile_demand(log: DataFrame, tiles: DataFrame) -> DataFrame:
 
 def malformed_requests(log: DataFrame) -> DataFrame:
     """Requests without a key, grouped by exact path, with the reason."""
-    keyed = lookup.with_key(requests_once(log, "request_path"))
+    keyed = lookup.keyed_once(log)
     bad = keyed.where(F.col("tile_key").isNull()).withColumn(
         "reason", F.when(F.col("routed"), F.lit("bad_key")).otherwise(F.lit("not_routed"))
     )
@@ -129,9 +128,7 @@ def malformed_requests(log: DataFrame) -> DataFrame:
 
 def requests_per_zoom(log: DataFrame, tiles: DataFrame) -> DataFrame:
     """Per zoom text as the client wrote it: routed requests and hits."""
-    routed = classified(log, tiles).where(F.col("routed")).withColumn(
-        "z", rq.segment(F.col("request_path"), 1)
-    )
+    routed = classified(log, tiles).where(F.col("routed")).withColumnRenamed("seg_z", "z")
     return routed.groupBy("z").agg(
         F.count(F.lit(1)).alias("requests"), _count_status(rq.STATUS_HIT).alias("hits")
     )
@@ -247,7 +244,7 @@ def daily_top_tiles(log: DataFrame, n: int = 5) -> DataFrame:
     The rank filter lets Spark keep only the top ``n`` per day in each partition
     before the shuffle, so no task gathers a whole day's keys.
     """
-    keyed = with_day(lookup.with_key(requests_once(log, "request_path", "requested_at")))
+    keyed = with_day(lookup.keyed_once(log, "requested_at"))
     counts = (
         keyed.where(F.col("tile_key").isNotNull())
         .groupBy("day", "tile_key")
@@ -292,18 +289,16 @@ def cache_warm_list(log: DataFrame, tiles: DataFrame, target: float = 0.9) -> Da
 
 def request_heat_blocks(log: DataFrame, zoom: int = 7, size: int = 10) -> DataFrame:
     """Requests and distinct keys per ``size``-degree block, for keys on the grid at ``zoom``."""
-    once = requests_once(log, "request_path")
-    cells = once.select(rq.request_key(F.col("request_path")).alias("tile_key"),
-                        rq.request_cell(F.col("request_path")).alias("c"))
+    cells = lookup.keyed_once(log)
     on_grid = cells.where(
-        (F.col("c.zoom") == zoom)
-        & F.col("c.x").between(0, grid.GRID_COLUMNS - 1)
-        & F.col("c.y").between(0, grid.GRID_ROWS - 1)
+        (F.col("key_zoom") == zoom)
+        & F.col("key_x").between(0, grid.GRID_COLUMNS - 1)
+        & F.col("key_y").between(0, grid.GRID_ROWS - 1)
     )
     blocks = on_grid.select(
         "tile_key",
-        grid.block_of(grid.lat_of_y(F.col("c.y")), size).alias("lat_block"),
-        grid.block_of(grid.lng_of_x(F.col("c.x")), size).alias("lng_block"),
+        grid.block_of(grid.lat_of_y(F.col("key_y")), size).alias("lat_block"),
+        grid.block_of(grid.lng_of_x(F.col("key_x")), size).alias("lng_block"),
     )
     return blocks.groupBy("lat_block", "lng_block").agg(
         F.count(F.lit(1)).alias("requests"), F.countDistinct("tile_key").alias("tiles")
@@ -413,10 +408,9 @@ def detect_scanner_sessions(
     at least ``min_requests`` requests; a ``crawler`` when it is not a scanner but
     exceeds ``max_per_minute`` in a minute or identifies as a tool; else ``viewer``.
     """
-    once = requests_once(log, "session_id", "requested_at", "request_path", "user_agent").where(
+    keyed = lookup.keyed_once(log, "session_id", "requested_at", "user_agent").where(
         F.col("session_id").isNotNull()
     )
-    keyed = lookup.with_key(once)
     path = F.coalesce(F.col("request_path"), F.lit(""))
     feats = keyed.withColumns(
         {
@@ -460,7 +454,7 @@ def detect_scanner_sessions(
 
 def daily_key_counts(log: DataFrame) -> DataFrame:
     """``tile_key, day, requests`` over requests counted once with a key and a time."""
-    keyed = with_day(lookup.with_key(requests_once(log, "request_path", "requested_at")))
+    keyed = with_day(lookup.keyed_once(log, "requested_at"))
     return (
         keyed.where(F.col("tile_key").isNotNull())
         .groupBy("tile_key", "day")

@@ -60,24 +60,31 @@ def void_share_per_cell(files: DataFrame, side: int = DEFAULT_SIDE) -> DataFrame
     )
 
 
-def _trimmed_bands(files: DataFrame, side: int) -> DataFrame:
-    cells = cell_grids(files, side)
-    return cells.select(
-        "lat", "lng", rasters.bands_of(rasters.trim_heights(F.col("heights"), side)).alias("bands")
-    )
+def trimmed_samples(files: DataFrame, side: int = DEFAULT_SIDE) -> DataFrame:
+    """``lat, lng, h``: one row per tile pixel (rows and columns ``0..side-2``) of each winner.
+
+    The trim is a filter on the sample position, so it runs in generated code
+    next to the explode; downstream counts aggregate map-side per cell.
+    """
+    samples = cell_grids(files, side).select("lat", "lng", F.posexplode("heights").alias("i", "h"))
+    edge = side - 1
+    return samples.where(
+        (F.floor(F.col("i") / F.lit(side)) < F.lit(edge)) & (F.col("i") % F.lit(side) < F.lit(edge))
+    ).select("lat", "lng", "h")
 
 
 def band_pixels_per_cell(files: DataFrame, side: int = DEFAULT_SIDE) -> DataFrame:
     """Per cell and band 0-9 (zeros included): tile pixels of that band."""
-    bands = _trimmed_bands(files, side)
-    counts = F.transform(
-        F.sequence(F.lit(0), F.lit(palette.N_BANDS - 1)),
-        lambda b: F.struct(
-            b.alias("band"),
-            F.size(F.filter(F.col("bands"), lambda x: x == b)).cast("bigint").alias("pixels"),
-        ),
+    px = trimmed_samples(files, side)
+    counts = px.groupBy("lat", "lng", palette.band_column(F.col("h")).alias("band")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    cells = locate.latest_per_cell(files).select(
+        "lat", "lng", F.explode(F.sequence(F.lit(0), F.lit(palette.N_BANDS - 1))).alias("band")
+    )
+    return cells.join(counts, ["lat", "lng", "band"], "left").select(
+        "lat", "lng", F.col("band").cast("int"), F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("pixels")
     )
-    return bands.select("lat", "lng", F.inline(counts))
 
 
 def global_band_histogram(spark: SparkSession, files: DataFrame, side: int = DEFAULT_SIDE) -> DataFrame:
@@ -106,7 +113,7 @@ def elevation_quantiles_per_cell(files: DataFrame, side: int = DEFAULT_SIDE) ->
     The q-quantile is the ``ceil(q * n)``-th smallest value, read from the sorted
     array of the cell's own row; no shuffle.
     """
-    cells = cell_grids(files, side).withColumn("sorted", F.array_sort(_valid(F.col("heights"))))
+    cells = cell_grids(files, side).withColumn("sorted", F.sort_array(_valid(F.col("heights"))))
     n = F.size("sorted")
     return cells.where(n > 0).select(
         "lat",
@@ -173,11 +180,9 @@ def latitude_summary(files: DataFrame, side: int = DEFAULT_SIDE) -> DataFrame:
 
 def land_share_per_cell(files: DataFrame, side: int = DEFAULT_SIDE) -> DataFrame:
     """Per cell: share of tile pixels drawn as land (height above 5 m)."""
-    cells = cell_grids(files, side).select(
-        "lat", "lng", rasters.trim_heights(F.col("heights"), side).alias("px")
-    )
-    land = _count(F.col("px"), lambda h: h > palette.BAND_UPPER_BOUNDS[0])
-    return cells.select("lat", "lng", (land / F.lit((side - 1) ** 2)).cast("double").alias("land_share"))
+    px = trimmed_samples(files, side)
+    land = F.count(F.when(F.col("h") > palette.BAND_UPPER_BOUNDS[0], F.lit(1)))
+    return px.groupBy("lat", "lng").agg((land / F.lit((side - 1) ** 2)).cast("double").alias("land_share"))
 
 
 def _edges(files: DataFrame, side: int) -> DataFrame:

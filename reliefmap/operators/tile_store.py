@@ -164,11 +164,11 @@ def changed_pixels_per_tile(
 
 
 def _keyed_cells(log: DataFrame) -> DataFrame:
-    once = request_log.requests_once(log, "request_path")
-    return once.select(
-        rq.request_key(F.col("request_path")).alias("tile_key"),
-        rq.routed(F.col("request_path")).alias("routed"),
-        rq.request_cell(F.col("request_path")).alias("c"),
+    keyed = lookup.keyed_once(log)
+    return keyed.select(
+        "tile_key",
+        "routed",
+        F.struct(F.col("key_zoom").alias("zoom"), F.col("key_x").alias("x"), F.col("key_y").alias("y")).alias("c"),
     )
 
 
@@ -219,17 +219,15 @@ def nearest_stored_tile(log: DataFrame, tiles: DataFrame, zoom: int = locate.DEF
     most one pass over each row's columns and no pair list of tiles is built.
     """
     keyed = lookup.with_key(log.select("request_path"))
-    cell = rq.request_cell(F.col("request_path"))
     missing = (
-        keyed.select("tile_key", cell.alias("c"))
-        .where(
-            (F.col("c.zoom") == zoom)
-            & F.col("c.x").between(0, grid.GRID_COLUMNS - 1)
-            & F.col("c.y").between(0, grid.GRID_ROWS - 1)
+        keyed.where(
+            (F.col("key_zoom") == zoom)
+            & F.col("key_x").between(0, grid.GRID_COLUMNS - 1)
+            & F.col("key_y").between(0, grid.GRID_ROWS - 1)
         )
-        .join(lookup.stored_keys(tiles).select("tile_key"), "tile_key", "left_anti")
-        .select("tile_key", F.col("c.x").alias("x0"), F.col("c.y").alias("y0"))
+        .select("tile_key", F.col("key_x").alias("x0"), F.col("key_y").alias("y0"))
         .distinct()
+        .join(lookup.stored_keys(tiles).select("tile_key"), "tile_key", "left_anti")
     )
     rows = F.broadcast(
         tiles.where(F.col("zoom") == zoom)
