@@ -7,8 +7,9 @@ becomes a full grid. The no-data value -32768 is kept as it is.
 
 These are the only Python steps of the raster jobs: each works on one raster row
 at a time, inside an Arrow batch, and every step across rows is left to Spark.
-Keep ``spark.sql.execution.arrow.maxRecordsPerBatch`` small for full-size rasters
-(one 1201-side grid is 2.9 MB decoded).
+Batches are bounded by ``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MB by
+default, about 22 full-size rasters), and a decoded grid is the size of its
+file, so worker memory stays bounded whatever the raster side.
 """
 
 import numpy as np

@@ -30,47 +30,6 @@ def routed(path: Column) -> Column:
     return F.coalesce(path.rlike(ROUTE_PATTERN), F.lit(False))
 
 
-def segment(path: Column, i: int) -> Column:
-    """Text of segment ``i`` (1 = z, 2 = x, 3 = y) of a routed path, else null."""
-    return F.when(routed(path), F.regexp_extract(path, ROUTE_PATTERN, i))
-
-
-def canonical_int(text: Column) -> Column:
-    """The text itself when it is the canonical spelling of a 32-bit integer."""
-    as_int = text.try_cast("int")
-    return F.when(as_int.cast("string") == text, text)
-
-
-def flipped_row(text: Column) -> Column:
-    """``180 - Y`` as a 32-bit integer, or null when Y is not a plain integer."""
-    as_long = F.when(text.rlike(ROW_PATTERN), text.try_cast("bigint"))
-    flipped = F.lit(FLIP_ROWS).cast("bigint") - as_long
-    return F.when(flipped.between(INT_MIN, INT_MAX), flipped.cast("int"))
-
-
-def stored_key(z: Column, x: Column, y: Column) -> Column:
-    """Stored tile key ``"X,(180-Y),Z"`` of request segments, or null."""
-    return F.concat(
-        canonical_int(x), F.lit(","), flipped_row(y).cast("string"), F.lit(","), canonical_int(z)
-    )
-
-
-def request_key(path: Column) -> Column:
-    """Stored tile key of a request path (null when unrouted or malformed)."""
-    return stored_key(segment(path, 1), segment(path, 2), segment(path, 3))
-
-
-def request_cell(path: Column) -> Column:
-    """``struct<zoom:int,x:int,y:int>`` of the stored key of a path; fields null without a key."""
-    z = canonical_int(segment(path, 1)).cast("int")
-    x = canonical_int(segment(path, 2)).cast("int")
-    y = flipped_row(segment(path, 3))
-    ok = z.isNotNull() & x.isNotNull() & y.isNotNull()
-    return F.struct(
-        F.when(ok, z).alias("zoom"), F.when(ok, x).alias("x"), F.when(ok, y).alias("y")
-    )
-
-
 # DuckDB reference SQL: the same routing and key rules, written independently.
 # A query defines ``request_source`` (all lines, or one per request_id) and then
 # appends these CTEs: ``keyed_lines`` adds routed, z, x, y and tile_key, and

@@ -7,8 +7,6 @@ their count is bounded); images are then fetched with a shuffle join that AQE
 splits when one tile takes a large share of the log.
 """
 
-import base64
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -176,11 +174,6 @@ def decode_payloads(tiles: DataFrame, encoding: str = "raw") -> DataFrame:
     )
 
 
-def base64_payload(image: bytes) -> bytes:
-    """Base64 text of image bytes, as a text-only store would hold them."""
-    return base64.b64encode(image)
-
-
 # DuckDB reference SQL of the lookups, over tile_requests and tile_store.
 
 PARSE_REQUESTS_SQL = f"""

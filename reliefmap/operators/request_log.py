@@ -91,16 +91,14 @@ def top_requested_tiles(log: DataFrame, tiles: DataFrame, n: int = 20) -> DataFr
 def approx_heavy_tiles(log: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Keys that take at least ``min_share`` of all keyed lines, repeats included.
 
-    One scan: per-partition partial counts per key, one shuffle of those partial
-    counts, and a filter against the total. The counts are exact, which meets
-    any error bound asked of an estimate.
+    Per-partition partial counts per key, one shuffle of those partial counts,
+    and a filter against the total line count (a single number fetched first).
+    The counts are exact, which meets any error bound asked of an estimate.
     """
     keyed = lookup.with_key(log.select("request_path")).where(F.col("tile_key").isNotNull())
+    total = keyed.count()
     counts = keyed.groupBy("tile_key").agg(F.count(F.lit(1)).alias("est_requests"))
-    with_total = counts.withColumn("total", F.sum("est_requests").over(Window.partitionBy()))
-    return with_total.where(F.col("est_requests") >= F.lit(min_share) * F.col("total")).select(
-        "tile_key", "est_requests"
-    )
+    return counts.where(F.col("est_requests") >= F.lit(min_share * total)).select("tile_key", "est_requests")
 
 
 def missing_tile_demand(log: DataFrame, tiles: DataFrame) -> DataFrame:
@@ -495,7 +493,7 @@ def forecast_tile_demand(log: DataFrame, alpha: float = 0.3) -> DataFrame:
     last = counts.agg(F.max("day")).first()[0]
     if last is None:
         return forecast_from_counts(counts, "1970-01-01", alpha).limit(0)
-    return forecast_from_counts(counts, last, alpha).orderBy(F.col("forecast").desc())
+    return forecast_from_counts(counts, last, alpha)
 
 
 # DuckDB reference SQL of the reports, over tile_requests and tile_store.

@@ -5,13 +5,13 @@ Per-cell winners carry metadata only and are at most one per grid cell, so they
 are broadcast; stored images move only where pixels must be compared.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reliefmap.functions import grid, palette, png
 from reliefmap.functions import requests as rq
-from reliefmap.functions.raster import DEFAULT_SIDE, png_pixels
-from reliefmap.operators import locate, lookup, rasters, request_log
+from reliefmap.functions.raster import DEFAULT_SIDE, png_pixels, render_png
+from reliefmap.operators import locate, lookup, rasters
 
 
 def _with_cell(tiles: DataFrame) -> DataFrame:
@@ -107,17 +107,18 @@ def check_tile_store(tiles: DataFrame) -> DataFrame:
 
     Rules, in order: ``duplicate_key`` (another row has the same position or
     tile key), ``out_of_range``, ``row_key``, ``tile_key``, ``not_png``. Only key
-    columns and the first eight image bytes are carried into the windows.
+    columns and the first eight image bytes are read. Repeats are counted per
+    identity with map-side partial counts and joined back, so a key repeated on
+    many rows never lands in one task as a whole group.
     """
     meta = tiles.select(
         "tile_key", "zoom", "x", "y", "row_key", F.substring("image", 1, 8).alias("head")
     )
-    meta = meta.withColumns(
-        {
-            "n_pos": F.count(F.lit(1)).over(Window.partitionBy("zoom", "x", "y")),
-            "n_key": F.count(F.lit(1)).over(Window.partitionBy("tile_key")),
-        }
-    )
+    pos = meta.groupBy("zoom", "x", "y").agg(F.count(F.lit(1)).alias("n_pos"))
+    keys = meta.groupBy("tile_key").agg(F.count(F.lit(1)).alias("n_key"))
+    meta = meta.join(pos, meta["zoom"].eqNullSafe(pos["zoom"]) & meta["x"].eqNullSafe(pos["x"])
+                     & meta["y"].eqNullSafe(pos["y"]), "left").drop(pos["zoom"], pos["x"], pos["y"])
+    meta = meta.join(keys, meta["tile_key"].eqNullSafe(keys["tile_key"]), "left").drop(keys["tile_key"])
     in_range = F.col("x").between(0, grid.GRID_COLUMNS - 1) & F.col("y").between(0, grid.GRID_ROWS - 1)
     want_row = grid.row_key(F.col("x"), F.col("y"))
     want_tile = grid.tile_key(F.col("x"), F.col("y"), F.col("zoom"))
@@ -138,25 +139,26 @@ def changed_pixels_per_tile(
 ) -> DataFrame:
     """For each stored tile a new winner would replace: pixels whose colour changes.
 
+    The winner is rendered where its file is read, so only two PNGs per pair
+    (the stored one and the new one) meet in the join, never raw raster bytes.
     A stored image of another size, or one that does not decode, counts every
     new pixel as changed.
     """
     pixels = (side - 1) ** 2
     stored = _with_cell(tiles.where(F.col("zoom") == zoom).select("tile_key", "x", "y", "image"))
-    pairs = stored.join(_winners(files), ["lat", "lng"]).select("tile_key", "image", "new_path")
-    sources = files.select(F.col("path").alias("new_path"), "content")
-    joined = pairs.join(sources, "new_path")
-    heights = rasters.with_heights(joined, side)
-    new_rgb = F.transform(
-        rasters.trim_heights(F.col("heights"), side), lambda h: palette.colour_of_band(palette.band_column(h))
+    pairs = F.broadcast(
+        stored.select("tile_key", "lat", "lng").join(_winners(files), ["lat", "lng"]).select("tile_key", "new_path")
+    )
+    rendered = files.join(pairs, files["path"] == pairs["new_path"]).select(
+        "tile_key", "new_path", render_png(F.col("content"), side).alias("new_image")
     )
-    compared = heights.select(
-        "tile_key", "new_path", png_pixels(F.col("image")).alias("old"), new_rgb.alias("new")
+    compared = rendered.join(stored.select("tile_key", "image"), "tile_key").select(
+        "tile_key", "new_path", png_pixels(F.col("image")).alias("old"), png_pixels(F.col("new_image")).alias("new")
     )
     same_size = (
         F.col("old").isNotNull() & (F.col("old.width") == side - 1) & (F.col("old.height") == side - 1)
     )
-    differing = F.size(F.filter(F.zip_with("old.rgb", "new", lambda a, b: a != b), lambda d: d))
+    differing = F.size(F.filter(F.zip_with("old.rgb", "new.rgb", lambda a, b: a != b), lambda d: d))
     changed = F.when(same_size, differing).otherwise(F.lit(pixels)).cast("bigint")
     return compared.select(
         "tile_key", "new_path", changed.alias("changed"), (changed / F.lit(pixels)).cast("double").alias("share")

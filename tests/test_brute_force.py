@@ -97,3 +97,73 @@ def test_nearest_stored_tile_matches_all_pairs(spark):
         )
         want[key] = (f"{best[2]},{best[1]},7", best[0])
     assert got == want
+
+
+def test_changed_pixels_match_numpy(spark):
+    import numpy as np
+
+    from reliefmap import jobs
+    from reliefmap.functions import palette, png
+    from reliefmap.functions.raster import decode_np, trimmed_np
+    from reliefmap.operators import locate
+    from tests.conftest import data_dir
+
+    tables = data_dir("sf0.1")
+    side = jobs.TABLE_SIDE
+    files = jobs.dem_files(spark, tables)
+    content = {r["path"]: bytes(r["content"]) for r in files.select("path", "content").collect()}
+    winners = {(r["lat"], r["lng"]): r["path"] for r in locate.latest_per_cell(files).collect()}
+    want = {}
+    for r in jobs.tile_table(spark, tables).where("zoom = 7").collect():
+        path = winners.get((r["y"] - 90, r["x"] - 180))
+        if path is None:
+            continue
+        new = palette.rgb_np(trimmed_np(decode_np(content[path], side), side))
+        old = png.decode_rgb(bytes(r["image"]))
+        n = (side - 1) ** 2
+        changed = int((old != new).any(axis=2).sum()) if old is not None and old.shape == new.shape else n
+        want[r["tile_key"]] = (path, changed)
+    got = {r["tile_key"]: (r["new_path"], r["changed"]) for r in jobs.changed_pixels_per_tile(spark, tables).collect()}
+    assert want and got == want
+    assert np is not None
+
+
+def test_stored_band_pixels_match_numpy(spark):
+    import numpy as np
+
+    from reliefmap import jobs
+    from reliefmap.functions import palette, png
+    from tests.conftest import data_dir
+
+    tables = data_dir("odd")
+    want = {}
+    for r in jobs.tile_table(spark, tables).collect():
+        rgb = png.decode_rgb(bytes(r["image"]))
+        if rgb is None:
+            want[(r["tile_key"], None)] = 0
+            continue
+        packed = (rgb[..., 0].astype(np.int64) << 16) | (rgb[..., 1].astype(np.int64) << 8) | rgb[..., 2]
+        lookup = {c: b for b, c in enumerate(palette.BAND_COLOURS_INT)}
+        values, counts = np.unique(packed, return_counts=True)
+        for v, c in zip(values.tolist(), counts.tolist()):
+            band = lookup.get(v, -1)
+            want[(r["tile_key"], band)] = want.get((r["tile_key"], band), 0) + c
+    got = {(r["tile_key"], r["band"]): r["pixels"] for r in jobs.stored_tile_band_pixels(spark, tables).collect()}
+    assert got == want
+
+
+def test_tile_records_pixels_match_numpy(spark):
+    from reliefmap import jobs
+    from reliefmap.functions import palette, png
+    from reliefmap.functions.raster import decode_np, trimmed_np
+    from tests.conftest import data_dir
+
+    tables = data_dir("sf0.01")
+    side = jobs.TABLE_SIDE
+    content = {r["path"]: bytes(r["content"]) for r in jobs.dem_files(spark, tables).collect()}
+    rows = jobs.tile_records(spark, tables).collect()
+    assert rows
+    for r in rows:
+        want = palette.rgb_np(trimmed_np(decode_np(content[r["path"]], side), side))
+        assert (png.decode_rgb(bytes(r["image"])) == want).all()
+        assert r["row_key"] == f"{r['x']},{r['y']}" and r["tile_key"] == f"{r['x']},{r['y']},7"

@@ -138,3 +138,29 @@ def test_build_plan_keeps_content_out_of_exchanges(spark, tmp_dir):
     for exchange in plan.split("Exchange")[1:]:
         assert "content" not in exchange.split("\n")[0]
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_check_tile_store_rules_in_order(spark):
+    from reliefmap.operators import tile_store
+
+    png_bytes = png.SIGNATURE + b"rest"
+    rows = [
+        (7, 1, 1, "1,1", "1,1,7", png_bytes, None, None),
+        (7, 1, 1, "1,1", "1,1,7b", png_bytes, None, None),
+        (7, 2, 2, "2,2", "1,1,7", png_bytes, None, None),
+        (7, 360, 5, "360,5", "360,5,7", png_bytes, None, None),
+        (7, 3, 3, "3, 3", "3,3,7", png_bytes, None, None),
+        (7, 4, 4, "4,4", "4,4,9", png_bytes, None, None),
+        (7, 5, 5, "5,5", "5,5,7", b"GIF89a", None, None),
+        (7, 6, 6, "6,6", "6,6,7", png_bytes, None, None),
+    ]
+    got = {(r["tile_key"], r["x"]): r["rule"] for r in tile_store.check_tile_store(tiles(spark, rows)).collect()}
+    assert got == {
+        ("1,1,7", 1): "duplicate_key",
+        ("1,1,7b", 1): "duplicate_key",
+        ("1,1,7", 2): "duplicate_key",
+        ("360,5,7", 360): "out_of_range",
+        ("3,3,7", 3): "row_key",
+        ("4,4,9", 4): "tile_key",
+        ("5,5,7", 5): "not_png",
+    }
