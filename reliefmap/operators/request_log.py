@@ -15,6 +15,7 @@ from reliefmap.functions import grid
 from reliefmap.functions import requests as rq
 from reliefmap.functions import time as tm
 from reliefmap.operators import lookup
+from reliefmap.operators.common import ranked_running_sum
 
 
 def requests_once(log: DataFrame, *columns: str) -> DataFrame:
@@ -259,8 +260,8 @@ def daily_top_tiles(log: DataFrame, n: int = 5) -> DataFrame:
 def cache_warm_list(log: DataFrame, tiles: DataFrame, target: float = 0.9) -> DataFrame:
     """Fewest most-hit stored keys that together serve ``target`` of all hits.
 
-    The running total is one ordered window over the hit keys; there is at most
-    one hit key per stored tile, so the group is bounded by the tile table.
+    The running total is a distributed prefix sum over range partitions, so no
+    task holds all hit keys; the grand total is one number fetched first.
     """
     hits = (
         classified(log, tiles)
@@ -268,20 +269,15 @@ def cache_warm_list(log: DataFrame, tiles: DataFrame, target: float = 0.9) -> Da
         .groupBy("tile_key")
         .agg(F.count(F.lit(1)).alias("requests"))
     )
-    order = Window.orderBy(F.col("requests").desc(), F.col("tile_key").asc())
-    running = hits.withColumns(
-        {
-            "rank": F.row_number().over(order),
-            "cum": F.sum("requests").over(order.rowsBetween(Window.unboundedPreceding, 0)),
-            "total": F.sum("requests").over(Window.partitionBy()),
-        }
-    )
-    kept = running.where(F.col("cum") - F.col("requests") < F.lit(target) * F.col("total"))
+    total = hits.agg(F.sum("requests")).first()[0] or 0
+    order = [F.col("requests").desc(), F.col("tile_key").asc()]
+    running = ranked_running_sum(hits, order, "requests")
+    kept = running.where(F.col("cum") - F.col("requests") < F.lit(target * total))
     return kept.select(
         F.col("rank").cast("int"),
         "tile_key",
         "requests",
-        (F.col("cum") / F.col("total")).cast("double").alias("cum_share"),
+        (F.col("cum") / F.lit(float(total) if total else None)).cast("double").alias("cum_share"),
     )
 
 

@@ -167,3 +167,21 @@ def test_tile_records_pixels_match_numpy(spark):
         want = palette.rgb_np(trimmed_np(decode_np(content[r["path"]], side), side))
         assert (png.decode_rgb(bytes(r["image"])) == want).all()
         assert r["row_key"] == f"{r['x']},{r['y']}" and r["tile_key"] == f"{r['x']},{r['y']},7"
+
+
+def test_ranked_running_sum_matches_sorted_scan(spark):
+    from pyspark.sql import functions as F
+
+    from reliefmap.operators.common import ranked_running_sum
+
+    rng = random.Random(9)
+    rows = [(f"k{i:03d}", rng.choice([1, 2, 2, 3, 5, 8])) for i in range(300)]
+    df = spark.createDataFrame(rows, "key string, n bigint")
+    for parts in (1, 7, 64):
+        got = {r["key"]: (r["rank"], r["cum"]) for r in
+               ranked_running_sum(df, [F.col("n").desc(), F.col("key").asc()], "n", parts).collect()}
+        want, cum = {}, 0
+        for rank, (key, n) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])), start=1):
+            cum += n
+            want[key] = (rank, cum)
+        assert got == want
