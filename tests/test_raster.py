@@ -11,7 +11,7 @@ from reliefmap.functions.raster import decode_np, render_np
 from reliefmap.operators import rasters
 from reliefmap.sources.rasters import scan_rasters
 
-F2 = [
+DECODE_CASES = [
     ("7FFFFFFF00800100", [32767, -1, 128, 256], True),
     ("8000000000FA00FB", [-32768, 0, 250, 251], True),
     ("00FB", [251, 0, 0, 0], False),
@@ -32,9 +32,9 @@ def blob_files(spark, blobs):
 
 
 def test_decode_cases(spark):
-    df = blob_files(spark, [bytes.fromhex(h) for h, _, _ in F2])
+    df = blob_files(spark, [bytes.fromhex(h) for h, _, _ in DECODE_CASES])
     got = {r["path"]: (list(r["heights"]), r["is_complete"]) for r in rasters.decode_elevations(df, 2).collect()}
-    for i, (_, heights, complete) in enumerate(F2):
+    for i, (_, heights, complete) in enumerate(DECODE_CASES):
         assert got[f"/d/{i}/N44W001.hgt"] == (heights, complete)
 
 
