@@ -341,6 +341,11 @@ def dedupe_request_log(spark: SparkSession, tables: str) -> DataFrame:
     return read_request_log(spark, dst)
 
 
+def daily_served_bytes(spark: SparkSession, tables: str, default_image: bytes | None = None) -> DataFrame:
+    image = serving.default_tile(TABLE_SIDE) if default_image is None else default_image
+    return request_log.daily_served_bytes(request_lines(spark, tables), tile_table(spark, tables), len(image))
+
+
 def late_log_lines(spark: SparkSession, tables: str) -> DataFrame:
     return request_log.late_log_lines(request_lines(spark, tables))
 

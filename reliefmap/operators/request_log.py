@@ -15,7 +15,7 @@ from reliefmap.functions import grid
 from reliefmap.functions import requests as rq
 from reliefmap.functions import time as tm
 from reliefmap.operators import lookup
-from reliefmap.operators.common import ranked_running_sum
+from reliefmap.operators.common import bounded_broadcast, ranked_running_sum
 
 
 def requests_once(log: DataFrame, *columns: str) -> DataFrame:
@@ -635,3 +635,39 @@ SELECT session_id, CAST(visit AS INTEGER) AS visit, min(requested_at) AS start_a
        CAST(count(*) AS BIGINT) AS requests
 FROM numbered GROUP BY 1, 2
 """
+
+
+def daily_served_bytes(log: DataFrame, tiles: DataFrame, default_image_bytes: int) -> DataFrame:
+    """Per UTC day: hits and fallbacks, and the image bytes each sent, to size a cache.
+
+    Hits send the stored image; fallbacks send the default image of
+    ``default_image_bytes``. Requests are counted once. Stored image sizes are
+    joined by key (one number per tile), so image bytes never move.
+    """
+    sizes = tiles.select("tile_key", F.length("image").cast("bigint").alias("size")).where(
+        F.col("tile_key").isNotNull()
+    )
+    reqs = with_day(lookup.keyed_once(log, "requested_at")).where(F.col("routed"))
+    sized = reqs.join(bounded_broadcast(sizes), "tile_key", "left")
+    hit = F.col("size").isNotNull()
+    return sized.groupBy("day").agg(
+        F.count(F.when(hit, F.lit(1))).alias("hits"),
+        F.count(F.when(~hit, F.lit(1))).alias("fallbacks"),
+        F.coalesce(F.sum(F.when(hit, F.col("size"))), F.lit(0)).cast("bigint").alias("hit_bytes"),
+        (F.count(F.when(~hit, F.lit(1))) * F.lit(default_image_bytes)).cast("bigint").alias("fallback_bytes"),
+    ).withColumn("bytes", F.col("hit_bytes") + F.col("fallback_bytes"))
+
+
+def daily_served_bytes_sql(default_image_bytes: int) -> str:
+    """DuckDB reference SQL of ``daily_served_bytes``."""
+    return f"""{_ONCE},
+sized AS (
+  SELECT k.requested_at, s.size FROM keyed_lines k
+  LEFT JOIN (SELECT tile_key, octet_length(image) AS size FROM tile_store) s ON k.tile_key = s.tile_key
+  WHERE k.routed AND k.requested_at IS NOT NULL)
+SELECT {_DAY} AS day, CAST(count(size) AS BIGINT) AS hits, CAST(count(*) - count(size) AS BIGINT) AS fallbacks,
+       CAST(coalesce(sum(size), 0) AS BIGINT) AS hit_bytes,
+       CAST((count(*) - count(size)) * {default_image_bytes} AS BIGINT) AS fallback_bytes,
+       CAST(coalesce(sum(size), 0) + (count(*) - count(size)) * {default_image_bytes} AS BIGINT) AS bytes
+FROM sized GROUP BY 1
+"""

@@ -67,6 +67,7 @@ QUERIES: dict[str, str] = {
     "dedupe_request_log": request_log.DEDUPED_LOG_SQL,
     "stream_dedupe_request_log": request_log.DEDUPED_LOG_SQL,
     "late_log_lines": request_log.LATE_LOG_LINES_SQL,
+    "daily_served_bytes": request_log.daily_served_bytes_sql(len(DEFAULT_IMAGE)),
     "minute_load_percentiles": request_log.MINUTE_LOAD_PERCENTILES_SQL,
     "busiest_minute_per_day": request_log.BUSIEST_MINUTE_PER_DAY_SQL,
     "daily_top_tiles": request_log.DAILY_TOP_TILES_SQL,

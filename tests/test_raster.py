@@ -130,3 +130,18 @@ def test_scan_glob_is_case_sensitive(spark, tmp_dir):
     files = scan_rasters(spark, tmp_dir, "*.hgt", layout="files")
     assert [r["name"] for r in files.collect()] == ["N44W001.hgt"]
     assert files.schema.names == ["path", "name", "modificationTime", "length", "content"]
+
+
+def test_build_then_serve_the_ramp_tile(spark, tmp_dir):
+    from reliefmap import schemas
+    from reliefmap.plans import serving, tileset
+    from reliefmap.sources.tiles import read_tiles
+
+    ramp_file(tmp_dir)
+    files = scan_rasters(spark, tmp_dir, "*.hgt", layout="files")
+    tileset.build_tileset(spark, files, f"{tmp_dir}/tiles", side=1201)
+    log = spark.createDataFrame([(1, None, None, None, "/api.tiles/7/179/46", None)], schemas.REQUESTS)
+    row = serving.serve_tile_requests(log, read_tiles(spark, f"{tmp_dir}/tiles")).collect()[0]
+    assert (row["status"], row["tile_key"]) == ("hit", "179,134,7")
+    rgb = png.decode_rgb(bytes(row["image"]))
+    assert hashlib.sha256(rgb.tobytes()).hexdigest() == "a4c847bf33fe5382d9e521009590b8cf7c5dba6db2f0f97d2394aaf01faefa27"
