@@ -93,3 +93,24 @@ def test_decode_payloads(spark):
     assert got["3,3,7"] is None
     raw = {r["tile_key"]: bytes(r["image"]) for r in lookup.decode_payloads(store).collect()}
     assert raw["1,1,7"] == b"iVBORw0KGgo="
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_serving_reads_only_needed_columns(spark):
+    from reliefmap import jobs
+    from tests.conftest import data_dir
+
+    plan = _plan(jobs.serve_tile_requests(spark, data_dir("sf0.01")))
+    log_scans = [p for p in plan.split("ReadSchema: ")[1:] if p.startswith("struct<request_id")]
+    assert log_scans and all(p.split("]")[0].startswith("struct<request_id:bigint,request_path:string>") for p in log_scans)
+
+
+def test_status_lookup_broadcasts_stored_keys(spark):
+    from reliefmap import jobs
+    from tests.conftest import data_dir
+
+    plan = _plan(jobs.request_outcome_counts(spark, data_dir("sf0.01")))
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
