@@ -113,14 +113,48 @@ def with_status(keyed: DataFrame, tiles: DataFrame) -> DataFrame:
     return joined.withColumn("status", status).drop("stored")
 
 
-def fetch_images(keyed: DataFrame, tiles: DataFrame) -> DataFrame:
+# Requests of one hot key are spread over this many join partitions.
+SALT_BUCKETS = 32
+# A key is hot when it takes at least this share of keyed lines (so at most 100 keys).
+HOT_SHARE = 0.01
+
+
+def hot_keys(keyed: DataFrame, min_share: float = HOT_SHARE) -> DataFrame:
+    """Keys taking at least ``min_share`` of keyed lines: at most ``1 / min_share`` rows.
+
+    One aggregation that combines map-side, plus a single total fetched first.
+    """
+    keys = keyed.select("tile_key").where(F.col("tile_key").isNotNull())
+    total = keys.count()
+    counts = keys.groupBy("tile_key").agg(F.count(F.lit(1)).alias("n"))
+    return counts.where(F.col("n") >= F.lit(min_share * total)).select("tile_key")
+
+
+def fetch_images(
+    keyed: DataFrame,
+    tiles: DataFrame,
+    hot: DataFrame | None = None,
+    salt_buckets: int = SALT_BUCKETS,
+) -> DataFrame:
     """Add ``image``: the stored bytes of each request's key, null when absent.
 
-    Only stored keys that some request names are joined, and the image side is
-    deduplicated on key first, so each output row carries at most one image.
+    The join shuffles requests by key. A key holding a large share of the log
+    would land in one task, so requests of hot keys (``hot``, or found with
+    ``hot_keys``) are salted by a hash of ``request_id`` into ``salt_buckets``
+    groups, and only those keys' image rows are repeated once per group. Other
+    keys join unsalted. ``salt_buckets <= 1`` joins plainly.
     """
     images = tiles.select("tile_key", "image").where(F.col("tile_key").isNotNull())
-    return keyed.join(images, "tile_key", "left")
+    if salt_buckets <= 1:
+        return keyed.join(images, "tile_key", "left")
+    if hot is None:
+        hot = hot_keys(keyed)
+    flags = F.broadcast(hot.select("tile_key").distinct().withColumn("_hot", F.lit(True)))
+    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64("request_id"), F.lit(salt_buckets))).otherwise(F.lit(0))
+    left = keyed.join(flags, "tile_key", "left").withColumn("_salt", salt.cast("int")).drop("_hot")
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
+    right = images.join(flags, "tile_key", "left").withColumn("_salt", F.explode(copies)).drop("_hot")
+    return left.join(right, ["tile_key", "_salt"], "left").drop("_salt")
 
 
 def fetch_tiles(log: DataFrame, tiles: DataFrame) -> DataFrame:

@@ -62,11 +62,13 @@ def stream_tile_responses(
     """Append one response per line (as ``serve_tile_requests``) to ``sink``.
 
     Each line is answered on its own against the fixed tile table, so the job
-    holds no state and a restart re-answers exactly the uncommitted lines.
+    holds no state and a restart re-answers exactly the uncommitted lines. Each
+    micro-batch joins its lines to the tile table directly (no hot-key salting,
+    which needs a count over the batch before the join).
     """
     image = default_tile() if default_image is None else default_image
     keyed = lookup.with_key(lines.select("request_id", "request_path"))
-    responses = lookup.fill_missing_tiles(lookup.fetch_images(keyed, tiles), image)
+    responses = lookup.fill_missing_tiles(lookup.fetch_images(keyed, tiles, salt_buckets=1), image)
     return _start(responses, sink, checkpoint, available_now)
 
 

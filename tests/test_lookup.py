@@ -114,3 +114,20 @@ def test_status_lookup_broadcasts_stored_keys(spark):
 
     plan = _plan(jobs.request_outcome_counts(spark, data_dir("sf0.01")))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_salted_fetch_equals_plain_fetch(spark):
+    from reliefmap import jobs
+    from tests.conftest import data_dir
+
+    tables = data_dir("sf0.01")
+    keyed = lookup.with_key(jobs.request_lines(spark, tables).select("request_id", "request_path"))
+    store = jobs.tile_table(spark, tables)
+    hot = lookup.hot_keys(keyed)
+    assert hot.count() >= 1
+
+    def rows(df):
+        return sorted((r["request_id"], r["tile_key"], bytes(r["image"]) if r["image"] else None)
+                      for r in df.select("request_id", "tile_key", "image").collect())
+
+    assert rows(lookup.fetch_images(keyed, store, salt_buckets=8)) == rows(lookup.fetch_images(keyed, store, salt_buckets=1))
