@@ -38,7 +38,7 @@ def replace_tileset(tiles: DataFrame, path: str) -> None:
     )
 
 
-def upsert_tiles(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+def upsert_tiles(existing: DataFrame, incoming: DataFrame, incoming_unique: bool = False) -> DataFrame:
     """Existing tiles whose ``(zoom, x, y)`` has no incoming tile, plus the incoming winners.
 
     Among incoming tiles of one position the greatest ``(modificationTime, path)``
@@ -47,7 +47,15 @@ def upsert_tiles(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     chosen on metadata, so images cross no shuffle; the existing table is
     filtered with an anti-join against the incoming keys, broadcast when their
     count is bounded.
+
+    ``incoming_unique=True`` says the incoming tiles already hold one row per
+    position at a single zoom, as built tiles do (one per grid cell, at most
+    64,800 keys); they are then taken as they are and their keys broadcast.
     """
+    if incoming_unique:
+        keys = F.broadcast(incoming.select(*KEY))
+        kept = existing.join(keys, KEY, "left_anti").select(*schemas.TILE_COLUMNS)
+        return kept.unionByName(incoming.select(*schemas.TILE_COLUMNS))
     meta = incoming.select(*KEY, "modificationTime", "path")
     winners = meta.groupBy(*KEY).agg(F.max(F.struct("modificationTime", "path")).alias("w"))
     winners = bounded_broadcast(
@@ -119,7 +127,7 @@ def update_tileset(
     if _same_location(existing_path, dst):
         raise ValueError("update_tileset must write to a new location, not over its input")
     existing = read_tiles(spark, existing_path)
-    merged = upsert_tiles(existing, built_tiles(files, zoom, side, "drop"))
+    merged = upsert_tiles(existing, built_tiles(files, zoom, side, "drop"), incoming_unique=True)
     replace_tileset(merged, dst)
     return read_tiles(spark, dst)
 
@@ -131,4 +139,4 @@ def merge_tiles(
     side: int = DEFAULT_SIDE,
 ) -> DataFrame:
     """The merged table of ``update_tileset`` as a DataFrame, without writing it."""
-    return upsert_tiles(existing, built_tiles(files, zoom, side, "drop"))
+    return upsert_tiles(existing, built_tiles(files, zoom, side, "drop"), incoming_unique=True)
