@@ -38,12 +38,16 @@ def built_log(spark: SparkSession, log: str) -> DataFrame:
     return spark.read.schema(_LOG_SCHEMA).parquet(log)
 
 
-def _batch_tiles(batch: DataFrame, spark: SparkSession, log: str, zoom: int, side: int) -> DataFrame:
+def _batch_tiles(
+    batch: DataFrame, spark: SparkSession, log: str, zoom: int, side: int, batch_id: int
+) -> DataFrame:
     files = batch.select("path", "name", "modificationTime", "length", "content")
     winners = locate.address_tiles(locate.latest_per_cell(files), zoom).select(
         *KEY, "path", "modificationTime"
     )
-    built = built_log(spark, log).groupBy(*KEY).agg(
+    # Only earlier batches count: a replayed batch must not see its own earlier attempt.
+    earlier = built_log(spark, log).where(F.col("batch_id") < F.lit(batch_id))
+    built = earlier.groupBy(*KEY).agg(
         F.max(F.struct("modificationTime", "path")).alias("b")
     )
     better = winners.join(F.broadcast(built), KEY, "left").where(
@@ -68,7 +72,7 @@ def stream_tileset_build(
     empty.write.mode("ignore").parquet(f"{log.rstrip('/')}/batch_id=-1")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        tiles = _batch_tiles(batch, spark, log, zoom, side)
+        tiles = _batch_tiles(batch, spark, log, zoom, side, batch_id)
         tiles.write.mode("overwrite").parquet(f"{log.rstrip('/')}/batch_id={batch_id}")
 
     writer = files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
