@@ -111,3 +111,37 @@ def test_stream_tileset_build_any_order_equals_update(spark, tmp_dir):
     got = read_tiles(spark, f"{tmp_dir}/final")
     want = tileset.merge_tiles(start, jobs.dem_files(spark, tables), side=jobs.TABLE_SIDE)
     assert rows(got, schemas.TILE_COLUMNS) == rows(want, schemas.TILE_COLUMNS)
+
+
+def _drop_last_commit(checkpoint):
+    """Forget the last committed batch, as a crash between its write and its commit would."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    return last
+
+
+def test_replayed_batches_change_nothing(spark, tmp_dir):
+    tables = data_dir("sf0.1")
+    paths = split_into_files(os.path.join(tables, jobs.DEM_FILES), f"{tmp_dir}/all", 4)
+    src, log, ckpt = f"{tmp_dir}/src", f"{tmp_dir}/log", f"{tmp_dir}/ckpt"
+    stage(paths, src, 4)
+    run(stile.stream_tileset_build(stile.raster_stream(spark, src, files_per_trigger=1), log, ckpt, side=jobs.TABLE_SIDE))
+    start = jobs.tile_table(spark, tables)
+    before = rows(stile.current_tiles(spark, start, log), schemas.TILE_COLUMNS)
+    _drop_last_commit(ckpt)
+    run(stile.stream_tileset_build(stile.raster_stream(spark, src, files_per_trigger=1), log, ckpt, side=jobs.TABLE_SIDE))
+    assert rows(stile.current_tiles(spark, start, log), schemas.TILE_COLUMNS) == before
+
+    lines_src = f"{tmp_dir}/lines"
+    stage(split_into_files(os.path.join(tables, jobs.TILE_REQUESTS), f"{tmp_dir}/all_lines", 3), lines_src, 3)
+    sink, ckpt2 = f"{tmp_dir}/dedup", f"{tmp_dir}/ckpt2"
+    run(sreq.stream_dedupe_request_log(sreq.request_stream(spark, lines_src, files_per_trigger=1), sink, ckpt2))
+    _drop_last_commit(ckpt2)
+    run(sreq.stream_dedupe_request_log(sreq.request_stream(spark, lines_src, files_per_trigger=1), sink, ckpt2))
+    got = read_request_log(spark, sink)
+    assert got.count() == got.select("request_id").distinct().count() == (
+        jobs.request_lines(spark, tables).select("request_id").distinct().count())
