@@ -144,3 +144,21 @@ height_rows AS (
   SELECT * EXCLUDE (heights, content), generate_subscripts(heights, 1) - 1 AS i, unnest(heights) AS h
   FROM height_lists)
 """
+
+
+def png_differences(old: Column, new: Column) -> Column:
+    """Pixels whose RGB differ between two PNGs; null if either does not decode or sizes differ."""
+
+    @F.arrow_udf("bigint")
+    def _diff(olds: pa.Array, news: pa.Array) -> pa.Array:
+        out = []
+        for a, b in zip(olds.to_pylist(), news.to_pylist()):
+            ra = png.decode_rgb(a) if a is not None else None
+            rb = png.decode_rgb(b) if b is not None else None
+            if ra is None or rb is None or ra.shape != rb.shape:
+                out.append(None)
+            else:
+                out.append(int((ra != rb).any(axis=2).sum()))
+        return pa.array(out, pa.int64())
+
+    return _diff(old, new)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reliefmap.functions import grid, palette, png
 from reliefmap.functions import requests as rq
-from reliefmap.functions.raster import DEFAULT_SIDE, png_pixels, render_png
+from reliefmap.functions.raster import DEFAULT_SIDE, png_differences, png_pixels, render_png
 from reliefmap.operators import locate, lookup, rasters
 
 
@@ -72,21 +72,14 @@ def stored_tile_band_pixels(tiles: DataFrame) -> DataFrame:
     """Per stored tile and relief colour present: pixels (other colours are band -1).
 
     An image that does not decode as a PNG gives one row with a null band and 0.
+    Pixels are exploded next to the decode and counted per tile and band with a
+    map-side partial aggregate.
     """
     decoded = tiles.select("tile_key", png_pixels(F.col("image")).alias("px"))
-    bands = decoded.select(
-        "tile_key", F.transform("px.rgb", lambda c: _band_of_colour(c)).alias("bands")
-    )
-    counts = F.transform(
-        F.array_sort(F.array_distinct("bands")),
-        lambda b: F.struct(
-            b.cast("int").alias("band"),
-            F.size(F.filter("bands", lambda x: x == b)).cast("bigint").alias("pixels"),
-        ),
-    )
-    undecodable = F.array(F.struct(F.lit(None).cast("int").alias("band"), F.lit(0).cast("bigint").alias("pixels")))
-    return bands.select(
-        "tile_key", F.inline(F.when(F.col("bands").isNull(), undecodable).otherwise(counts))
+    pixels = decoded.select("tile_key", F.explode_outer("px.rgb").alias("c"))
+    banded = pixels.withColumn("band", F.when(F.col("c").isNotNull(), _band_of_colour(F.col("c"))))
+    return banded.groupBy("tile_key", F.col("band").cast("int").alias("band")).agg(
+        F.count("c").alias("pixels")
     )
 
 
@@ -141,8 +134,9 @@ def changed_pixels_per_tile(
 
     The winner is rendered where its file is read, so only two PNGs per pair
     (the stored one and the new one) meet in the join, never raw raster bytes.
-    A stored image of another size, or one that does not decode, counts every
-    new pixel as changed.
+    Pixels are compared after decoding both PNGs, one pair at a time. A stored
+    image of another size, or one that does not decode, counts every new pixel as
+    changed.
     """
     pixels = (side - 1) ** 2
     stored = _with_cell(tiles.where(F.col("zoom") == zoom).select("tile_key", "x", "y", "image"))
@@ -152,14 +146,8 @@ def changed_pixels_per_tile(
     rendered = files.join(pairs, files["path"] == pairs["new_path"]).select(
         "tile_key", "new_path", render_png(F.col("content"), side).alias("new_image")
     )
-    compared = rendered.join(stored.select("tile_key", "image"), "tile_key").select(
-        "tile_key", "new_path", png_pixels(F.col("image")).alias("old"), png_pixels(F.col("new_image")).alias("new")
-    )
-    same_size = (
-        F.col("old").isNotNull() & (F.col("old.width") == side - 1) & (F.col("old.height") == side - 1)
-    )
-    differing = F.size(F.filter(F.zip_with("old.rgb", "new.rgb", lambda a, b: a != b), lambda d: d))
-    changed = F.when(same_size, differing).otherwise(F.lit(pixels)).cast("bigint")
+    compared = rendered.join(stored.select("tile_key", "image"), "tile_key")
+    changed = F.coalesce(png_differences(F.col("image"), F.col("new_image")), F.lit(pixels)).cast("bigint")
     return compared.select(
         "tile_key", "new_path", changed.alias("changed"), (changed / F.lit(pixels)).cast("double").alias("share")
     )

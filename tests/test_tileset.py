@@ -164,3 +164,26 @@ def test_check_tile_store_rules_in_order(spark):
         ("4,4,9", 4): "tile_key",
         ("5,5,7", 5): "not_png",
     }
+
+
+def test_undecodable_and_odd_sized_stored_images(spark):
+    import numpy as np
+
+    from reliefmap.functions.raster import png_differences
+    from reliefmap.operators import tile_store
+
+    # Made-up images: a 2x2 water tile, a 3x3 tile and bytes that are not a PNG.
+    water = png.encode_rgb(np.tile(palette_rgb(0), (2, 2, 1)))
+    big = png.encode_rgb(np.tile(palette_rgb(9), (3, 3, 1)))
+    store = tiles(spark, [tile(7, 1, 1, water), tile(7, 2, 2, big), tile(7, 3, 3, b"\x89PNG broken")])
+    got = {(r["tile_key"], r["band"]): r["pixels"] for r in tile_store.stored_tile_band_pixels(store).collect()}
+    assert got == {("1,1,7", 0): 4, ("2,2,7", 9): 9, ("3,3,7", None): 0}
+    pairs = spark.createDataFrame([(water, water), (water, big), (b"junk", water)], "a binary, b binary")
+    diffs = [r[0] for r in pairs.select(png_differences(F.col("a"), F.col("b"))).collect()]
+    assert diffs == [0, None, None]
+
+
+def palette_rgb(band):
+    from reliefmap.functions import palette
+
+    return palette.BAND_RGB_NP[band]
