@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reliefmap.functions import grid, palette, png
 from reliefmap.functions import requests as rq
 from reliefmap.functions.raster import DEFAULT_SIDE, png_differences, png_pixels, render_png
-from reliefmap.operators import locate, lookup, rasters
+from reliefmap.operators import locate, lookup
 
 
 def _with_cell(tiles: DataFrame) -> DataFrame:
