@@ -11,6 +11,11 @@ from reliefmap.functions import grid
 from reliefmap.functions import time as tm
 from reliefmap.functions.raster import DEFAULT_SIDE, SERVICE_TABLE_SIDE, expected_length
 from reliefmap.operators import locate
+from reliefmap.operators.common import bounded_broadcast
+
+
+# Copy groups (size, digest, count, least path: about 180 bytes each) cheap to broadcast.
+GROUP_BROADCAST_ROWS = 200_000
 
 
 def _digest():
@@ -40,8 +45,9 @@ def identical_content_files(files: DataFrame) -> DataFrame:
     """Files whose non-empty content is byte-identical to another file's.
 
     Groups are summarised by digest (count and least path, combined map-side),
-    then joined back to their members, so a digest shared by many files costs no
-    more than one shared by two.
+    then joined back to their members. The group table is broadcast when it has
+    at most ``GROUP_BROADCAST_ROWS`` rows, so a digest shared by many files never
+    gathers its members in one join task; above that, AQE's skew join splits it.
     """
     digests = files.where(F.length("content") > 0).select(
         "path", F.length("content").alias("size"), _digest().alias("digest")
@@ -49,6 +55,7 @@ def identical_content_files(files: DataFrame) -> DataFrame:
     groups = digests.groupBy("size", "digest").agg(
         F.count(F.lit(1)).alias("copies"), F.min("path").alias("keep_path")
     ).where(F.col("copies") >= 2)
+    groups = bounded_broadcast(groups, GROUP_BROADCAST_ROWS)
     return digests.join(groups, ["size", "digest"]).select("path", "copies", "keep_path")
 
 
