@@ -205,8 +205,9 @@ def nearest_stored_tile(log: DataFrame, tiles: DataFrame, zoom: int = locate.DEF
     Distance is ``max(|dy|, min(|dx|, 360 - |dx|))``; ties go to the least
     ``(y, x)``. Stored tiles are summarised per grid row (at most 180 rows of at
     most 360 columns, a bound set by the grid), and each missing key is paired
-    with each row through an equi-join on the row number, so work per key is at
-    most one pass over each row's columns and no pair list of tiles is built.
+    with each occupied row through an equi-join on the row number, so work per
+    key is at most one pass over each row's columns and no pair list of tiles is
+    built.
     """
     keyed = lookup.with_key(log.select("request_path"))
     missing = (
@@ -224,7 +225,12 @@ def nearest_stored_tile(log: DataFrame, tiles: DataFrame, zoom: int = locate.DEF
         .groupBy(F.col("y").alias("cy"))
         .agg(F.array_sort(F.collect_set("x")).alias("xs"))
     )
-    probes = missing.withColumn("cy", F.explode(F.sequence(F.lit(0), F.lit(grid.GRID_ROWS - 1))))
+    # Rows that hold a candidate: at most 180 numbers, so fetching them is bounded.
+    occupied = sorted(r["cy"] for r in rows.select("cy").collect() if r["cy"] is not None)
+    if not occupied:
+        return missing.select("tile_key", F.lit(None).cast("string").alias("near_key"),
+                              F.lit(None).cast("int").alias("distance")).limit(0)
+    probes = missing.withColumn("cy", F.explode(F.array(*[F.lit(y) for y in occupied])))
     joined = probes.join(rows, "cy")
 
     def wrap_dx(xc):
