@@ -86,3 +86,29 @@ def test_winner_selection_reads_no_content(spark, tmp_dir):
     scans = read_schemas(locate.latest_per_cell(df))
     assert scans and all("content" not in s for s in scans)
     assert all("content" not in s for s in read_schemas(locate.check_rasters(df, "drop").select("path", "lat")))
+
+
+def test_quarantine_reasons_in_order(spark):
+    from reliefmap.operators import deliveries
+
+    full = 2 * 3 * 3
+    rows = [
+        ("/q/README.txt", "README.txt", T0, 0, b""),
+        ("/q/N01E001.hgt", "N01E001.hgt", T0, 0, b""),
+        ("/q/N01E002.hgt", "N01E002.hgt", T0, 4, b"\x00" * 4),
+        ("/q/N01E003.hgt", "N01E003.hgt", T0, full + 2, b"\x00" * (full + 2)),
+        ("/q/N01E004.hgt", "N01E004.hgt", T0, full, b"\x00" * full),
+    ]
+    got = {r["path"]: r["reason"] for r in deliveries.quarantine_raster_files(spark.createDataFrame(rows, schemas.RASTER_FILES), 3).collect()}
+    assert got == {"/q/README.txt": "unlocatable", "/q/N01E001.hgt": "empty", "/q/N01E002.hgt": "short", "/q/N01E003.hgt": "long"}
+
+
+def test_scan_table_glob(spark, tmp_dir):
+    from reliefmap.sources.rasters import scan_rasters
+
+    names = ["N44W001.hgt", "N44W001.HGT", "N44W001.raw", "S01E002.hgt"]
+    spark.createDataFrame([(f"/d/{n}", n, T0, 0, b"") for n in names], schemas.RASTER_FILES).write.parquet(f"{tmp_dir}/t")
+    got = sorted(r["name"] for r in scan_rasters(spark, f"{tmp_dir}/t", "*.hgt").collect())
+    assert got == ["N44W001.hgt", "S01E002.hgt"]
+    assert scan_rasters(spark, f"{tmp_dir}/t").count() == 4
+    assert sorted(r["name"] for r in scan_rasters(spark, f"{tmp_dir}/t", "N44W001.???").collect()) == sorted(names[:3])
