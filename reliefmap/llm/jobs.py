@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from reliefmap.llm.decontaminate import find_contamination
 from reliefmap.llm.mixing import mix_sources
+from reliefmap.llm.passage_dedup import remove_repeated_passages
 from reliefmap.llm.quality_model import score_quality
 from reliefmap.llm.quality_rules import apply_quality_rules
 from reliefmap.llm.secret_scan import scan_secrets
 from reliefmap.llm.text import table
+from reliefmap.llm.text_dedup import remove_repeated_text
 from reliefmap.llm.toxicity import score_toxicity
 from reliefmap.llm.url_filter import filter_urls
 
@@ -28,6 +30,16 @@ def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
     return find_contamination(table(spark, tables, "documents"), table(spark, tables, "benchmark"))
 
 
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What stays of every document without 20-word passages seen earlier."""
+    return remove_repeated_passages(table(spark, tables, "documents"))
+
+
+def repeated_text(spark: SparkSession, tables: str) -> DataFrame:
+    """What stays of every document without 50-byte strings of smaller documents."""
+    return remove_repeated_text(table(spark, tables, "documents"))
+
+
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """The corpus with every source brought to the same share, in random order."""
     return mix_sources(table(spark, tables, "documents"))
