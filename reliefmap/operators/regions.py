@@ -70,17 +70,20 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return split_leaf.unionByName(centre_is_leaf).isEmpty()
 
 
-def component_labels(cells: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``lat, lng, label``: each cell's region, labelled by its least cell number."""
-    ids = cells.select("lat", "lng", cell_id(F.col("lat"), F.col("lng")).alias("id"))
-    edges = touching_edges(cells).checkpoint()
+def connect(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """``u, label``: the least node of each component, for every other node of an edge list ``u > v``."""
+    edges = edges.checkpoint()
     for _ in range(max_rounds):
         if _is_star_forest(edges):
-            break
+            return edges.groupBy("u").agg(F.min("v").alias("label"))
         edges = _small_star(_large_star(edges)).checkpoint()
-    else:
-        raise RuntimeError("connected components did not converge")
-    centre = edges.groupBy("u").agg(F.min("v").alias("label"))
+    raise RuntimeError("connected components did not converge")
+
+
+def component_labels(cells: DataFrame) -> DataFrame:
+    """``lat, lng, label``: each cell's region, labelled by its least cell number."""
+    ids = cells.select("lat", "lng", cell_id(F.col("lat"), F.col("lng")).alias("id"))
+    centre = connect(touching_edges(cells))
     return ids.join(centre, ids["id"] == centre["u"], "left").select(
         "lat", "lng", F.coalesce(F.col("label"), F.col("id")).alias("label")
     )
