@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reliefmap.llm.decontaminate import find_contamination
 from reliefmap.llm.mixing import mix_sources
+from reliefmap.llm.near_duplicates import near_duplicate_classes
 from reliefmap.llm.passage_dedup import remove_repeated_passages
 from reliefmap.llm.quality_model import score_quality
 from reliefmap.llm.quality_rules import apply_quality_rules
@@ -45,6 +46,11 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     return mix_sources(table(spark, tables, "documents"))
 
 
+def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Near-duplicate class and number of links of every document."""
+    return near_duplicate_classes(table(spark, tables, "documents"))
+
+
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Allow or block every crawled page by the longest rule for its URL."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")

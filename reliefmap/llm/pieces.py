@@ -47,14 +47,14 @@ WORDS = Unit(words=True, window=20, anchor=8)
 BYTES = Unit(words=False, window=50, anchor=20)
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
+def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values, so that their order and low bits look random."""
     x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
     x = (x ^ (x >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
     return x ^ (x >> np.uint64(33))
 
 
-_BYTE_VALUES = _mix(np.arange(1, 257, dtype=np.uint64))
+_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 @lru_cache(maxsize=1)
@@ -65,12 +65,12 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
-def _hashes(values: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+def hashes(values: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
     """Hash of each ``values[start:stop]``, the same wherever the run stands."""
     up, down = _powers(max(21, len(values).bit_length()))
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[: len(values)], out=sums[1:])
-    return _mix((sums[stop] - sums[start]) * down[start] + (stop - start).astype(np.uint64))
+    return mix((sums[stop] - sums[start]) * down[start] + (stop - start).astype(np.uint64))
 
 
 def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -81,19 +81,20 @@ def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(step == -1), np.flatnonzero(step == 1)
 
 
-def _symbols(text: bytes, unit: Unit) -> np.ndarray:
+def symbols(text: bytes, unit: Unit) -> np.ndarray:
+    """A 64-bit value for each word or byte of the text."""
     values = _BYTE_VALUES[np.frombuffer(text, np.uint8)]
-    return _hashes(values, *word_bounds(text)) if unit.words else values
+    return hashes(values, *word_bounds(text)) if unit.words else values
 
 
 def cut(text: bytes, unit: Unit) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """``anchor, content, start, stop`` of the pieces; windows start in ``start .. stop - window``."""
-    symbols, size = _symbols(text, unit), unit.window
+    values, size = symbols(text, unit), unit.window
     parts = []
-    for begin in range(0, len(symbols) - size + 1, _BLOCK):
-        block = symbols[begin : begin + _BLOCK + size - 1]
+    for begin in range(0, len(values) - size + 1, _BLOCK):
+        block = values[begin : begin + _BLOCK + size - 1]
         at = np.arange(len(block) - unit.anchor + 1)
-        low = _hashes(block, at, at + unit.anchor)
+        low = hashes(block, at, at + unit.anchor)
         width, span = 1, size - unit.anchor + 1
         while width < span:  # smallest hash of ever longer runs of anchors
             step = min(width, span - width)
@@ -105,14 +106,15 @@ def cut(text: bytes, unit: Unit) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
             first = np.concatenate([np.arange(a, b, _LONGEST) for a, b in zip(first, last)])
             last = np.r_[first[1:], len(low)]
         stop = last + size - 1
-        parts.append((low[first], _hashes(block, first, stop), first + begin, stop + begin))
+        parts.append((low[first], hashes(block, first, stop), first + begin, stop + begin))
     if not parts:
         return (np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64))
     anchor, content, start, stop = (np.concatenate(x) for x in zip(*parts))
     return anchor, content.view(np.int64), start, stop
 
 
-def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The text of each row as bytes, then its other columns as Arrow scalars."""
     names = batch.schema.names
     text = batch.column(names.index("text")).cast(pa.large_binary())
     rest = [batch.column(i) for i, n in enumerate(names) if n != "text"]
@@ -145,7 +147,7 @@ def _index(unit: Unit, buckets: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             anchors, contents, docs = [], [], []
-            for text, doc in _rows(batch):
+            for text, doc in rows_of(batch):
                 anchor, content, _, _ = cut(text, unit)
                 anchors.append(anchor)
                 contents.append(content)
@@ -205,7 +207,7 @@ def _texts(unit: Unit) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = [[], [], [], [], []]
-            for text, doc, wanted in _rows(batch):
+            for text, doc, wanted in rows_of(batch):
                 anchor, content, start, stop = cut(text, unit)
                 found = np.flatnonzero(np.isin(content, wanted.values.to_numpy()))
                 found = found[np.unique(content[found], return_index=True)[1]]
@@ -237,7 +239,7 @@ def _apply(unit: Unit, digest: Callable, schema: pa.Schema) -> Callable:
         if unit.words:  # a later copy in the same document is a repeat, too
             at = np.arange(size - unit.window + 1)
             later = np.ones(len(at), bool)
-            later[np.unique(_hashes(_symbols(text, unit), at, at + unit.window), return_index=True)[1]] = False
+            later[np.unique(hashes(symbols(text, unit), at, at + unit.window), return_index=True)[1]] = False
             change[:-unit.window][later] += 1
             change[unit.window :][later] -= 1
         if parts.is_valid:
@@ -253,7 +255,7 @@ def _apply(unit: Unit, digest: Callable, schema: pa.Schema) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, doc, settled, parts in _rows(batch):
+            for text, doc, settled, parts in rows_of(batch):
                 size = len(word_bounds(text)[0]) if unit.words else len(text)
                 if size >= unit.window and (unit.words or settled.is_valid or parts.is_valid):
                     gone = repeated(text, size, settled, parts)

@@ -136,14 +136,19 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, features: Features) -> M
     return Model(dict(zip(names, map(float, weights))), bias, prior)
 
 
-def score(docs: DataFrame, model: Model, features: Features, threshold: float) -> DataFrame:
-    """``doc_id, held_out, score, predicted`` for every row; null texts count as empty."""
+def probability(model: Model, features: Features) -> Callable[[str], Column]:
+    """The model's score as a function of a text column; null texts count as empty."""
 
     @F.pandas_udf("double")
-    def probability(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def scored(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for text in texts:
             yield text.map(lambda t: model.score(features(t or ""))).astype("float64")
 
+    return scored
+
+
+def score(docs: DataFrame, model: Model, features: Features, threshold: float) -> DataFrame:
+    """``doc_id, held_out, score, predicted`` for every row; repeated rows score alike."""
     return docs.select(
-        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), probability("text").alias("score")
+        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), probability(model, features)("text").alias("score")
     ).withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -22,3 +22,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, held_out, score, predicted`` per row; 1 is toxic. See ``pu_learning``."""
     model = pu_learning.fit(docs, labels, "toxic", word_features)
     return pu_learning.score(docs, model, word_features, THRESHOLD)
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without the rows that score as toxic."""
+    model = pu_learning.fit(docs, labels, "toxic", word_features)
+    return docs.where(pu_learning.probability(model, word_features)("text") < THRESHOLD)
