@@ -58,17 +58,21 @@ def _list_array(values: np.ndarray, rows: int, width: int, arrow_type) -> pa.Arr
 
 
 def decode_heights(content: Column, side: int = DEFAULT_SIDE) -> Column:
-    """``array<smallint>`` of exactly ``side**2`` heights, row-major, from ``content``."""
+    """``array<smallint>`` of exactly ``side**2`` heights, row-major, from ``content``.
+
+    Content is cut and padded before it goes to Python, so that the byte limit of Arrow
+    batches also bounds what they decode to.
+    """
+    size = expected_length(side)
+    whole = F.least(F.length(content) - F.length(content) % 2, F.lit(size))
+    padded = F.rpad(F.coalesce(F.substring(content, F.lit(1), whole), F.lit(b"")), size, F.lit(b"\x00"))
 
     @F.arrow_udf("array<smallint>")
     def _decode(blobs: pa.Array) -> pa.Array:
-        items = blobs.to_pylist()
-        out = np.zeros((len(items), side * side), dtype=np.int16)
-        for i, blob in enumerate(items):
-            out[i] = decode_np(blob, side)
-        return _list_array(out, len(items), side * side, pa.int16())
+        heights = np.frombuffer(b"".join(blobs.to_pylist()), ">i2").astype(np.int16)
+        return _list_array(heights, len(blobs), side * side, pa.int16())
 
-    return _decode(content)
+    return _decode(padded)
 
 
 def render_png(content: Column, side: int = DEFAULT_SIDE, level: int = 6) -> Column:

@@ -25,10 +25,11 @@ def ranked_running_sum(df: DataFrame, order: list, value: str, partitions: int |
     A global ordered window would pull every row into one task. Instead rows are
     range-partitioned by ``order``, ranked and summed within each partition, and
     shifted by the counts and sums of all earlier partitions, taken from a table
-    with one row per partition.
+    with one row per partition. Both read one reliable checkpoint, because Spark
+    would choose new partition bounds each time it ran the split.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    parts = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    parts = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     within = Window.partitionBy("_pid").orderBy(*order)
     local = parts.withColumns(
         {

@@ -44,7 +44,7 @@ def with_key(log: DataFrame) -> DataFrame:
             "_y": F.when(F.col("_raw_y").rlike(rq.ROW_PATTERN), F.col("_raw_y").try_cast("bigint")),
         }
     )
-    flipped = F.lit(rq.FLIP_ROWS).cast("bigint") - F.col("_y")
+    flipped = F.try_subtract(F.lit(rq.FLIP_ROWS).cast("bigint"), F.col("_y"))
     ok = (
         F.col("routed")
         & (F.col("_z").cast("string") == F.col("_raw_z"))

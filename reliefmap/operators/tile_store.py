@@ -167,9 +167,11 @@ def fixable_misses(log: DataFrame, tiles: DataFrame, files: DataFrame, zoom: int
     keyed = _keyed_cells(log).where(F.col("tile_key").isNotNull() & (F.col("c.zoom") == zoom))
     missing = keyed.join(lookup.stored_keys(tiles).select("tile_key"), "tile_key", "left_anti")
     counts = missing.groupBy("tile_key", "c").agg(F.count(F.lit(1)).alias("requests"))
-    winners = F.broadcast(locate.latest_per_cell(files).select("lat", "lng", "path"))
-    cells = counts.withColumns({"lat": grid.lat_of_y(F.col("c.y")), "lng": grid.lng_of_x(F.col("c.x"))})
-    return cells.join(winners, ["lat", "lng"]).select("tile_key", "requests", "path")
+    winners = locate.latest_per_cell(files).select(
+        grid.x_of_lng(F.col("lng")).alias("x"), grid.y_of_lat(F.col("lat")).alias("y"), "path"
+    )
+    cells = counts.select("tile_key", "requests", "c.x", "c.y")
+    return cells.join(F.broadcast(winners), ["x", "y"]).select("tile_key", "requests", "path")
 
 
 def rebuilt_hit_ratio(log: DataFrame, tiles: DataFrame, files: DataFrame, zoom: int = locate.DEFAULT_ZOOM) -> DataFrame:

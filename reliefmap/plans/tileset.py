@@ -6,6 +6,7 @@ lookup by position skip row groups.
 """
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,23 +29,30 @@ def replace_tileset(tiles: DataFrame, path: str) -> None:
 
     Overwrite is static, so every earlier zoom goes, not only those written. An
     empty input still leaves a table that reads with the fixed schema.
+
+    The table is written beside ``path`` and takes its place when it is complete, so a
+    failed write leaves the earlier one as it was. The earlier table is kept beside it
+    under a name that starts with ``path`` and ``.before-``; nothing is deleted.
     """
+    run = uuid.uuid4().hex
+    path = str(path).rstrip("/")
     ordered = tiles.select(*schemas.TILE_COLUMNS).sortWithinPartitions(*KEY)
-    (
-        ordered.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("zoom")
-        .parquet(path)
-    )
+    ordered.write.partitionBy("zoom").parquet(f"{path}.new-{run}")
+    spark = tiles.sparkSession
+    at = lambda name: spark._jvm.org.apache.hadoop.fs.Path(name)
+    store = at(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if store.exists(at(path)) and not store.rename(at(path), at(f"{path}.before-{run}")):
+        raise OSError(f"cannot move the earlier table at {path}")
+    if not store.rename(at(f"{path}.new-{run}"), at(path)):
+        raise OSError(f"cannot move the new table to {path}")
 
 
 def upsert_tiles(existing: DataFrame, incoming: DataFrame, incoming_unique: bool = False) -> DataFrame:
     """Existing tiles whose ``(zoom, x, y)`` has no incoming tile, plus the incoming winners.
 
     Among incoming tiles of one position the greatest ``(modificationTime, path)``
-    wins, and it replaces the existing tile whatever their times. Incoming tiles
-    are identified by position and source path, as every built tile is. Winners are
-    chosen on metadata, so images cross no shuffle; the existing table is
+    wins, then the greatest image digest, and it replaces the existing tile whatever
+    their times. Winners are chosen on metadata and digests; the existing table is
     filtered with an anti-join against the incoming keys, broadcast when their
     count is bounded.
 
@@ -56,20 +64,24 @@ def upsert_tiles(existing: DataFrame, incoming: DataFrame, incoming_unique: bool
         keys = F.broadcast(incoming.select(*KEY))
         kept = existing.join(keys, KEY, "left_anti").select(*schemas.TILE_COLUMNS)
         return kept.unionByName(incoming.select(*schemas.TILE_COLUMNS))
-    meta = incoming.select(*KEY, "modificationTime", "path")
-    winners = meta.groupBy(*KEY).agg(F.max(F.struct("modificationTime", "path")).alias("w"))
+    digest = F.xxhash64("image")
+    meta = incoming.select(*KEY, "modificationTime", "path", digest.alias("digest"))
+    winners = meta.groupBy(*KEY).agg(F.max(F.struct("modificationTime", "path", "digest")).alias("w"))
     winners = bounded_broadcast(
         winners.select(
             *[F.col(k).alias("w_" + k) for k in KEY],
             F.col("w.modificationTime").alias("w_time"),
             F.col("w.path").alias("w_path"),
+            F.col("w.digest").alias("w_digest"),
         )
     )
     cond = [F.col(k) == F.col("w_" + k) for k in KEY] + [
         F.col("modificationTime").eqNullSafe(F.col("w_time")),
         F.col("path").eqNullSafe(F.col("w_path")),
+        digest == F.col("w_digest"),
     ]
-    chosen = incoming.join(winners, cond, "left_semi").select(*schemas.TILE_COLUMNS)
+    # Rows that tie in all of these hold the same tile.
+    chosen = incoming.join(winners, cond, "left_semi").select(*schemas.TILE_COLUMNS).dropDuplicates(KEY)
     keys = winners.select(*[F.col("w_" + k).alias(k) for k in KEY])
     kept = existing.join(keys, KEY, "left_anti").select(*schemas.TILE_COLUMNS)
     return kept.unionByName(chosen)
