@@ -8,12 +8,16 @@ from collections.abc import Mapping
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 # More sources than this are joined by a shuffle instead of a broadcast.
 SMALL_TABLE_ROWS = 100_000
 
 
-@F.pandas_udf("first long, cdf array<double>")
+_TABLE = StructType().add("first", "long").add("cdf", ArrayType(DoubleType()))
+
+
+@F.pandas_udf(_TABLE)
 def _poisson_table(rate: pd.Series) -> pd.DataFrame:
     """Cumulative Poisson probabilities around each mean; the mass left out is below 1e-15."""
     rows = []

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reliefmap.jobs import ensure_checkpoint_dir
-from reliefmap.llm.pieces import NO_ID, WORDS, hashes, mix, rows_of, symbols
+from reliefmap.llm.pieces import NO_ID, WORDS, mix, rows_of, symbols, window_hashes
 from reliefmap.operators.regions import connect
 
 SHINGLE = 5
@@ -24,9 +24,7 @@ _FACTORS = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64))[:, None] | np.u
 def shingles(text: bytes) -> np.ndarray:
     """Distinct hashed runs of five words, sorted; a shorter text is one run."""
     words = symbols(text, WORDS)
-    size = min(SHINGLE, len(words))
-    at = np.arange(len(words) - size + 1 if size else 0)
-    return np.unique(hashes(words, at, at + size))
+    return np.unique(mix(window_hashes(words, min(SHINGLE, len(words))))) if len(words) else words
 
 
 def set_key(runs: np.ndarray) -> int:
@@ -117,7 +115,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     texts = docs.select("text", F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"))
     sketches = texts.mapInArrow(
         _sketch(prefix_length(similarity)), "doc long, key long, prefixes array<long>, rests array<long>"
-    )
+    ).repartition("doc", "key").checkpoint()
     nodes = (
         sketches.where("key != 0")
         .groupBy("key")

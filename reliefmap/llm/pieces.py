@@ -12,7 +12,6 @@ each; an operator compares these by its own method and returns the repeated part
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -65,14 +64,29 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
-def hashes(values: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-    """Hash of each ``values[start:stop]``, the same wherever the run stands."""
-    up, down = _powers(max(21, len(values).bit_length()))
+def _sums(values: np.ndarray) -> np.ndarray:
+    """Running sums that give the hash of any run of the values."""
     sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[: len(values)], out=sums[1:])
+    np.cumsum(values * _powers(max(21, len(values).bit_length()))[0][: len(values)], out=sums[1:])
+    return sums
+
+
+def _run_hashes(sums: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Hash of each run ``start .. stop``, the same wherever the run stands."""
+    down = _powers(max(21, (len(sums) - 1).bit_length()))[1]
     return mix((sums[stop] - sums[start]) * down[start] + (stop - start).astype(np.uint64))
 
 
+def _window_hashes(sums: np.ndarray, size: int) -> np.ndarray:
+    down = _powers(max(21, (len(sums) - 1).bit_length()))[1]
+    return (sums[size:] - sums[:-size]) * down[: len(sums) - size]
+
+
+def window_hashes(values: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every run of ``size`` values."""
+    return _window_hashes(_sums(values), size)
+
+
 def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """First and end byte of every word."""
     gap = np.ones(len(text) + 2, np.int8)
@@ -84,7 +98,7 @@ def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 def symbols(text: bytes, unit: Unit) -> np.ndarray:
     """A 64-bit value for each word or byte of the text."""
     values = _BYTE_VALUES[np.frombuffer(text, np.uint8)]
-    return hashes(values, *word_bounds(text)) if unit.words else values
+    return _run_hashes(_sums(values), *word_bounds(text)) if unit.words else values
 
 
 def cut(text: bytes, unit: Unit) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -93,8 +107,8 @@ def cut(text: bytes, unit: Unit) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     parts = []
     for begin in range(0, len(values) - size + 1, _BLOCK):
         block = values[begin : begin + _BLOCK + size - 1]
-        at = np.arange(len(block) - unit.anchor + 1)
-        low = hashes(block, at, at + unit.anchor)
+        sums = _sums(block)
+        low = _window_hashes(sums, unit.anchor)
         width, span = 1, size - unit.anchor + 1
         while width < span:  # smallest hash of ever longer runs of anchors
             step = min(width, span - width)
@@ -106,7 +120,7 @@ def cut(text: bytes, unit: Unit) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
             first = np.concatenate([np.arange(a, b, _LONGEST) for a, b in zip(first, last)])
             last = np.r_[first[1:], len(low)]
         stop = last + size - 1
-        parts.append((low[first], hashes(block, first, stop), first + begin, stop + begin))
+        parts.append((low[first], _run_hashes(sums, first, stop), first + begin, stop + begin))
     if not parts:
         return (np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64))
     anchor, content, start, stop = (np.concatenate(x) for x in zip(*parts))
@@ -231,26 +245,25 @@ def _texts(unit: Unit) -> Callable:
 def _apply(unit: Unit, digest: Callable, schema: pa.Schema) -> Callable:
     def repeated(text: bytes, size: int, settled: pa.Scalar, parts: pa.Scalar) -> np.ndarray:
         """Which of the text's symbols lie in a repeated window."""
-        change = np.zeros(size + 1, np.int32)
         _, content, start, stop = cut(text, unit)
         gone = np.isin(content, settled.values.to_numpy()) if settled.is_valid else np.zeros(len(content), bool)
-        np.add.at(change, start[gone], 1)
-        np.add.at(change, stop[gone], -1)
+        begins, ends = [start[gone]], [stop[gone]]
         if unit.words:  # a later copy in the same document is a repeat, too
-            at = np.arange(size - unit.window + 1)
-            later = np.ones(len(at), bool)
-            later[np.unique(hashes(symbols(text, unit), at, at + unit.window), return_index=True)[1]] = False
-            change[:-unit.window][later] += 1
-            change[unit.window :][later] -= 1
+            hashed = window_hashes(symbols(text, unit), unit.window)
+            later = np.ones(len(hashed), bool)
+            later[np.unique(hashed, return_index=True)[1]] = False
+            begins.append(np.flatnonzero(later))
+            ends.append(begins[-1] + unit.window)
         if parts.is_valid:
-            spans = defaultdict(list)
-            for piece, offset, length in zip(*(parts.values.field(i).to_pylist() for i in range(3))):
-                spans[piece].append((offset, length))
-            for i in np.flatnonzero(~gone & np.isin(content, list(spans))):
-                for offset, length in spans[int(content[i])]:
-                    change[start[i] + offset] += 1
-                    change[start[i] + offset + length] -= 1
-        return np.cumsum(change)[:-1] > 0
+            piece, offset, length = (parts.values.field(i).to_numpy() for i in range(3))
+            order = np.argsort(content)
+            low, high = (np.searchsorted(content[order], piece, side) for side in ("left", "right"))
+            for k in range(int((high - low).max())):  # once, but for pieces that the text repeats
+                has = low + k < high
+                begins.append(start[order[low[has] + k]] + offset[has])
+                ends.append(begins[-1] + length[has])
+        count = lambda at: np.bincount(np.concatenate(at), minlength=size + 1)
+        return np.cumsum(count(begins) - count(ends))[:-1] > 0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -78,19 +78,19 @@ def scan_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for a, b in zip([0, *ends[:-1].tolist()], ends.tolist()):
         piece, offset, common, left = suffix_array(text[a:b].to_pylist())
         owner = doc[a:b][piece]
-        out = []
+        longest = np.zeros(len(piece), np.int32)
         for first, end, length in repeat_groups(common, left):
             owners = owner[first:end]
             later = first + np.flatnonzero(owners > owners.min())
-            out.append((later, np.full(len(later), length)))
-        if out:
-            found, length = map(np.concatenate, zip(*out))
+            longest[later] = np.maximum(longest[later], length)
+        found = np.flatnonzero(longest)
+        if len(found):
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(owner[found]),
                     pa.array(content[a:b][piece[found]]),
                     pa.array(offset[found].astype(np.int32)),
-                    pa.array(length.astype(np.int32)),
+                    pa.array(longest[found]),
                 ],
                 names=["doc", "content", "offset", "length"],
             )
