@@ -52,7 +52,8 @@ def minimise_risk(
     u = np.hstack([unlabelled, np.ones((len(unlabelled), 1), np.float32)])
     first, second = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
-        zp, zu = p @ w, u @ w
+        now = w.astype(np.float32)
+        zp, zu = p @ now, u @ now
         sp, su = 1 / (1 + np.exp(-zp)), 1 / (1 + np.exp(-zu))
         as_negative = np.logaddexp(0, zu).mean() - prior * np.logaddexp(0, zp).mean()
         negative = u.T @ su / len(u) - prior * (p.T @ sp) / len(p)
