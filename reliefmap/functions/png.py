@@ -33,27 +33,25 @@ def encode_rgb(rgb: np.ndarray, level: int = 6) -> bytes:
     )
 
 
-def _paeth_row(line: np.ndarray, prior: np.ndarray, bpp: int) -> np.ndarray:
-    out = line.astype(np.int16)
-    up = prior.astype(np.int16)
-    for i in range(len(out)):
-        a = out[i - bpp] if i >= bpp else 0
-        b = up[i]
-        c = up[i - bpp] if i >= bpp else 0
-        p = a + b - c
-        pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-        pred = a if (pa <= pb and pa <= pc) else (b if pb <= pc else c)
-        out[i] = (out[i] + pred) & 255
-    return out.astype(np.uint8)
-
-
-def _average_row(line: np.ndarray, prior: np.ndarray, bpp: int) -> np.ndarray:
-    out = line.astype(np.int16)
-    up = prior.astype(np.int16)
-    for i in range(len(out)):
-        a = out[i - bpp] if i >= bpp else 0
-        out[i] = (out[i] + ((a + up[i]) >> 1)) & 255
-    return out.astype(np.uint8)
+def _unfilter(kinds: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """Pixels of ``(height, width, channels)`` filtered lines, for any mix of the five filters.
+
+    A pixel needs its left, upper and upper-left neighbours, so all pixels of one
+    anti-diagonal are restored in one step.
+    """
+    height, width, channels = lines.shape
+    out = np.zeros((height + 1, width + 1, channels), dtype=np.int16)  # a zero border above and to the left
+    for diagonal in range(height + width - 1):
+        r = np.arange(max(0, diagonal - width + 1), min(height, diagonal + 1))
+        c = diagonal - r
+        left, up, corner = out[r + 1, c], out[r, c + 1], out[r, c]
+        to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+        nearest = np.where(
+            (to_left <= to_up) & (to_left <= to_corner), left, np.where(to_up <= to_corner, up, corner)
+        )
+        guess = np.choose(kinds[r][:, None], [0, left, up, (left + up) >> 1, nearest])
+        out[r + 1, c + 1] = (lines[r, c] + guess) & 255
+    return out[1:, 1:].astype(np.uint8)
 
 
 def decode_rgb(data: bytes):
@@ -92,25 +90,10 @@ def _decode(data: bytes):
     if raw.size < height * (stride + 1):
         return None
     rows = raw[: height * (stride + 1)].reshape(height, stride + 1)
-    out = np.empty((height, stride), dtype=np.uint8)
-    prior = np.zeros(stride, dtype=np.uint8)
-    for r in range(height):
-        kind, line = rows[r, 0], rows[r, 1:]
-        if kind == 0:
-            cur = line
-        elif kind == 1:
-            cur = np.cumsum(line.reshape(-1, bpp), axis=0, dtype=np.uint8).reshape(-1)
-        elif kind == 2:
-            cur = line + prior
-        elif kind == 3:
-            cur = _average_row(line, prior, bpp)
-        elif kind == 4:
-            cur = _paeth_row(line, prior, bpp)
-        else:
-            return None
-        out[r] = cur
-        prior = out[r]
-    pixels = out.reshape(height, width, bpp)
+    kinds, lines = rows[:, 0], rows[:, 1:].reshape(height, width, bpp)
+    if kinds.max() > 4:
+        return None
+    pixels = _unfilter(kinds, lines) if kinds.any() else lines
     if colour == 2:
         return pixels
     if colour == 6:

@@ -8,7 +8,9 @@ large share of the log costs a single partial count per partition. Days and
 minutes are UTC.
 """
 
-from pyspark.sql import DataFrame, Window
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reliefmap.functions import grid
@@ -89,17 +91,23 @@ def top_requested_tiles(log: DataFrame, tiles: DataFrame, n: int = 20) -> DataFr
     )
 
 
-def approx_heavy_tiles(log: DataFrame, min_share: float = 0.01) -> DataFrame:
+def approx_heavy_tiles(log: DataFrame, min_share: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Keys that take at least ``min_share`` of all keyed lines, repeats included.
 
-    Per-partition partial counts per key, one shuffle of those partial counts,
-    and a filter against the total line count (a single number fetched first).
-    The counts are exact, which meets any error bound asked of an estimate.
+    One pass: a frequent-items sketch and the line count in the same aggregation. The sketch
+    follows ``tracked`` keys, which keeps counts within about ``3 / tracked`` of all lines.
     """
     keyed = lookup.with_key(log.select("request_path")).where(F.col("tile_key").isNotNull())
-    total = keyed.count()
-    counts = keyed.groupBy("tile_key").agg(F.count(F.lit(1)).alias("est_requests"))
-    return counts.where(F.col("est_requests") >= F.lit(min_share * total)).select("tile_key", "est_requests")
+    most = int(1.1 / min_share) + 1
+    found = keyed.agg(
+        F.count(F.lit(1)).alias("total"),
+        F.call_function("approx_top_k", F.col("tile_key"), F.lit(most), F.lit(tracked)).alias("top"),
+    )
+    return (
+        found.select("total", F.inline("top").alias("tile_key", "est_requests"))
+        .where(F.col("est_requests") >= min_share * F.col("total"))
+        .select("tile_key", "est_requests")
+    )
 
 
 def missing_tile_demand(log: DataFrame, tiles: DataFrame) -> DataFrame:
@@ -456,40 +464,76 @@ def daily_key_counts(log: DataFrame) -> DataFrame:
     )
 
 
-def forecast_from_counts(counts: DataFrame, last_day, alpha: float = 0.3) -> DataFrame:
-    """Next-day forecast per key by exponential smoothing of daily counts up to ``last_day``.
+# Smoothing factors to choose from: the first weighs a month of days almost alike.
+SMOOTHING = (0.02, 0.05, 0.1, 0.3)
+FIT_DAYS = 3
+
+
+def _daily_rate(age: Column, span: Column, alpha: float) -> Column:
+    """Exponentially weighted mean of ``requests`` over ``span`` days; days without any count as zero."""
+    weight = F.lit(alpha) * F.pow(F.lit(1.0 - alpha), age)
+    return F.sum(F.when(age >= 0, weight * F.col("requests"))) / (1.0 - F.pow(F.lit(1.0 - alpha), F.max(span)))
+
+
+def _likely_count(rate: Column) -> Column:
+    """Median of a Poisson count with this mean: the guess with the least expected absolute error."""
+    return F.greatest(F.lit(0.0), F.floor(rate + 1 / 3 - F.try_divide(F.lit(0.02), rate)).cast("double"))
+
+
+def fit_smoothing(counts: DataFrame, last_day: date) -> float:
+    """The factor of ``SMOOTHING`` that forecast the last ``FIT_DAYS`` days best from the days before them."""
+    held = F.explode(F.array(*[F.lit(last_day - timedelta(days=k)) for k in range(FIT_DAYS)]))
+    first = F.lit(counts.agg(F.min("day")).first()[0])
+    age = F.datediff("held", "day") - 1
+    rates = (
+        counts.withColumn("held", held)
+        .where((age >= -1) & (F.col("held") > first))
+        .groupBy("tile_key", "held")
+        .agg(
+            F.sum(F.when(age == -1, F.col("requests")).otherwise(0)).alias("actual"),
+            *[_daily_rate(age, F.datediff("held", first), a).alias(f"r{i}") for i, a in enumerate(SMOOTHING)],
+        )
+        .fillna(0.0)
+    )
+    error = lambda i: F.sum(F.abs(_likely_count(F.col(f"r{i}")) - F.col("actual")))
+    errors = rates.agg(*[F.coalesce(error(i), F.lit(0.0)) for i in range(len(SMOOTHING))]).first()
+    return min(zip(errors, SMOOTHING))[1]
+
+
+def forecast_from_counts(counts: DataFrame, last_day: date, alpha: float | None = None) -> DataFrame:
+    """Next-day forecast per key from the daily counts up to ``last_day``.
 
-    Days without requests count as zero, so the smoothed value is a weighted sum
-    over observed days only: ``sum(alpha * (1 - alpha) ** age * requests)``,
-    divided by the total weight of the days since the key's first request (so a
-    new key is not pulled toward zero). One aggregation, no per-key series.
+    ``expected_requests`` is the key's smoothed daily rate, and ``forecast`` the count that this
+    rate makes most likely to be close. ``alpha`` is the smoothing factor; without it, the one
+    that did best on the latest days is taken. One aggregation, no per-key series.
     """
     past = counts.where(F.col("day") <= F.lit(last_day))
+    if alpha is None:
+        alpha = fit_smoothing(past, last_day)
+    first = past.agg(F.min("day")).first()[0]
     age = F.datediff(F.lit(last_day), F.col("day"))
-    weight = F.lit(alpha) * F.pow(F.lit(1.0 - alpha), age)
     per = past.groupBy("tile_key").agg(
-        F.sum(weight * F.col("requests")).alias("smoothed"),
-        F.max(age).alias("span"),
+        _daily_rate(age, F.datediff(F.lit(last_day), F.lit(first)) + 1, alpha).alias("expected_requests"),
         F.sum(F.when(age == 0, F.col("requests")).otherwise(0)).cast("bigint").alias("last_day_requests"),
         F.count(F.lit(1)).alias("active_days"),
     )
-    norm = F.lit(1.0) - F.pow(F.lit(1.0 - alpha), F.col("span") + 1)
     return per.select(
         "tile_key",
         F.date_add(F.lit(last_day), 1).alias("forecast_day"),
-        (F.col("smoothed") / norm).cast("double").alias("forecast"),
+        _likely_count(F.col("expected_requests")).alias("forecast"),
+        "expected_requests",
         "last_day_requests",
         "active_days",
     )
 
 
-def forecast_tile_demand(log: DataFrame, alpha: float = 0.3) -> DataFrame:
+def forecast_tile_demand(log: DataFrame) -> DataFrame:
     """Forecast of next-day requests per tile key, from the whole log up to its last day."""
-    counts = daily_key_counts(log)
+    counts = daily_key_counts(log).checkpoint()  # small beside the log, and read several times
     last = counts.agg(F.max("day")).first()[0]
     if last is None:
-        return forecast_from_counts(counts, "1970-01-01", alpha).limit(0)
-    return forecast_from_counts(counts, last, alpha)
+        return forecast_from_counts(counts, date(1970, 1, 1), SMOOTHING[0]).limit(0)
+    return forecast_from_counts(counts, last)
 
 
 # DuckDB reference SQL of the reports, over tile_requests and tile_store.

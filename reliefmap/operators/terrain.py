@@ -186,16 +186,32 @@ def land_share_per_cell(files: DataFrame, side: int = DEFAULT_SIDE) -> DataFrame
 
 
 def _edges(files: DataFrame, side: int) -> DataFrame:
-    """Edge samples of each complete winner: north row, south row, west and east columns."""
+    """Four edges of each complete winner, keyed by the border they lie on.
+
+    A border is named by the cell west or south of it and its direction from there.
+    ``near`` holds that cell's samples, ``far`` its neighbour's; one of them is null.
+    """
     cells = cell_grids(files, side).where(F.col("length") == F.lit(expected_length(side)))
     idx = F.sequence(F.lit(0), F.lit(side - 1))
+    row = lambda r: F.slice("heights", side * r + 1, side)
+    column = lambda c: F.transform(idx, lambda r: F.element_at("heights", r * side + c + 1))
+    none = F.lit(None).cast("array<smallint>")
+
+    def edge(lat, lng, direction, near, far):
+        return F.struct(
+            lat.alias("lat"), lng.alias("lng"), F.lit(direction).alias("direction"), near.alias("near"), far.alias("far")
+        )
+
+    lat, lng = F.col("lat"), F.col("lng")
     return cells.select(
-        "lat",
-        "lng",
-        F.slice("heights", 1, side).alias("north"),
-        F.slice("heights", side * (side - 1) + 1, side).alias("south"),
-        F.transform(idx, lambda r: F.element_at("heights", r * side + 1)).alias("west"),
-        F.transform(idx, lambda r: F.element_at("heights", r * side + side)).alias("east"),
+        F.inline(
+            F.array(
+                edge(lat, lng, "east", column(side - 1), none),
+                edge(lat, lng - 1, "east", none, column(0)),
+                edge(lat, lng, "north", row(0), none),
+                edge(lat - 1, lng, "north", none, row(side - 1)),
+            )
+        )
     )
 
 
@@ -217,24 +233,16 @@ def edge_seam_mismatches(files: DataFrame, side: int = DEFAULT_SIDE) -> DataFram
 
     ``east`` pairs a cell's last column with the first column of the cell one
     degree east (no wrap at 179); ``north`` pairs its top row with the bottom row
-    of the cell one degree north. No-data positions are skipped. Only the edge
-    arrays, ``side`` samples each, cross the shuffle.
+    of the cell one degree north. No-data positions are skipped. Each raster is decoded
+    once, and only its edges, ``side`` samples each, cross the shuffle.
     """
-    edges = _edges(files, side)
-    east_nb = edges.select(
-        F.col("lat"), (F.col("lng") - 1).alias("lng"), F.col("west").alias("nb")
-    )
-    north_nb = edges.select(
-        (F.col("lat") - 1).alias("lat"), F.col("lng"), F.col("south").alias("nb")
+    borders = _edges(files, side).groupBy("lat", "lng", "direction").agg(
+        F.first("near", ignorenulls=True).alias("near"), F.first("far", ignorenulls=True).alias("far")
     )
-    east = edges.join(east_nb, ["lat", "lng"]).select(
-        "lat", "lng", F.lit("east").alias("direction"), _compare(F.col("east"), F.col("nb")).alias("c")
+    both = borders.where(F.col("near").isNotNull() & F.col("far").isNotNull())
+    return both.select("lat", "lng", "direction", _compare(F.col("near"), F.col("far")).alias("c")).select(
+        "lat", "lng", "direction", "c.*"
     )
-    north = edges.join(north_nb, ["lat", "lng"]).select(
-        "lat", "lng", F.lit("north").alias("direction"), _compare(F.col("north"), F.col("nb")).alias("c")
-    )
-    return east.unionByName(north).select("lat", "lng", "direction", "c.*")
-
 
 
 # DuckDB reference SQL over dem_files, for the service's raster side.

@@ -37,26 +37,23 @@ def test_forecast_recovers_steady_demand(spark):
     days = [dt.date(2026, 9, d) for d in range(1, 21)]
     rows = [("a", d, 10) for d in days] + [("b", d, 3) for d in days[::2]]
     counts = spark.createDataFrame(rows, "tile_key string, day date, requests bigint")
-    got = {r["tile_key"]: r["forecast"] for r in request_log.forecast_from_counts(counts, days[-1]).collect()}
-    assert abs(got["a"] - 10) < 1e-9
-    assert 1.0 < got["b"] < 3.0
-
-
-def test_forecast_beats_zero_and_mean_on_held_out_day(spark):
-    tables = data_dir("sf0.1")
-    counts = request_log.daily_key_counts(jobs.request_lines(spark, tables))
-    last = counts.agg(F.max("day")).first()[0]
-    train_end = last - dt.timedelta(days=1)
-    fc = request_log.forecast_from_counts(counts, train_end)
-    actual = counts.where(F.col("day") == F.lit(last)).select("tile_key", F.col("requests").alias("actual"))
-    scored = fc.join(actual, "tile_key", "full_outer").fillna(0, ["forecast", "actual"])
-    err = scored.agg(
-        F.sum(F.abs(F.col("forecast") - F.col("actual"))).alias("model"),
-        F.sum(F.col("actual")).alias("zero"),
-    ).first()
-    history = counts.where(F.col("day") <= F.lit(train_end)).groupBy("tile_key").agg(
-        (F.sum("requests") / F.lit(float(counts.select("day").distinct().count() - 1))).alias("mean"))
-    mean_err = history.join(actual, "tile_key", "full_outer").fillna(0, ["mean", "actual"]).agg(
-        F.sum(F.abs(F.col("mean") - F.col("actual")))).first()[0]
-    assert err["model"] < err["zero"]
-    assert err["model"] <= mean_err * 1.05
+    got = {r["tile_key"]: r for r in request_log.forecast_from_counts(counts, days[-1]).collect()}
+    assert abs(got["a"]["expected_requests"] - 10) < 1e-9 and got["a"]["forecast"] == 10
+    assert 1.0 < got["b"]["expected_requests"] < 3.0 and got["b"]["forecast"] in (1, 2)
+
+
+def test_forecast_beats_zero_and_mean_on_held_out_days(spark):
+    counts = request_log.daily_key_counts(jobs.request_lines(spark, data_dir("sf0.1"))).cache()
+    first, last = counts.agg(F.min("day"), F.max("day")).first()
+    model = zero = mean = 0
+    for back in range(4):
+        day = last - dt.timedelta(days=back)
+        before = counts.where(F.col("day") < F.lit(day))
+        means = before.groupBy("tile_key").agg((F.sum("requests") / (day - first).days).alias("mean"))
+        actual = counts.where(F.col("day") == F.lit(day)).select("tile_key", F.col("requests").alias("actual"))
+        forecast = request_log.forecast_from_counts(counts, day - dt.timedelta(days=1)).select("tile_key", "forecast")
+        scored = forecast.join(means, "tile_key").join(actual, "tile_key", "full_outer").fillna(0)
+        off = lambda guess: F.sum(F.abs(F.col(guess) - F.col("actual")))
+        errors = scored.agg(off("forecast"), F.sum("actual"), off("mean")).first()
+        model, zero, mean = (a + b for a, b in zip((model, zero, mean), errors))
+    assert model < mean < zero

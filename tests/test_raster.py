@@ -1,6 +1,7 @@
 import hashlib
 import os
 import struct
+import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -106,7 +107,31 @@ def test_full_size_ramp_renders_expected_pixels(spark, tmp_dir):
     assert rgb[1199, 1199].tobytes().hex().upper() == "238B45"
 
 
-def test_png_round_trip_and_filters():
+def filtered_png(rgb, kinds):
+    """A PNG whose row r is stored with filter ``kinds[r]``, worked out byte by byte."""
+    height, width, _ = rgb.shape
+    flat = np.pad(rgb.reshape(height, -1).astype(int), ((1, 0), (3, 0)))
+    raw = bytearray()
+    for r, kind in enumerate(kinds, 1):
+        raw.append(kind)
+        for i in range(3, flat.shape[1]):
+            left, up, corner = flat[r, i - 3], flat[r - 1, i], flat[r - 1, i - 3]
+            near = min((left, up, corner), key=lambda v: abs(left + up - corner - v))
+            raw.append((flat[r, i] - [0, left, up, (left + up) // 2, near][kind]) % 256)
+    chunk = lambda name, data: struct.pack(">I", len(data)) + name + data + struct.pack(">I", zlib.crc32(name + data))
+    header = struct.pack(">IIBBBBB", width, height, 8, 2, 0, 0, 0)
+    return png.SIGNATURE + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(bytes(raw))) + chunk(b"IEND", b"")
+
+
+def test_png_row_filters():
+    rng = np.random.default_rng(8)
+    for height, width in [(10, 7), (10, 1), (1, 9), (10, 23)]:
+        rgb = rng.integers(0, 256, size=(height, width, 3), dtype=np.uint8)
+        for kinds in ([0] * 10, [1] * 10, [2] * 10, [3] * 10, [4] * 10, [4, 0, 3, 1, 2, 4, 3, 2, 0, 1]):
+            assert (png.decode_rgb(filtered_png(rgb, kinds[:height])) == rgb).all()
+
+
+def test_png_round_trip():
     rng = np.random.default_rng(7)
     rgb = rng.integers(0, 256, size=(5, 4, 3), dtype=np.uint8)
     assert (png.decode_rgb(png.encode_rgb(rgb)) == rgb).all()
