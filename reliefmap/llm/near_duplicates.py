@@ -96,15 +96,69 @@ def _verify(similarity: float):
     return run
 
 
+def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """``u, v`` with ``u > v``: the pairs ``a, b`` of sketched texts that are similar enough."""
+    each = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    return (
+        each.select(F.col("a.node").alias("u"), F.col("a.key").alias("ku"), F.col("b.node").alias("v"), F.col("b.key").alias("kv"))
+        .join(texts.withColumnRenamed("doc", "u"), "u")
+        .join(texts.select(F.col("doc").alias("v"), F.encode("text", "utf-8").alias("other")), "v")
+        .select("text", "u", "v", "ku", "kv", "other")
+        .mapInArrow(_verify(similarity), "u long, v long")
+        .where("u != v")
+        .distinct()
+        .checkpoint()
+    )
+
+
+def _neighbours(nodes: DataFrame) -> DataFrame:
+    """Pairs ``a, b``: each text with the ones before it in its tries, and with the first of its prefix."""
+    filed = nodes.select("n", F.explode(F.arrays_zip("prefixes", "rests")).alias("t"))
+    trie = Window.partitionBy("t.prefixes").orderBy("t.rests", "n")
+    near = F.array(F.first("n").over(trie), *[F.lag("n", k).over(trie) for k in range(1, NEIGHBOURS + 1)])
+    return (
+        filed.select(F.col("n").alias("a"), F.array_distinct(F.array_compact(near)).alias("near"))
+        .select("a", F.explode("near").alias("b"))
+        .where("a != b")
+    )
+
+
+def _between_classes(nodes: DataFrame, centres: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` that share a prefix but not yet a class, where neighbours were not all pairs.
+
+    A prefix whose texts are all of one class is done, so large groups of near copies drop out.
+    In the others every text outside the most common class meets all texts of other classes.
+    """
+    prefix = Window.partitionBy("prefix")
+    placed = nodes.join(centres, F.col("n.node") == F.col("u"), "left").select(
+        "n", F.coalesce("label", "n.node").alias("class"), F.explode("prefixes").alias("prefix")
+    )
+    split = (
+        placed.withColumns({"size": F.count("n").over(prefix), "least": F.min("class").over(prefix), "most": F.max("class").over(prefix)})
+        .where((F.col("size") > NEIGHBOURS + 1) & (F.col("least") < F.col("most")))
+        .select("prefix", "n", "class")
+        .checkpoint()
+    )
+    sizes = split.groupBy("prefix", "class").agg(F.count("n").alias("size"))
+    common = sizes.groupBy("prefix").agg(F.max(F.struct("size", "class")).alias("common"))
+    others = (
+        split.join(common, "prefix")
+        .where(F.col("class") != F.col("common.class"))
+        .select("prefix", F.col("n").alias("a"), F.col("class").alias("other"))
+    )
+    return others.join(split, "prefix").where(F.col("class") != F.col("other")).select("a", F.col("n").alias("b"))
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Class of near-duplicates of every document: ``doc_id, class_id, n_links, n_copies``.
 
     Texts are sets of five-word shingles. Texts with equal sets are copies, and only the one
-    with the smallest id goes on. Its MinHash signature is filed in several tries; texts that
-    agree on a prefix of the length that ``prefix_length`` finds are compared with their nearest
-    neighbours in the trie and with the first text of the prefix, so a group of any size
-    makes a few pairs for each member. Pairs are verified on the whole shingle sets, and links
-    joined to classes.
+    with the smallest id goes on. Its MinHash signature is filed in several tries, and texts
+    that agree on a prefix of the length that ``prefix_length`` finds are candidates. Each is
+    first compared with its nearest neighbours in the trie and with the first text of the
+    prefix, which joins large groups of near copies by a few links for each member. Candidates
+    that are still in different classes are then compared as well, so that no link between
+    classes is lost. Pairs are verified on the whole shingle sets.
 
     ``class_id`` is the smallest id of the class, ``n_links`` the number of different texts that
     were found similar to this one, ``n_copies`` the number of rows with the same set. In groups
@@ -120,36 +174,17 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         sketches.where("key != 0")
         .groupBy("key")
         .agg(F.min(F.struct("doc", "prefixes", "rests")).alias("m"), F.count(F.lit(1)).alias("n_copies"))
-        .select(F.col("m.doc").alias("node"), "key", "m.prefixes", "m.rests", "n_copies")
-    )
-    filed = nodes.select("node", "key", F.explode(F.arrays_zip("prefixes", "rests")).alias("t")).select(
-        F.struct("node", "key").alias("n"), F.col("t.prefixes").alias("prefix"), F.col("t.rests").alias("rest")
-    )
-    trie = Window.partitionBy("prefix").orderBy("rest", "n")
-    near = F.array_distinct(
-        F.array_compact(F.array(F.first("n").over(trie), *[F.lag("n", k).over(trie) for k in range(1, NEIGHBOURS + 1)]))
-    )
-    pairs = (
-        filed.select("n", near.alias("near"))
-        .select("n", F.explode("near").alias("o"))
-        .where("n != o")
-        .select(F.greatest("n", "o").alias("a"), F.least("n", "o").alias("b"))
-        .distinct()
-        .select(F.col("a.node").alias("u"), F.col("a.key").alias("ku"), F.col("b.node").alias("v"), F.col("b.key").alias("kv"))
-    )
-    links = (
-        pairs.join(texts.withColumnRenamed("doc", "u"), "u")
-        .join(texts.select(F.col("doc").alias("v"), F.encode("text", "utf-8").alias("other")), "v")
-        .select("text", "u", "v", "ku", "kv", "other")
-        .mapInArrow(_verify(similarity), "u long, v long")
-        .where("u != v")
-        .distinct()
-        .checkpoint()
+        .select(F.struct(F.col("m.doc").alias("node"), "key").alias("n"), "m.prefixes", "m.rests", "n_copies")
     )
+    near = _links(_neighbours(nodes), texts, similarity)
+    centres = connect(near)
+    between = _links(_between_classes(nodes, centres), texts, similarity)
+    centres = connect(centres.select("u", F.col("label").alias("v")).unionByName(between))
+    links = near.unionByName(between)
     degree = links.select(F.explode(F.array("u", "v")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
     classes = (
-        nodes.select("node", "key", "n_copies")
-        .join(connect(links).withColumnRenamed("u", "node"), "node", "left")
+        nodes.select("n.node", "n.key", "n_copies")
+        .join(centres.withColumnRenamed("u", "node"), "node", "left")
         .join(degree, "node", "left")
         .select("key", "n_copies", "n_links", F.coalesce("label", "node").alias("class_id"))
     )

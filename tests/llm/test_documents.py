@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reliefmap.llm import pu_learning
 from reliefmap.llm.decontaminate import drop_contaminated, find_contamination
 from reliefmap.llm.mixing import mix_sources, repetition_rates
-from reliefmap.llm.near_duplicates import keep_one_per_class, near_duplicate_classes, prefix_length
+from reliefmap.llm.near_duplicates import _between_classes, keep_one_per_class, near_duplicate_classes, prefix_length
 from reliefmap.llm.quality_model import score_quality
 from reliefmap.llm.quality_rules import apply_quality_rules, order_rules, measure
 from reliefmap.llm.secret_scan import redact, scan_secrets, trigram_query
@@ -88,6 +88,16 @@ def test_near_duplicate_classes(spark):
     assert prefix_length(0.8, 0.995) == 5 and prefix_length(0.8, 0.9999) < 5
 
 
+def test_candidates_left_in_different_classes_are_compared(spark):
+    # Prefix 1 holds three classes, prefix 2 one, and in prefix 3 neighbours were all pairs.
+    held = {1: range(1, 7), 2: range(1, 5), 3: range(4, 8)}
+    nodes = [((i, 10 * i), [p for p, texts in held.items() if i in texts]) for i in range(1, 8)]
+    nodes = spark.createDataFrame(nodes, "n struct<node: long, key: long>, prefixes array<long>")
+    centres = spark.createDataFrame([(2, 1), (3, 1), (4, 1)], "u long, label long")
+    pairs = {frozenset((r.a.node, r.b.node)) for r in _between_classes(nodes, centres).collect()}
+    assert pairs == {frozenset((i, j)) for i in (5, 6) for j in range(1, 7) if i != j}
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame(
         [("net", "/", "block"), ("example.net", "/en/", "allow"), ("a.org", "/x", "block")],
