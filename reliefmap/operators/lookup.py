@@ -119,41 +119,41 @@ SALT_BUCKETS = 32
 HOT_SHARE = 0.01
 
 
-def hot_keys(keyed: DataFrame, min_share: float = HOT_SHARE) -> DataFrame:
-    """Keys taking at least ``min_share`` of keyed lines: at most ``1 / min_share`` rows.
+def heavy_keys(keyed: DataFrame, min_share: float = HOT_SHARE, tracked: int = 10_000) -> DataFrame:
+    """``tile_key, est_requests`` of keys that take at least ``min_share`` of keyed lines.
 
-    One aggregation that combines map-side, plus a single total fetched first.
+    One pass: a frequent-items sketch and the line count in the same aggregation. The sketch
+    follows ``tracked`` keys, which keeps counts within about ``3 / tracked`` of all lines.
     """
-    keys = keyed.select("tile_key").where(F.col("tile_key").isNotNull())
-    total = keys.count()
-    counts = keys.groupBy("tile_key").agg(F.count(F.lit(1)).alias("n"))
-    return counts.where(F.col("n") >= F.lit(min_share * total)).select("tile_key")
-
-
-def fetch_images(
-    keyed: DataFrame,
-    tiles: DataFrame,
-    hot: DataFrame | None = None,
-    salt_buckets: int = SALT_BUCKETS,
-) -> DataFrame:
+    most = int(1.1 / min_share) + 1
+    found = keyed.where(F.col("tile_key").isNotNull()).agg(
+        F.count(F.lit(1)).alias("total"),
+        F.call_function("approx_top_k", F.col("tile_key"), F.lit(most), F.lit(tracked)).alias("top"),
+    )
+    return (
+        found.select("total", F.inline("top").alias("tile_key", "est_requests"))
+        .where(F.col("est_requests") >= min_share * F.col("total"))
+        .select("tile_key", "est_requests")
+    )
+
+
+def fetch_images(keyed: DataFrame, tiles: DataFrame, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """Add ``image``: the stored bytes of each request's key, null when absent.
 
-    The join shuffles requests by key. A key holding a large share of the log
-    would land in one task, so requests of hot keys (``hot``, or found with
-    ``hot_keys``) are salted by a hash of ``request_id`` into ``salt_buckets``
-    groups, and only those keys' image rows are repeated once per group. Other
-    keys join unsalted. ``salt_buckets <= 1`` joins plainly.
+    The join shuffles requests by key. A key holding a large share of the log would land in
+    one task, so requests of heavy keys are salted by a hash of ``request_id`` into
+    ``salt_buckets`` groups, and only those keys' image rows are repeated once per group.
+    Requests without a key match nothing and are spread the same way. Other keys join
+    unsalted. ``salt_buckets <= 1`` joins plainly.
     """
     images = tiles.select("tile_key", "image").where(F.col("tile_key").isNotNull())
     if salt_buckets <= 1:
         return keyed.join(images, "tile_key", "left")
-    if hot is None:
-        hot = hot_keys(keyed)
-    flags = F.broadcast(hot.select("tile_key").distinct().withColumn("_hot", F.lit(True)))
-    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64("request_id"), F.lit(salt_buckets))).otherwise(F.lit(0))
-    left = keyed.join(flags, "tile_key", "left").withColumn("_salt", salt.cast("int")).drop("_hot")
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
-    right = images.join(flags, "tile_key", "left").withColumn("_salt", F.explode(copies)).drop("_hot")
+    hot = F.col("tile_key").isin([r["tile_key"] for r in heavy_keys(keyed).collect()])  # about 100 at most
+    spread = F.pmod(F.xxhash64("request_id"), F.lit(salt_buckets)).cast("int")
+    left = keyed.withColumn("_salt", F.when(F.col("tile_key").isNull() | hot, spread).otherwise(0))
+    copies = F.when(hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
+    right = images.withColumn("_salt", F.explode(copies))
     return left.join(right, ["tile_key", "_salt"], "left").drop("_salt")
 
 

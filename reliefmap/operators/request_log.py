@@ -91,23 +91,9 @@ def top_requested_tiles(log: DataFrame, tiles: DataFrame, n: int = 20) -> DataFr
     )
 
 
-def approx_heavy_tiles(log: DataFrame, min_share: float = 0.01, tracked: int = 10_000) -> DataFrame:
-    """Keys that take at least ``min_share`` of all keyed lines, repeats included.
-
-    One pass: a frequent-items sketch and the line count in the same aggregation. The sketch
-    follows ``tracked`` keys, which keeps counts within about ``3 / tracked`` of all lines.
-    """
-    keyed = lookup.with_key(log.select("request_path")).where(F.col("tile_key").isNotNull())
-    most = int(1.1 / min_share) + 1
-    found = keyed.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.call_function("approx_top_k", F.col("tile_key"), F.lit(most), F.lit(tracked)).alias("top"),
-    )
-    return (
-        found.select("total", F.inline("top").alias("tile_key", "est_requests"))
-        .where(F.col("est_requests") >= min_share * F.col("total"))
-        .select("tile_key", "est_requests")
-    )
+def approx_heavy_tiles(log: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Keys that take at least ``min_share`` of all keyed lines, repeats included, found in one pass."""
+    return lookup.heavy_keys(lookup.with_key(log.select("request_path")), min_share)
 
 
 def missing_tile_demand(log: DataFrame, tiles: DataFrame) -> DataFrame:

@@ -123,7 +123,7 @@ def test_salted_fetch_equals_plain_fetch(spark):
     tables = data_dir("sf0.01")
     keyed = lookup.with_key(jobs.request_lines(spark, tables).select("request_id", "request_path"))
     store = jobs.tile_table(spark, tables)
-    hot = lookup.hot_keys(keyed)
+    hot = lookup.heavy_keys(keyed)
     assert hot.count() >= 1
 
     def rows(df):
