@@ -127,7 +127,8 @@ def _between_classes(nodes: DataFrame, centres: DataFrame) -> DataFrame:
     """Pairs ``a, b`` that share a prefix but not yet a class, where neighbours were not all pairs.
 
     A prefix whose texts are all of one class is done, so large groups of near copies drop out.
-    In the others every text outside the most common class meets all texts of other classes.
+    In the others every text outside the most common class meets all texts of other classes,
+    which is slow for a very large group whose texts are only about as similar as the limit.
     """
     prefix = Window.partitionBy("prefix")
     placed = nodes.join(centres, F.col("n.node") == F.col("u"), "left").select(
