@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reliefmap.jobs import ensure_checkpoint_dir
@@ -18,6 +18,7 @@ SIMILARITY = 0.8
 RECALL = 0.995
 TREES, DEPTH = 16, 8
 NEIGHBOURS = 3
+BITS = 1024
 _FACTORS = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64))[:, None] | np.uint64(1)
 
 
@@ -32,6 +33,13 @@ def set_key(runs: np.ndarray) -> int:
     return int(mix(runs ^ np.uint64(len(runs))).sum().view(np.int64)) if len(runs) else 0
 
 
+def bitmap(runs: np.ndarray) -> np.ndarray:
+    """One bit for each value of the first ten bits of a shingle's hash, set where a shingle has it."""
+    held = np.zeros(BITS, np.uint8)
+    held[runs >> np.uint64(54)] = 1
+    return np.packbits(held).view(np.int64)
+
+
 def prefix_length(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
     """Longest prefix at which pairs of this similarity still meet in some tree often enough.
 
@@ -45,11 +53,11 @@ def prefix_length(similarity: float = SIMILARITY, recall: float = RECALL) -> int
 
 
 def _sketch(length: int):
-    """Per text: its set key and, for each tree, the hashed prefix and the two values after it."""
+    """Per text: its set key, size and bitmap and, for each tree, the hashed prefix and the value after it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs, keys, prefixes, rests = [], [], [], []
+            docs, keys, sizes, bits, prefixes, rests = [], [], [], [], [], []
             for text, doc in rows_of(batch):
                 runs = shingles(text)
                 least = np.full(TREES * DEPTH, np.iinfo(np.uint64).max)
@@ -61,13 +69,19 @@ def _sketch(length: int):
                     prefix = mix(prefix ^ tree[:, level])
                 docs.append(doc.as_py())
                 keys.append(set_key(runs))
+                sizes.append(len(runs))
+                bits.append(bitmap(runs))
                 prefixes.append(prefix.view(np.int64))
                 rests.append((tree[:, min(length, DEPTH - 1)] >> np.uint64(1)).view(np.int64))
             if docs:
-                offsets = pa.array(np.arange(len(docs) + 1, dtype=np.int32) * TREES)
-                lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(x))) for x in (prefixes, rests)]
+                ends = np.arange(len(docs) + 1, dtype=np.int32)
+                lists = [
+                    pa.ListArray.from_arrays(pa.array(ends * len(x[0])), pa.array(np.concatenate(x)))
+                    for x in (bits, prefixes, rests)
+                ]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(docs), pa.array(keys), *lists], names=["doc", "key", "prefixes", "rests"]
+                    [pa.array(docs), pa.array(keys), pa.array(sizes), *lists],
+                    names=["doc", "key", "size", "bits", "prefixes", "rests"],
                 )
 
     return run
@@ -123,31 +137,45 @@ def _neighbours(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _between_classes(nodes: DataFrame, centres: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` that share a prefix but not yet a class, where neighbours were not all pairs.
-
-    A prefix whose texts are all of one class is done, so large groups of near copies drop out.
-    In the others every text outside the most common class meets all texts of other classes,
-    which is slow for a very large group whose texts are only about as similar as the limit.
-    """
+def _undecided(nodes: DataFrame, centres: DataFrame) -> DataFrame:
+    """``prefix, n, size, bits, class`` of prefixes with several classes, where neighbours were not all pairs."""
     prefix = Window.partitionBy("prefix")
     placed = nodes.join(centres, F.col("n.node") == F.col("u"), "left").select(
-        "n", F.coalesce("label", "n.node").alias("class"), F.explode("prefixes").alias("prefix")
+        "n", "size", "bits", F.coalesce("label", "n.node").alias("class"), F.explode("prefixes").alias("prefix")
     )
-    split = (
-        placed.withColumns({"size": F.count("n").over(prefix), "least": F.min("class").over(prefix), "most": F.max("class").over(prefix)})
-        .where((F.col("size") > NEIGHBOURS + 1) & (F.col("least") < F.col("most")))
-        .select("prefix", "n", "class")
+    return (
+        placed.withColumns({"texts": F.count("n").over(prefix), "least": F.min("class").over(prefix), "most": F.max("class").over(prefix)})
+        .where((F.col("texts") > NEIGHBOURS + 1) & (F.col("least") < F.col("most")))
+        .select("prefix", "n", "size", "bits", "class")
         .checkpoint()
     )
-    sizes = split.groupBy("prefix", "class").agg(F.count("n").alias("size"))
-    common = sizes.groupBy("prefix").agg(F.max(F.struct("size", "class")).alias("common"))
-    others = (
-        split.join(common, "prefix")
-        .where(F.col("class") != F.col("common.class"))
-        .select("prefix", F.col("n").alias("a"), F.col("class").alias("other"))
+
+
+def _may_be_similar(a: str, b: str, similarity: float) -> Column:
+    """False only for texts whose bitmaps prove that they are not similar.
+
+    Every bit that one text has and the other lacks stands for at least one shingle that they
+    do not share. The half absorbs rounding.
+    """
+    bits = F.zip_with(f"{a}.bits", f"{b}.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    unshared = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    return unshared <= (1 - similarity) / (1 + similarity) * (F.col(f"{a}.size") + F.col(f"{b}.size")) + 0.5
+
+
+def _between_classes(undecided: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` that share a prefix but not yet a class, and may be similar by their bits.
+
+    Every text outside the most common class of a prefix meets the texts of other classes.
+    """
+    sizes = undecided.groupBy("prefix", "class").agg(F.count("n").alias("texts"))
+    common = sizes.groupBy("prefix").agg(F.max(F.struct("texts", "class")).alias("common"))
+    text = F.struct("n", "size", "bits", "class")
+    others = undecided.join(common, "prefix").where(F.col("class") != F.col("common.class")).select("prefix", text.alias("a"))
+    candidates = undecided.select(F.col("prefix").alias("p"), text.alias("b"))
+    meet = (F.col("prefix") == F.col("p")) & (F.col("a.class") != F.col("b.class"))
+    return others.join(candidates, meet & _may_be_similar("a", "b", similarity)).select(
+        F.col("a.n").alias("a"), F.col("b.n").alias("b")
     )
-    return others.join(split, "prefix").where(F.col("class") != F.col("other")).select("a", F.col("n").alias("b"))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -159,7 +187,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     first compared with its nearest neighbours in the trie and with the first text of the
     prefix, which joins large groups of near copies by a few links for each member. Candidates
     that are still in different classes are then compared as well, so that no link between
-    classes is lost. Pairs are verified on the whole shingle sets.
+    classes is lost, unless bitmaps of their shingles already prove that they differ too much. Pairs are verified on the whole shingle sets.
 
     ``class_id`` is the smallest id of the class, ``n_links`` the number of different texts that
     were found similar to this one, ``n_copies`` the number of rows with the same set. In groups
@@ -169,17 +197,17 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select("text", F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"))
     sketches = texts.mapInArrow(
-        _sketch(prefix_length(similarity)), "doc long, key long, prefixes array<long>, rests array<long>"
+        _sketch(prefix_length(similarity)), "doc long, key long, size long, bits array<long>, prefixes array<long>, rests array<long>"
     ).repartition("doc", "key").checkpoint()
     nodes = (
         sketches.where("key != 0")
         .groupBy("key")
-        .agg(F.min(F.struct("doc", "prefixes", "rests")).alias("m"), F.count(F.lit(1)).alias("n_copies"))
-        .select(F.struct(F.col("m.doc").alias("node"), "key").alias("n"), "m.prefixes", "m.rests", "n_copies")
+        .agg(F.min(F.struct("doc", "size", "bits", "prefixes", "rests")).alias("m"), F.count(F.lit(1)).alias("n_copies"))
+        .select(F.struct(F.col("m.doc").alias("node"), "key").alias("n"), "m.size", "m.bits", "m.prefixes", "m.rests", "n_copies")
     )
     near = _links(_neighbours(nodes), texts, similarity)
     centres = connect(near)
-    between = _links(_between_classes(nodes, centres), texts, similarity)
+    between = _links(_between_classes(_undecided(nodes, centres), similarity), texts, similarity)
     centres = connect(centres.select("u", F.col("label").alias("v")).unionByName(between))
     links = near.unionByName(between)
     degree = links.select(F.explode(F.array("u", "v")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))

@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 from reliefmap.llm import pu_learning
 from reliefmap.llm.decontaminate import drop_contaminated, find_contamination
 from reliefmap.llm.mixing import mix_sources, repetition_rates
-from reliefmap.llm.near_duplicates import _between_classes, keep_one_per_class, near_duplicate_classes, prefix_length
+from reliefmap.llm.near_duplicates import (
+    _between_classes,
+    _undecided,
+    bitmap,
+    keep_one_per_class,
+    near_duplicate_classes,
+    prefix_length,
+    set_key,
+    shingles,
+)
 from reliefmap.llm.quality_model import score_quality
 from reliefmap.llm.quality_rules import apply_quality_rules, order_rules, measure
 from reliefmap.llm.secret_scan import redact, scan_secrets, trigram_query
@@ -91,13 +100,36 @@ def test_near_duplicate_classes(spark):
 def test_candidates_left_in_different_classes_are_compared(spark):
     # Prefix 1 holds three classes, prefix 2 one, and in prefix 3 neighbours were all pairs.
     held = {1: range(1, 7), 2: range(1, 5), 3: range(4, 8)}
-    nodes = [((i, 10 * i), [p for p, texts in held.items() if i in texts]) for i in range(1, 8)]
-    nodes = spark.createDataFrame(nodes, "n struct<node: long, key: long>, prefixes array<long>")
+    nodes = [((i, 10 * i), 9, [0] * 16, [p for p, texts in held.items() if i in texts]) for i in range(1, 8)]
+    nodes = spark.createDataFrame(nodes, "n struct<node: long, key: long>, size long, bits array<long>, prefixes array<long>")
     centres = spark.createDataFrame([(2, 1), (3, 1), (4, 1)], "u long, label long")
-    pairs = {frozenset((r.a.node, r.b.node)) for r in _between_classes(nodes, centres).collect()}
+    pairs = {frozenset((r.a.node, r.b.node)) for r in _between_classes(_undecided(nodes, centres), 0.8).collect()}
     assert pairs == {frozenset((i, j)) for i in (5, 6) for j in range(1, 7) if i != j}
 
 
+def test_only_texts_that_may_be_similar_are_compared(spark):
+    rng = random.Random(7)
+    texts = []
+    base = say(rng, 200).split()
+    for i, edits in enumerate([0, 1, 3, 4, 5, 6, 7, 8, 9, 12]):
+        words = list(base)
+        for k in range(edits):
+            words[(11 * i + 16 * k) % 200] = f"own{i}x{k}"
+        texts.append(" ".join(words))
+    sets = [set(shingles(t.encode()).tolist()) for t in texts]
+    alike = {
+        (j, i) for i in range(len(sets)) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])
+    }
+    nodes = []
+    for i, text in enumerate(texts):
+        runs = shingles(text.encode())
+        nodes.append((5, (i, set_key(runs)), len(runs), bitmap(runs).tolist(), i))
+    schema = "prefix long, n struct<node: long, key: long>, size long, bits array<long>, class long"
+    found = _between_classes(spark.createDataFrame(nodes, schema), 0.8).collect()
+    pairs = {tuple(sorted((r.a.node, r.b.node))) for r in found}
+    assert alike and alike <= pairs and len(pairs) <= 2 * len(alike)
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame(
         [("net", "/", "block"), ("example.net", "/en/", "allow"), ("a.org", "/x", "block")],
