@@ -17,7 +17,7 @@ from reliefmap.functions import grid
 from reliefmap.functions import requests as rq
 from reliefmap.functions import time as tm
 from reliefmap.operators import lookup
-from reliefmap.operators.common import bounded_broadcast, ranked_running_sum
+from reliefmap.operators.common import ranked_running_sum
 
 
 def requests_once(log: DataFrame, *columns: str) -> DataFrame:
@@ -671,21 +671,24 @@ def daily_served_bytes(log: DataFrame, tiles: DataFrame, default_image_bytes: in
     """Per UTC day: hits and fallbacks, and the image bytes each sent, to size a cache.
 
     Hits send the stored image; fallbacks send the default image of
-    ``default_image_bytes``. Requests are counted once. Stored image sizes are
-    joined by key (one number per tile), so image bytes never move.
+    ``default_image_bytes``. Requests are counted once, by day and key, and these
+    counts are joined with the stored image sizes. Neither the log nor image bytes
+    move for the join, and a hot tile is one row a day.
     """
     sizes = tiles.select("tile_key", F.length("image").cast("bigint").alias("size")).where(
         F.col("tile_key").isNotNull()
     )
     reqs = with_day(lookup.keyed_once(log, "requested_at")).where(F.col("routed"))
-    sized = reqs.join(bounded_broadcast(sizes), "tile_key", "left")
+    counts = reqs.groupBy("day", "tile_key").agg(F.count(F.lit(1)).alias("requests"))
     hit = F.col("size").isNotNull()
-    return sized.groupBy("day").agg(
-        F.count(F.when(hit, F.lit(1))).alias("hits"),
-        F.count(F.when(~hit, F.lit(1))).alias("fallbacks"),
-        F.coalesce(F.sum(F.when(hit, F.col("size"))), F.lit(0)).cast("bigint").alias("hit_bytes"),
-        (F.count(F.when(~hit, F.lit(1))) * F.lit(default_image_bytes)).cast("bigint").alias("fallback_bytes"),
-    ).withColumn("bytes", F.col("hit_bytes") + F.col("fallback_bytes"))
+    days = counts.join(sizes, "tile_key", "left").groupBy("day").agg(
+        F.sum(F.when(hit, F.col("requests")).otherwise(0)).alias("hits"),
+        F.sum(F.when(hit, 0).otherwise(F.col("requests"))).alias("fallbacks"),
+        F.sum(F.when(hit, F.col("requests") * F.col("size")).otherwise(0)).alias("hit_bytes"),
+    )
+    return days.withColumn("fallback_bytes", F.col("fallbacks") * F.lit(default_image_bytes).cast("bigint")).withColumn(
+        "bytes", F.col("hit_bytes") + F.col("fallback_bytes")
+    )
 
 
 def daily_served_bytes_sql(default_image_bytes: int) -> str:

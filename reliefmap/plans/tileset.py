@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from reliefmap import schemas
 from reliefmap.functions.raster import DEFAULT_SIDE
 from reliefmap.operators import locate, rasters
-from reliefmap.operators.common import bounded_broadcast
 from reliefmap.sources.tiles import read_tiles
 
 KEY = ["zoom", "x", "y"]
@@ -53,8 +52,8 @@ def upsert_tiles(existing: DataFrame, incoming: DataFrame, incoming_unique: bool
     Among incoming tiles of one position the greatest ``(modificationTime, path)``
     wins, then the greatest image digest, and it replaces the existing tile whatever
     their times. Winners are chosen on metadata and digests; the existing table is
-    filtered with an anti-join against the incoming keys, broadcast when their
-    count is bounded.
+    filtered with an anti-join against the incoming keys. Spark broadcasts winners
+    and keys only when their size in bytes is small.
 
     ``incoming_unique=True`` says the incoming tiles already hold one row per
     position at a single zoom, as built tiles do (one per grid cell, at most
@@ -67,13 +66,11 @@ def upsert_tiles(existing: DataFrame, incoming: DataFrame, incoming_unique: bool
     digest = F.xxhash64("image")
     meta = incoming.select(*KEY, "modificationTime", "path", digest.alias("digest"))
     winners = meta.groupBy(*KEY).agg(F.max(F.struct("modificationTime", "path", "digest")).alias("w"))
-    winners = bounded_broadcast(
-        winners.select(
-            *[F.col(k).alias("w_" + k) for k in KEY],
-            F.col("w.modificationTime").alias("w_time"),
-            F.col("w.path").alias("w_path"),
-            F.col("w.digest").alias("w_digest"),
-        )
+    winners = winners.select(
+        *[F.col(k).alias("w_" + k) for k in KEY],
+        F.col("w.modificationTime").alias("w_time"),
+        F.col("w.path").alias("w_path"),
+        F.col("w.digest").alias("w_digest"),
     )
     cond = [F.col(k) == F.col("w_" + k) for k in KEY] + [
         F.col("modificationTime").eqNullSafe(F.col("w_time")),
