@@ -96,15 +96,33 @@ def resolve_requests(log: DataFrame) -> DataFrame:
     return with_key(log).select("request_id", "routed", "tile_key")
 
 
+def _tile_keys(tiles: DataFrame) -> DataFrame:
+    keys = tiles.select("tile_key").where(F.col("tile_key").isNotNull()).distinct()
+    return keys.withColumn("stored", F.lit(True))
+
+
 def stored_keys(tiles: DataFrame) -> DataFrame:
     """Distinct stored tile keys with a ``stored`` flag, ready to join on."""
-    keys = tiles.select("tile_key").where(F.col("tile_key").isNotNull()).distinct()
-    return bounded_broadcast(keys.withColumn("stored", F.lit(True)))
+    return bounded_broadcast(_tile_keys(tiles))
 
 
 def with_status(keyed: DataFrame, tiles: DataFrame) -> DataFrame:
     """Add ``status``: hit (key stored), fallback (routed otherwise) or not_found."""
-    joined = keyed.join(stored_keys(tiles), "tile_key", "left")
+    return _add_status(keyed, stored_keys(tiles))
+
+
+def status_counts(keyed: DataFrame, tiles: DataFrame, *by: str) -> DataFrame:
+    """``requests`` with their ``status`` for each key and combination of the columns ``by``.
+
+    Requests are counted before the join, so a hot tile is a few rows and Spark can choose the
+    join by size.
+    """
+    counts = keyed.groupBy("tile_key", "routed", *by).agg(F.count(F.lit(1)).alias("requests"))
+    return _add_status(counts, _tile_keys(tiles))
+
+
+def _add_status(keyed: DataFrame, stored: DataFrame) -> DataFrame:
+    joined = keyed.join(stored, "tile_key", "left")
     status = (
         F.when(~F.col("routed"), F.lit(rq.STATUS_NOT_FOUND))
         .when(F.col("stored").isNotNull(), F.lit(rq.STATUS_HIT))

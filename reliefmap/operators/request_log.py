@@ -39,12 +39,13 @@ def with_day(df: DataFrame) -> DataFrame:
 
 
 def _count_status(status: str):
-    return F.count(F.when(F.col("status") == status, F.lit(1))).cast("bigint")
+    return F.sum(F.when(F.col("status") == status, F.col("requests")).otherwise(0))
 
 
 def request_outcome_counts(log: DataFrame, tiles: DataFrame) -> DataFrame:
     """``status, requests, share`` over requests counted once."""
-    counts = classified(log, tiles).groupBy("status").agg(F.count(F.lit(1)).alias("requests"))
+    by_key = lookup.status_counts(lookup.keyed_once(log), tiles)
+    counts = by_key.groupBy("status").agg(F.sum("requests").alias("requests"))
     total = F.sum("requests").over(Window.partitionBy())
     return counts.select(
         "status", "requests", (F.col("requests") / total).cast("double").alias("share")
@@ -53,8 +54,9 @@ def request_outcome_counts(log: DataFrame, tiles: DataFrame) -> DataFrame:
 
 def daily_hit_ratio(log: DataFrame, tiles: DataFrame) -> DataFrame:
     """Per UTC day: requests, hits, fallbacks, not-founds and hits / (hits + fallbacks)."""
-    days = with_day(classified(log, tiles, "requested_at")).groupBy("day").agg(
-        F.count(F.lit(1)).alias("requests"),
+    by_key = lookup.status_counts(with_day(lookup.keyed_once(log, "requested_at")), tiles, "day")
+    days = by_key.groupBy("day").agg(
+        F.sum("requests").alias("requests"),
         _count_status(rq.STATUS_HIT).alias("hits"),
         _count_status(rq.STATUS_FALLBACK).alias("fallbacks"),
         _count_status(rq.STATUS_NOT_FOUND).alias("not_found"),
@@ -121,9 +123,9 @@ def malformed_requests(log: DataFrame) -> DataFrame:
 
 def requests_per_zoom(log: DataFrame, tiles: DataFrame) -> DataFrame:
     """Per zoom text as the client wrote it: routed requests and hits."""
-    routed = classified(log, tiles).where(F.col("routed")).withColumnRenamed("seg_z", "z")
-    return routed.groupBy("z").agg(
-        F.count(F.lit(1)).alias("requests"), _count_status(rq.STATUS_HIT).alias("hits")
+    routed = lookup.keyed_once(log).where(F.col("routed")).withColumnRenamed("seg_z", "z")
+    return lookup.status_counts(routed, tiles, "z").groupBy("z").agg(
+        F.sum("requests").alias("requests"), _count_status(rq.STATUS_HIT).alias("hits")
     )
 
 
@@ -151,7 +153,7 @@ def session_summary(log: DataFrame, tiles: DataFrame) -> DataFrame:
     per = reqs.groupBy("session_id").agg(
         F.count(F.lit(1)).alias("requests"),
         F.countDistinct("tile_key").alias("tiles"),
-        _count_status(rq.STATUS_HIT).alias("hits"),
+        F.count(F.when(F.col("status") == rq.STATUS_HIT, F.lit(1))).alias("hits"),
         F.min("requested_at").alias("first_at"),
         F.max("requested_at").alias("last_at"),
     )
