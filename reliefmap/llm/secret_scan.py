@@ -25,13 +25,23 @@ class SecretRule:
 ASSIGN = (
     r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 )
+BASE64 = "[A-Za-z0-9+/=]"
+LINE_BREAK = r"(?:\r?\n|(?:\\r)?\\n)"  # real, or written as an escape
+# A key reaches to its END line. Without one it has the base64 that follows: long runs, and
+# whole lines of any length. Possessive repeats keep long keys off the matcher's stack.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    r"[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{LINE_BREAK}(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+    rf"(?:(?:\s|\\[rn])*+{BASE64}{{20,}}+|{LINE_BREAK}[\x20\t]*+{BASE64}++(?=[\x20\t]*+(?:[\r\n\\\"']|$)))*+)"
+)
 RULES = (
     # The value is what follows the separator; it has six characters or more.
     SecretRule("assign", ASSIGN, lambda m: F.length(F.regexp_extract(m, ASSIGN, 2)) >= 6),
     SecretRule("access", r"AKIA[A-Z0-9]+", lambda m: F.length(m) >= 20),
     # A maximal run of 24 or more is what remains of all runs once shorter ones are dropped.
     SecretRule("hex", r"[0-9a-f]{24,}"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", PRIVATE_KEY),
     SecretRule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),

@@ -186,6 +186,26 @@ def test_secrets(spark):
     assert scan_secrets(empty(spark)).count() == 0
 
 
+def test_private_keys_are_masked_whole(spark):
+    # All keys are random letters made up for the test.
+    rng = random.Random(12)
+    lines = lambda n, last: ["".join(rng.choices("ABCXYZabcxyz0189+/", k=64)) for _ in range(n)] + [last]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    body, short = "\n".join(lines(25, "Qk9+/w==")), "\n".join(lines(2, "Zm9v"))
+    cases = {
+        f"see {begin}\n{body}\n{end} and on": "see [secret] and on",
+        f"{begin}\r\nProc-Type: 4,ENCRYPTED\r\nDEK-Info: AES-128-CBC,0A1B\r\n\r\n{short}\r\n{end}\r\n": "[secret]\r\n",
+        f'{{"key": "{begin}\\n{short}\\n{end}\\n"}}'.replace("\n", "\\n"): '{"key": "[secret]\\n"}',
+        f"{begin}\n{short}\nThe key ends here.": "[secret]\nThe key ends here.",
+        f"{begin}\n{body}": "[secret]",
+        f"{begin} {short[:64]} is cut off": "[secret] is cut off",
+        f"{begin} starts a key.\n-----\n{begin}\n{short}\n{end}.": "[secret] starts a key.\n-----\n[secret].",
+        f"{begin}\n" + "\n".join(lines(20_000, "Zg==")) + f"\n{end}!": "[secret]!",
+    }
+    got = {r.doc_id: r.text for r in redact(docs(spark, list(cases))).collect()}
+    assert got == dict(enumerate(cases.values()))
+
+
 def test_trigram_queries():
     assert trigram_query("abcd|xyz?") is None  # "xy" alone has no trigram
     assert trigram_query("(?i:TOKEN)=[0-9]+") == [frozenset({"tok", "oke", "ken", "en="})]
