@@ -25,6 +25,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the rows that score as toxic."""
+    """``docs`` without the rows that score as toxic.
+
+    All rows stay if there is nothing to learn from: no labels, no toxic text among the
+    labelled documents, or no word that tells texts apart.
+    """
     model = pu_learning.fit(docs, labels, "toxic", word_features)
+    if not model.weights:
+        return docs
     return docs.where(pu_learning.probability(model, word_features)("text") < THRESHOLD)

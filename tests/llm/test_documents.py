@@ -240,6 +240,13 @@ def test_drop_toxic_keeps_columns(spark):
     assert kept.columns == rows.columns and abs(kept.count() - (len(flags) + 2 - sum(flags))) < 20
 
 
+def test_drop_toxic_without_anything_to_learn_from(spark):
+    rows, labels, flags = labelled(spark, lambda r: f"wretch {say(r, 39)}")
+    unknown = spark.createDataFrame([(10_000 + i, 1, 1) for i in range(20)], labels.schema)
+    for nothing in (labels.limit(0), labels.withColumn("toxic", F.lit(None).cast("int")), unknown):
+        assert drop_toxic(rows, nothing).count() == len(flags) + 2
+
+
 def test_risk_estimate_stays_above_zero():
     rng = np.random.default_rng(0)
     positive = np.c_[np.ones(200), rng.random(200) < 0.5].astype(np.float32)
