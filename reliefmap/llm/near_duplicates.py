@@ -19,6 +19,7 @@ RECALL = 0.995
 TREES, DEPTH = 16, 8
 NEIGHBOURS = 3
 BITS = 1024
+NODE = "struct<node: long, hash: long>"  # a text's id and the hash of its content
 _FACTORS = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64))[:, None] | np.uint64(1)
 
 
@@ -52,13 +53,18 @@ def prefix_length(similarity: float = SIMILARITY, recall: float = RECALL) -> int
     return 1
 
 
+def _identity() -> Column:
+    """Tells texts apart by id and content, as ids may be missing or shared."""
+    return F.struct(F.coalesce("doc_id", F.lit(NO_ID)).alias("node"), F.xxhash64("text").alias("hash"))
+
+
 def _sketch(length: int):
-    """Per text: its set key, size and bitmap and, for each tree, the hashed prefix and the value after it."""
+    """Per text ``n``: its set key, size and bitmap and, for each tree, the hashed prefix and the value after it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs, keys, sizes, bits, prefixes, rests = [], [], [], [], [], []
-            for text, doc in rows_of(batch):
+            keys, sizes, bits, prefixes, rests = [], [], [], [], []
+            for text, _ in rows_of(batch):
                 runs = shingles(text)
                 least = np.full(TREES * DEPTH, np.iinfo(np.uint64).max)
                 for begin in range(0, len(runs), 4096):
@@ -67,21 +73,20 @@ def _sketch(length: int):
                 prefix = mix(np.arange(TREES, dtype=np.uint64))
                 for level in range(length):
                     prefix = mix(prefix ^ tree[:, level])
-                docs.append(doc.as_py())
                 keys.append(set_key(runs))
                 sizes.append(len(runs))
                 bits.append(bitmap(runs))
                 prefixes.append(prefix.view(np.int64))
                 rests.append((tree[:, min(length, DEPTH - 1)] >> np.uint64(1)).view(np.int64))
-            if docs:
-                ends = np.arange(len(docs) + 1, dtype=np.int32)
+            if keys:
+                ends = np.arange(len(keys) + 1, dtype=np.int32)
                 lists = [
                     pa.ListArray.from_arrays(pa.array(ends * len(x[0])), pa.array(np.concatenate(x)))
                     for x in (bits, prefixes, rests)
                 ]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(docs), pa.array(keys), pa.array(sizes), *lists],
-                    names=["doc", "key", "size", "bits", "prefixes", "rests"],
+                    [batch.column("n"), pa.array(keys), pa.array(sizes), *lists],
+                    names=["n", "key", "size", "bits", "prefixes", "rests"],
                 )
 
     return run
@@ -93,34 +98,27 @@ def _verify(similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, left = None, np.empty(0, np.uint64)
         for batch in batches:
-            found = []
-            for text, u, v, key_u, key_v, other in rows_of(batch):
-                if (v.as_py(), key_v.as_py()) != last:
-                    left = shingles(other.as_py() or b"")
-                    last = (v.as_py(), set_key(left))
+            alike = []
+            for text, _, v, other in rows_of(batch):
+                if v.as_py() != last:
+                    last, left = v.as_py(), shingles(other.as_py() or b"")
                 right = shingles(text)
-                # Rows may share an id: only the texts that were sketched count.
-                if last[1] == key_v.as_py() and set_key(right) == key_u.as_py():
-                    both = len(np.intersect1d(left, right, assume_unique=True))
-                    if both >= similarity * (len(left) + len(right) - both):
-                        found.append((u.as_py(), v.as_py()))
-            columns = zip(*found) if found else ([], [])
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["u", "v"])
+                both = len(np.intersect1d(left, right, assume_unique=True))
+                alike.append(both >= similarity * (len(left) + len(right) - both))
+            yield batch.select(["u", "v"]).filter(pa.array(alike, pa.bool_()))
 
     return run
 
 
 def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """``u, v`` with ``u > v``: the pairs ``a, b`` of sketched texts that are similar enough."""
-    each = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    """``u, v`` with ``u > v``: the pairs ``a, b`` of texts that are similar enough."""
+    each = pairs.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    once = texts.dropDuplicates(["n"])
     return (
-        each.select(F.col("a.node").alias("u"), F.col("a.key").alias("ku"), F.col("b.node").alias("v"), F.col("b.key").alias("kv"))
-        .join(texts.withColumnRenamed("doc", "u"), "u")
-        .join(texts.select(F.col("doc").alias("v"), F.encode("text", "utf-8").alias("other")), "v")
-        .select("text", "u", "v", "ku", "kv", "other")
-        .mapInArrow(_verify(similarity), "u long, v long")
-        .where("u != v")
-        .distinct()
+        each.join(once.withColumnRenamed("n", "u"), "u")
+        .join(once.select(F.col("n").alias("v"), F.encode("text", "utf-8").alias("other")), "v")
+        .select("text", "u", "v", "other")
+        .mapInArrow(_verify(similarity), f"u {NODE}, v {NODE}")
         .checkpoint()
     )
 
@@ -140,8 +138,8 @@ def _neighbours(nodes: DataFrame) -> DataFrame:
 def _undecided(nodes: DataFrame, centres: DataFrame) -> DataFrame:
     """``prefix, n, size, bits, class`` of prefixes with several classes, where neighbours were not all pairs."""
     prefix = Window.partitionBy("prefix")
-    placed = nodes.join(centres, F.col("n.node") == F.col("u"), "left").select(
-        "n", "size", "bits", F.coalesce("label", "n.node").alias("class"), F.explode("prefixes").alias("prefix")
+    placed = nodes.join(centres, F.col("n") == F.col("u"), "left").select(
+        "n", "size", "bits", F.coalesce("label", "n").alias("class"), F.explode("prefixes").alias("prefix")
     )
     return (
         placed.withColumns({"texts": F.count("n").over(prefix), "least": F.min("class").over(prefix), "most": F.max("class").over(prefix)})
@@ -178,8 +176,28 @@ def _between_classes(undecided: DataFrame, similarity: float) -> DataFrame:
     )
 
 
+def _classify(docs: DataFrame, similarity: float) -> tuple[DataFrame, ...]:
+    """Texts, sketches of all rows, one node for each set of shingles, links, and the least node of each other one."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    texts = docs.select("text", _identity().alias("n"))
+    sketches = texts.mapInArrow(
+        _sketch(prefix_length(similarity)), f"n {NODE}, key long, size long, bits array<long>, prefixes array<long>, rests array<long>"
+    ).repartition("n").checkpoint()
+    nodes = (
+        sketches.where("key != 0")
+        .groupBy("key")
+        .agg(F.min(F.struct("n", "size", "bits", "prefixes", "rests")).alias("m"), F.count(F.lit(1)).alias("n_copies"))
+        .select("key", "m.*", "n_copies")
+    )
+    near = _links(_neighbours(nodes), texts, similarity)
+    centres = connect(near)
+    between = _links(_between_classes(_undecided(nodes, centres), similarity), texts, similarity)
+    centres = connect(centres.select("u", F.col("label").alias("v")).unionByName(between))
+    return texts, sketches, nodes, near.unionByName(between), centres
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Class of near-duplicates of every document: ``doc_id, class_id, n_links, n_copies``.
+    """Class of near-duplicates of every document: ``doc_id, class_id, class_key, n_links, n_copies``.
 
     Texts are sets of five-word shingles. Texts with equal sets are copies, and only the one
     with the smallest id goes on. Its MinHash signature is filed in several tries, and texts
@@ -189,40 +207,29 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     that are still in different classes are then compared as well, so that no link between
     classes is lost, unless bitmaps of their shingles already prove that they differ too much. Pairs are verified on the whole shingle sets.
 
-    ``class_id`` is the smallest id of the class, ``n_links`` the number of different texts that
+    ``class_id`` is the smallest id of the class and ``class_key`` the hash of the text that has
+    it: different texts may share an id or have none, so only both together name a class.
+    ``n_links`` is the number of different texts that
     were found similar to this one, ``n_copies`` the number of rows with the same set. In groups
     of more than a few members links to neighbours stand for the rest. Null and blank texts
     are classes of their own. Null ids count as the smallest id.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    texts = docs.select("text", F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"))
-    sketches = texts.mapInArrow(
-        _sketch(prefix_length(similarity)), "doc long, key long, size long, bits array<long>, prefixes array<long>, rests array<long>"
-    ).repartition("doc", "key").checkpoint()
-    nodes = (
-        sketches.where("key != 0")
-        .groupBy("key")
-        .agg(F.min(F.struct("doc", "size", "bits", "prefixes", "rests")).alias("m"), F.count(F.lit(1)).alias("n_copies"))
-        .select(F.struct(F.col("m.doc").alias("node"), "key").alias("n"), "m.size", "m.bits", "m.prefixes", "m.rests", "n_copies")
-    )
-    near = _links(_neighbours(nodes), texts, similarity)
-    centres = connect(near)
-    between = _links(_between_classes(_undecided(nodes, centres), similarity), texts, similarity)
-    centres = connect(centres.select("u", F.col("label").alias("v")).unionByName(between))
-    links = near.unionByName(between)
-    degree = links.select(F.explode(F.array("u", "v")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
+    _, sketches, nodes, links, centres = _classify(docs, similarity)
+    counts = links.select(F.explode(F.array("u", "v")).alias("n")).groupBy("n").agg(F.count(F.lit(1)).alias("n_links"))
     classes = (
-        nodes.select("n.node", "n.key", "n_copies")
-        .join(centres.withColumnRenamed("u", "node"), "node", "left")
-        .join(degree, "node", "left")
-        .select("key", "n_copies", "n_links", F.coalesce("label", "node").alias("class_id"))
+        nodes.select("n", "key", "n_copies")
+        .join(centres.withColumnRenamed("u", "n"), "n", "left")
+        .join(counts, "n", "left")
+        .select("key", "n_copies", "n_links", F.coalesce("label", "n").alias("class"))
     )
     return (
-        sketches.select("doc", "key")
+        sketches.select("n", "key")
         .join(classes, "key", "left")
+        .withColumn("class", F.coalesce("class", "n"))
         .select(
-            F.nullif("doc", F.lit(NO_ID)).alias("doc_id"),
-            F.nullif(F.coalesce("class_id", "doc"), F.lit(NO_ID)).alias("class_id"),
+            F.nullif("n.node", F.lit(NO_ID)).alias("doc_id"),
+            F.nullif("class.node", F.lit(NO_ID)).alias("class_id"),
+            F.col("class.hash").alias("class_key"),
             F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
             F.coalesce("n_copies", F.lit(1)).cast("long").alias("n_copies"),
         )
@@ -232,8 +239,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 def keep_one_per_class(docs: DataFrame) -> DataFrame:
     """The document of each near-duplicate class that gave it its id, with all columns.
 
-    Rows that repeat such a document's id and text go as well; rows without an id stay.
+    Rows that repeat such a document's id and text go as well. Rows without an id are
+    compared like all others.
     """
-    first = near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id").distinct()
-    known = docs.where(F.col("doc_id").isNotNull()).join(first, "doc_id", "left_semi")
-    return known.dropDuplicates(["doc_id", "text"]).unionByName(docs.where(F.col("doc_id").isNull()))
+    _, sketches, nodes, _, centres = _classify(docs, SIMILARITY)
+    first = nodes.select("n").join(centres.select(F.col("u").alias("n")), "n", "left_anti")
+    first = first.unionByName(sketches.where("key = 0").select("n").distinct())
+    named = docs.withColumn("_n", _identity())
+    return named.join(first.withColumnRenamed("n", "_n"), "_n", "left_semi").dropDuplicates(["_n"]).select(*[f"`{c}`" for c in docs.columns])

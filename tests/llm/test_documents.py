@@ -12,6 +12,7 @@ from reliefmap.llm import pu_learning
 from reliefmap.llm.decontaminate import drop_contaminated, find_contamination
 from reliefmap.llm.mixing import mix_sources, repetition_rates
 from reliefmap.llm.near_duplicates import (
+    NODE,
     _between_classes,
     _undecided,
     bitmap,
@@ -97,12 +98,26 @@ def test_near_duplicate_classes(spark):
     assert prefix_length(0.8, 0.995) == 5 and prefix_length(0.8, 0.9999) < 5
 
 
+def test_near_duplicates_that_share_an_id_or_have_none(spark):
+    rng = random.Random(13)
+    a, b, c, d = (say(rng, 200) for _ in range(4))
+    near = lambda text: text + " changed"
+    rows = [(5, a), (5, b), (3, near(a)), (None, c), (None, d), (None, near(c)), (None, d), (8, near(d)), (None, None), (None, "")]
+    rows = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_duplicate_classes(rows).collect()
+    sizes = sorted(sum((r.class_id, r.class_key) == name for r in got) for name in {(r.class_id, r.class_key) for r in got})
+    assert sizes == [1, 1, 1, 2, 2, 3] and {r.class_id for r in got} == {None, 3, 5}
+    kept = [tuple(r) for r in keep_one_per_class(rows).collect()]
+    assert len(kept) == 6 and {(5, b), (3, near(a)), (None, None), (None, "")} < set(kept)
+    assert sum(t in (c, near(c)) for _, t in kept) == sum(t in (d, near(d)) for _, t in kept) == 1
+
+
 def test_candidates_left_in_different_classes_are_compared(spark):
     # Prefix 1 holds three classes, prefix 2 one, and in prefix 3 neighbours were all pairs.
     held = {1: range(1, 7), 2: range(1, 5), 3: range(4, 8)}
     nodes = [((i, 10 * i), 9, [0] * 16, [p for p, texts in held.items() if i in texts]) for i in range(1, 8)]
-    nodes = spark.createDataFrame(nodes, "n struct<node: long, key: long>, size long, bits array<long>, prefixes array<long>")
-    centres = spark.createDataFrame([(2, 1), (3, 1), (4, 1)], "u long, label long")
+    nodes = spark.createDataFrame(nodes, f"n {NODE}, size long, bits array<long>, prefixes array<long>")
+    centres = spark.createDataFrame([((i, 10 * i), (1, 10)) for i in (2, 3, 4)], f"u {NODE}, label {NODE}")
     pairs = {frozenset((r.a.node, r.b.node)) for r in _between_classes(_undecided(nodes, centres), 0.8).collect()}
     assert pairs == {frozenset((i, j)) for i in (5, 6) for j in range(1, 7) if i != j}
 
