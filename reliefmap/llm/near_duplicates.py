@@ -19,6 +19,9 @@ RECALL = 0.995
 TREES, DEPTH = 16, 8
 NEIGHBOURS = 3
 BITS = 1024
+# Texts, and shingles of all of them, in one block of a class: two blocks are compared at a time.
+BLOCK_TEXTS, BLOCK_SHINGLES = 1_000, 2_000_000
+_COLUMNS = 4096  # shingles that a comparison of blocks looks at together
 NODE = "struct<node: long, hash: long>"  # a text's id and the hash of its content
 _FACTORS = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64))[:, None] | np.uint64(1)
 
@@ -113,10 +116,9 @@ def _verify(similarity: float):
 def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """``u, v`` with ``u > v``: the pairs ``a, b`` of texts that are similar enough."""
     each = pairs.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    once = texts.dropDuplicates(["n"])
     return (
-        each.join(once.withColumnRenamed("n", "u"), "u")
-        .join(once.select(F.col("n").alias("v"), F.encode("text", "utf-8").alias("other")), "v")
+        each.join(texts.withColumnRenamed("n", "u"), "u")
+        .join(texts.select(F.col("n").alias("v"), F.encode("text", "utf-8").alias("other")), "v")
         .select("text", "u", "v", "other")
         .mapInArrow(_verify(similarity), f"u {NODE}, v {NODE}")
         .checkpoint()
@@ -176,8 +178,70 @@ def _between_classes(undecided: DataFrame, similarity: float) -> DataFrame:
     )
 
 
+def _compare_blocks(similarity: float):
+    """Per text of two blocks (or of one, ``low = high``): how many of the other block are similar to it."""
+
+    def run(table: pa.Table) -> pa.Table:
+        sets = [shingles(text or b"") for text in table["text"].cast(pa.large_binary()).to_pylist()]
+        low, high, block = (table[name].to_numpy() for name in ("low", "high", "block"))
+        a, b = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        sizes = np.array([len(x) for x in sets])
+        _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        shared = times > 1  # the others can't be in two texts
+        here = shared[column]
+        column, row = (np.cumsum(shared) - 1)[column[here]], np.repeat(np.arange(len(sets)), sizes)[here]
+        order = np.argsort(column)
+        column, row = column[order], row[order]
+        both, width = np.zeros((len(a), len(b))), int(shared.sum())
+        for begin in range(0, width, _COLUMNS):
+            first, last = np.searchsorted(column, [begin, begin + _COLUMNS])
+            held = np.zeros((len(sets), min(_COLUMNS, width - begin)), np.float32)
+            held[row[first:last], column[first:last] - begin] = 1
+            both += held[a] @ held[b].T
+        alike = both >= similarity * (sizes[a][:, None] + sizes[b] - both)
+        links = np.zeros(len(sets), np.int64)
+        if low[0] == high[0]:
+            links += alike.sum(axis=1) - 1  # not with itself
+        else:
+            links[a], links[b] = alike.sum(axis=1), alike.sum(axis=0)
+        return pa.table({"n": table["n"], "n_links": links})
+
+    return run
+
+
+def _count_links(nodes: DataFrame, links: DataFrame, centres: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """``n, n_links``: how many texts are similar to each text of a class with several.
+
+    Similar texts are in one class. Where all pairs of a class are known links, there is nothing
+    to compare. Other classes are dealt into blocks, and each pair of blocks is one group.
+    """
+    centre = centres.select(F.col("label").alias("n"), F.col("label").alias("class")).distinct()
+    members = centres.select(F.col("u").alias("n"), F.col("label").alias("class")).unionByName(centre)
+    known = links.join(centres, "u").groupBy(F.col("label").alias("class")).agg(F.count(F.lit(1)).alias("known"))
+    sizes = members.join(nodes.select("n", "size"), "n").groupBy("class").agg(
+        F.count(F.lit(1)).alias("texts"), F.sum("size").alias("shingles")
+    )
+    blocks = F.ceil(F.greatest(F.col("texts") / BLOCK_TEXTS, F.col("shingles") / BLOCK_SHINGLES))
+    placed = members.join(sizes.join(known, "class"), "class").withColumn("blocks", blocks).checkpoint()
+    complete = F.col("known") * 2 == F.col("texts") * (F.col("texts") - 1)
+    dealt = (
+        placed.where(~complete)
+        .select("n", "class", "blocks", F.pmod(F.xxhash64("n"), "blocks").alias("block"))
+        .select("n", "class", "block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+        .select("n", "class", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    )
+    counted = (
+        dealt.join(texts, "n")
+        .groupBy("class", "low", "high")
+        .applyInArrow(_compare_blocks(similarity), f"n {NODE}, n_links long")
+        .groupBy("n")
+        .agg(F.sum("n_links").alias("n_links"))
+    )
+    return placed.where(complete).select("n", (F.col("texts") - 1).alias("n_links")).unionByName(counted)
+
+
 def _classify(docs: DataFrame, similarity: float) -> tuple[DataFrame, ...]:
-    """Texts, sketches of all rows, one node for each set of shingles, links, and the least node of each other one."""
+    """Texts with candidates, sketches of all rows, one node for each set of shingles, links, and the least node of each other one."""
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select("text", _identity().alias("n"))
     sketches = texts.mapInArrow(
@@ -189,7 +253,11 @@ def _classify(docs: DataFrame, similarity: float) -> tuple[DataFrame, ...]:
         .agg(F.min(F.struct("n", "size", "bits", "prefixes", "rests")).alias("m"), F.count(F.lit(1)).alias("n_copies"))
         .select("key", "m.*", "n_copies")
     )
-    near = _links(_neighbours(nodes), texts, similarity)
+    pairs = _neighbours(nodes).distinct().checkpoint()
+    # Every text that shares a prefix is in some pair; the others are never compared.
+    candidates = pairs.select(F.explode(F.array("a", "b")).alias("n")).distinct()
+    texts = texts.join(candidates, "n", "left_semi").dropDuplicates(["n"]).checkpoint()
+    near = _links(pairs, texts, similarity)
     centres = connect(near)
     between = _links(_between_classes(_undecided(nodes, centres), similarity), texts, similarity)
     centres = connect(centres.select("u", F.col("label").alias("v")).unionByName(between))
@@ -209,13 +277,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 
     ``class_id`` is the smallest id of the class and ``class_key`` the hash of the text that has
     it: different texts may share an id or have none, so only both together name a class.
-    ``n_links`` is the number of different texts that
-    were found similar to this one, ``n_copies`` the number of rows with the same set. In groups
-    of more than a few members links to neighbours stand for the rest. Null and blank texts
-    are classes of their own. Null ids count as the smallest id.
+    ``n_links`` is the number of texts with other sets in the class that are similar to this one,
+    for which all texts of a class are compared, and ``n_copies`` the number of rows with the
+    same set. Null and blank texts are classes of their own. Null ids count as the smallest id.
     """
-    _, sketches, nodes, links, centres = _classify(docs, similarity)
-    counts = links.select(F.explode(F.array("u", "v")).alias("n")).groupBy("n").agg(F.count(F.lit(1)).alias("n_links"))
+    texts, sketches, nodes, links, centres = _classify(docs, similarity)
+    counts = _count_links(nodes, links, centres, texts, similarity)
     classes = (
         nodes.select("n", "key", "n_copies")
         .join(centres.withColumnRenamed("u", "n"), "n", "left")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reliefmap.llm import pu_learning
+from reliefmap.llm import near_duplicates, pu_learning
 from reliefmap.llm.decontaminate import drop_contaminated, find_contamination
 from reliefmap.llm.mixing import mix_sources, repetition_rates
 from reliefmap.llm.near_duplicates import (
@@ -112,6 +112,24 @@ def test_near_duplicates_that_share_an_id_or_have_none(spark):
     assert sum(t in (c, near(c)) for _, t in kept) == sum(t in (d, near(d)) for _, t in kept) == 1
 
 
+@pytest.mark.parametrize("block", [1000, 16])
+def test_all_links_of_a_class_are_counted(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block)
+    rng = random.Random(14)
+    base = say(rng, 200).split()
+    texts = [say(rng, 100), "few words"]
+    for i in range(60):
+        words = list(base)
+        for k in range(1 + i % 5):
+            words[(7 * i + 31 * k) % 200] = f"own{i}x{k}"
+        texts.append(" ".join(words))
+    sets = [set(shingles(t.encode()).tolist()) for t in texts]
+    alike = lambda a, b: len(a & b) >= 0.8 * len(a | b)
+    links = {i: sum(alike(a, b) for b in sets) - 1 for i, a in enumerate(sets)}
+    got = {r.doc_id: r.n_links for r in near_duplicate_classes(docs(spark, texts)).collect()}
+    assert got == links and 20 < max(links.values()) and len(set(links.values())) > 5
+
+
 def test_candidates_left_in_different_classes_are_compared(spark):
     # Prefix 1 holds three classes, prefix 2 one, and in prefix 3 neighbours were all pairs.
     held = {1: range(1, 7), 2: range(1, 5), 3: range(4, 8)}
