@@ -36,6 +36,11 @@ def _seeds(hashed: DataFrame, masks: tuple[str, ...], *keep: str) -> DataFrame:
     ).where("seed is not null")
 
 
+def _row_hash() -> Column:
+    """Tells documents apart by id and text, as ids may be missing or shared."""
+    return F.xxhash64("doc_id", "text")
+
+
 def _bucket(seed: Column) -> Column:
     return F.pmod(seed, F.lit(FILTER_BUCKETS))
 
@@ -50,18 +55,26 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, masks: tuple[str,
 
     Returns one row per document text and item: ``doc_id, item_id, start`` (word position of
     the item's first word, which may lie before the text), ``n_equal`` and ``n_aligned``.
+    Texts that share an id, or have none, are judged each on their own, and so are items;
+    items with equal words are one, under their smallest id.
     Null, empty and shorter texts never match; items with fewer words than every mask
     can't be found. Repeated rows give one row. Extra columns are ignored.
     """
+    return _matches(docs, benchmark, masks).drop("_row", "_key")
+
+
+def _matches(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...]) -> DataFrame:
+    """What ``find_contamination`` returns, with ``_row`` and ``_key``: hashes of the document and of the item's words."""
     items = (
         _hashed_words(benchmark, "item_id")
         .where(F.size("_h") > 0)
         .groupBy("_h")
         .agg(F.min("item_id").alias("item_id"))
+        .withColumn("_key", F.xxhash64("_h"))
     )
-    index = _seeds(items, masks, "item_id", "_h").select("seed", F.col("at").alias("item_at"), "item_id", "_h")
+    index = _seeds(items, masks, "_key").select("seed", F.col("at").alias("item_at"), "_key")
     screen = index.select(_bucket(F.col("seed")).alias("bucket")).distinct()
-    texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("_row"))
+    texts = docs.select("doc_id", "text", _row_hash().alias("_row"))
     words = _hashed_words(texts, "_row")
     near = (
         _seeds(words, masks, "_row")
@@ -71,11 +84,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, masks: tuple[str,
         .withColumn("salt", F.pmod("_row", F.lit(SALTS)))
     )
     salted = index.select(
-        "seed", "item_at", "item_id", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))).alias("salt")
+        "seed", "item_at", "_key", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))).alias("salt")
     )
     hits = (
         near.join(salted, ["seed", "salt"])
-        .select("_row", "item_id", (F.col("at") - F.col("item_at")).alias("start"))
+        .select("_row", "_key", (F.col("at") - F.col("item_at")).alias("start"))
         .distinct()
     )
     return _verify(hits, texts, items)
@@ -87,7 +100,7 @@ def _verify(hits: DataFrame, texts: DataFrame, items: DataFrame) -> DataFrame:
         .dropDuplicates(["_row"])
         .withColumnRenamed("_h", "_doc")
         .join(hits, "_row")
-        .join(items.withColumnRenamed("_h", "_item"), "item_id")
+        .join(items.withColumnRenamed("_h", "_item"), "_key")
     )
     # One flag for each word of the item that has a counterpart in the document.
     flags = F.transform(
@@ -96,7 +109,7 @@ def _verify(hits: DataFrame, texts: DataFrame, items: DataFrame) -> DataFrame:
         .cast("int"),
     )
     window = F.least(F.size("_item"), F.lit(MIN_OVERLAP))
-    compared = laid.select("doc_id", "item_id", "start", flags.alias("_eq"), window.alias("_n"))
+    compared = laid.select("_row", "_key", "doc_id", "item_id", "start", flags.alias("_eq"), window.alias("_n"))
     best = F.array_max(
         F.transform(
             F.sequence(F.lit(0), F.size("_eq") - F.col("_n")),
@@ -107,13 +120,16 @@ def _verify(hits: DataFrame, texts: DataFrame, items: DataFrame) -> DataFrame:
     aligned = F.size(F.filter("_eq", lambda x: x.isNotNull()))
     return (
         compared.where(best >= F.ceil(F.col("_n") * MIN_EQUAL))
-        .groupBy("doc_id", "item_id")
+        .groupBy("_row", "_key", "doc_id", "item_id")
         .agg(F.max(F.struct(total.alias("n_equal"), aligned.alias("n_aligned"), "start")).alias("m"))
-        .select("doc_id", "item_id", "m.start", "m.n_equal", "m.n_aligned")
+        .select("_row", "_key", "doc_id", "item_id", "m.start", "m.n_equal", "m.n_aligned")
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that ``find_contamination`` reports; rows without id are judged too."""
-    found = find_contamination(docs, benchmark).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    """``docs`` without the documents that ``find_contamination`` reports.
+
+    Only rows with a reported text go, whatever other rows have the same id or none.
+    """
+    found = _matches(docs, benchmark, MASKS).select(F.col("_row").alias("_found")).distinct()
+    return docs.join(found, _row_hash() == F.col("_found"), "left_anti")

@@ -59,6 +59,19 @@ def test_contamination_survives_exchanged_words(spark):
     assert find_contamination(rows, bench.limit(0)).count() == 0
 
 
+def test_contamination_of_rows_that_share_an_id_or_have_none(spark):
+    rng = random.Random(11)
+    item, other, third = say(rng, 40), say(rng, 40), say(rng, 40)
+    clean = [say(rng, 60) for _ in range(3)]
+    rows = [(None, item), (None, clean[0]), (None, None), (5, clean[1]), (5, f"{clean[2]} {other}"), (5, third), (6, third)]
+    rows = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(None, item), (1, other), (1, third)], "item_id long, text string")
+    found = sorted(((r.doc_id, r.item_id) for r in find_contamination(rows, bench).collect()), key=str)
+    assert found == [(5, 1), (5, 1), (6, 1), (None, None)]
+    kept = {tuple(r) for r in drop_contaminated(rows, bench).collect()}
+    assert kept == {(None, clean[0]), (None, None), (5, clean[1])}
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rows = spark.range(6000).select(
         F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.lit("x").alias("copy"),
