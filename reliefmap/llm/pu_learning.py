@@ -16,6 +16,7 @@ Features = Callable[[str], set[str]]
 MAX_POSITIVES = 4_000  # labelled rows that a fit reads at most
 MAX_UNLABELLED = 8_000  # unlabelled rows that a fit reads at most
 MAX_FEATURES = 1_000
+SAMPLE_PARTS = 32
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -68,17 +69,39 @@ def minimise_risk(
     return w[:-1], float(w[-1])
 
 
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """Share of positives in unlabelled text, without any known negative.
+
+    Each half of the rows is ranked by a classifier learnt from the other half. The texts above
+    a threshold hold a share of all positives, seen on the positive sample, and a share of the
+    unlabelled ones. Their ratio is the prior if no negative text ranks that high, and more
+    otherwise, so the least ratio over all thresholds is taken. A margin for chance keeps
+    thresholds with few texts from winning.
+    """
+    if min(len(positive), len(unlabelled)) < 2:
+        return 0.5
+    ranks = []
+    for half in (0, 1):
+        w, bias = minimise_risk(positive[half::2], unlabelled[half::2], 0.1, steps=150, decay=0.01)
+        ranks.append([rows[1 - half :: 2] @ w + bias for rows in (positive, unlabelled)])
+    p, u = (np.sort(np.concatenate(side)) for side in zip(*ranks))
+    above_p = 1 - np.searchsorted(p, p) / len(p)
+    above_u = 1 - np.searchsorted(u, p) / len(u)
+    margin = np.sqrt(1 / len(p)) + np.sqrt(1 / len(u))
+    best = np.argmin((above_u + margin) / above_p)
+    return float(np.clip(above_u[best] / above_p[best], 0.001, 0.999))
+
+
 def fit(docs: DataFrame, labels: DataFrame, label: str, features: Features) -> Model:
     """Fit on documents outside the held-out fifth.
 
-    Positives are documents whose ``label`` is 1; the class prior is the share of 1 among
-    labelled rows. Unlabelled texts are drawn without looking at labels. Both samples are
-    the rows with the smallest hashes, at most ``MAX_POSITIVES`` and ``MAX_UNLABELLED``.
-    Without positives or text the model scores every document with the prior.
+    Positives are documents whose ``label`` is 1, and unlabelled texts are drawn without
+    looking at labels, so labels may hold positives only. Both samples are the rows with the
+    smallest hashes, at most ``MAX_POSITIVES`` and ``MAX_UNLABELLED``. The model reads the
+    ``MAX_FEATURES`` features that tell the samples apart most. The class prior is estimated
+    from both samples. Without positives or text the model scores every document with 0.5.
     """
     known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~is_held_out(F.col("doc_id")))
-    prior = known.agg(F.avg(F.col(label).cast("double"))).first()[0]
-    prior = 0.5 if prior is None else min(max(prior, 0.001), 0.999)
     draw = F.xxhash64(F.lit(29), "doc_id")
     chosen = (
         known.where(F.col(label) == 1).select("doc_id").distinct().orderBy(draw).limit(MAX_POSITIVES)
@@ -96,20 +119,22 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, features: Features) -> M
             for positive, text in zip(batch["positive"], batch["text"]):
                 counts[bool(positive)].update(features(text or ""))
         names = list(counts[True] | counts[False])
-        yield pd.DataFrame(
-            {"feature": names, "p": [counts[True][f] for f in names], "u": [counts[False][f] for f in names]}
-        )
+        if names:  # a partition may hold no chosen row
+            yield pd.DataFrame(
+                {"feature": names, "p": [counts[True][f] for f in names], "u": [counts[False][f] for f in names]}
+            )
 
     # The chosen ids are bounded by the two limits, so they can go to every executor.
     sample = (
         docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         .select("positive", "text")
+        .repartition(SAMPLE_PARTS)  # the documents of a small table may all lie in one file
         .persist()
     )
     try:
         sizes = {r.positive: r["count"] for r in sample.groupBy("positive").count().collect()}
         if len(sizes) < 2:
-            return Model({}, float(np.log(prior / (1 - prior))), prior)
+            return Model({}, 0.0, 0.5)
         share = lambda side, n: (F.sum(side) + 0.5) / (n + 1)
         counted = (
             sample.mapInPandas(count, "feature string, p long, u long")
@@ -133,6 +158,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, features: Features) -> M
     for i, at in enumerate(rows["at"]):
         table[i, np.asarray(at, int)] = 1
     side = rows["positive"].to_numpy(bool)
+    prior = estimate_prior(table[side], table[~side])
     weights, bias = minimise_risk(table[side], table[~side], prior)
     return Model(dict(zip(names, map(float, weights))), bias, prior)
 

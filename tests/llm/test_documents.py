@@ -280,6 +280,17 @@ def test_classifiers_on_held_out_rows(spark, score, bad, label):
     assert score(rows.limit(5), labels.limit(0)).count() == 5
 
 
+def test_classifiers_need_no_negative_labels(spark):
+    rows, labels, flags = labelled(spark, lambda r: f"{say(r, 20)} wretch {say(r, 19)}")
+    got = score_toxicity(rows, labels.where("toxic = 1")).where(f"doc_id < {len(flags)}").collect()
+    assert np.mean([r.predicted == flags[r.doc_id] for r in got if r.held_out]) > 0.97
+
+
+def test_classifiers_with_partitions_that_hold_no_chosen_row(spark):
+    rows, labels, flags = labelled(spark, lambda r: f"wretch {say(r, 39)}")
+    assert score_toxicity(rows.repartition(2000, "doc_id"), labels).where("predicted = 1").count() > 300
+
+
 def test_drop_toxic_keeps_columns(spark):
     rows, labels, flags = labelled(spark, lambda r: f"wretch {say(r, 39)}")
     kept = drop_toxic(rows, labels)
