@@ -11,8 +11,10 @@ Streaming jobs run their stream to the end of the available input first.
 import os
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reliefmap.operators import (
     deliveries,
@@ -23,7 +25,10 @@ from reliefmap.operators import (
     request_log,
     terrain,
     tile_store,
+    voids,
+    webmap,
 )
+from reliefmap.functions import grid
 from reliefmap.functions.raster import SERVICE_TABLE_SIDE
 from reliefmap.plans import serving, tileset
 from reliefmap.sources.rasters import scan_rasters
@@ -232,6 +237,31 @@ def replace_tileset(spark: SparkSession, tables: str) -> DataFrame:
     return read_tiles(spark, dst)
 
 
+def build_shaded_tiles(spark: SparkSession, tables: str, zoom: int = ZOOM, side: int = TABLE_SIDE) -> DataFrame:
+    """Build a tile table with hill shading and return each cell's image."""
+    dst = output_folder(spark, "shaded-tiles")
+    tiles = tileset.build_shaded_tiles(spark, dem_files(spark, tables), dst, zoom, side)
+    return tiles.select(grid.lat_of_y(F.col("y")).alias("lat"), grid.lng_of_x(F.col("x")).alias("lng"), "image")
+
+
+def build_web_map_tiles(spark: SparkSession, tables: str, zooms: Sequence[int] = webmap.ZOOMS,
+                        side: int = TABLE_SIDE) -> DataFrame:
+    """Build the web map's squares at every zoom into a new table and read it back."""
+    return tileset.build_web_map_tiles(spark, dem_files(spark, tables), output_folder(spark, "web-map"), zooms, side)
+
+
+def patch_raster_voids(spark: SparkSession, tables: str, side: int = TABLE_SIDE) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return voids.patch_raster_voids(dem_files(spark, tables), side)
+
+
+def publish_tileset(spark: SparkSession, tables: str, zoom: int = ZOOM, side: int = TABLE_SIDE) -> DataFrame:
+    """Publish dem_files month by month into a live table that starts as a copy of tile_store."""
+    live = output_folder(spark, "live-tiles")
+    tileset.replace_tileset(tile_table(spark, tables), live)
+    return tileset.publish_months(spark, dem_files(spark, tables), live, zoom, side)
+
+
 def stale_tiles(spark: SparkSession, tables: str) -> DataFrame:
     return tile_store.stale_tiles(tile_table(spark, tables), dem_files(spark, tables))
 
@@ -444,11 +474,9 @@ def stream_window_outcomes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_tileset_build(spark: SparkSession, tables: str, zoom: int = ZOOM, side: int = TABLE_SIDE) -> DataFrame:
-    """Stream dem_files into a tile log, then write the merged table and read it back."""
+    """Stream dem_files into a live table that starts as a copy of tile_store, and read it."""
     out = output_folder(spark, "stream-tileset")
+    tileset.replace_tileset(tile_table(spark, tables), f"{out}/tiles")
     files = stream_tileset.raster_stream(spark, tables, glob=DEM_FILES)
-    _await(stream_tileset.stream_tileset_build(files, f"{out}/log", f"{out}/checkpoint", zoom, side))
-    merged = stream_tileset.current_tiles(spark, tile_table(spark, tables), f"{out}/log")
-    tileset.replace_tileset(merged, f"{out}/tiles")
+    _await(stream_tileset.stream_tileset_build(files, f"{out}/tiles", f"{out}/log", f"{out}/checkpoint", zoom, side))
     return read_tiles(spark, f"{out}/tiles")
-

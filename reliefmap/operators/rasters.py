@@ -5,7 +5,7 @@ rendering run as Arrow-batched NumPy UDFs; classification and trimming are Spark
 array expressions over the decoded grid.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reliefmap.functions import grid, palette
@@ -69,15 +69,18 @@ def render_tiles(files: DataFrame, side: int = DEFAULT_SIDE) -> DataFrame:
     return files.select("path", render_png(F.col("content"), side).alias("image"))
 
 
-def tile_rows(df: DataFrame, side: int = DEFAULT_SIDE) -> DataFrame:
-    """Shape addressed files (``zoom, x, y, content, path, modificationTime``) as tile rows."""
+def tile_rows(df: DataFrame, side: int = DEFAULT_SIDE, image: Column | None = None) -> DataFrame:
+    """Shape addressed files (``zoom, x, y, content, path, modificationTime``) as tile rows.
+
+    ``image`` draws the tile; by default it is coloured by relief band.
+    """
     return df.select(
         "zoom",
         "x",
         "y",
         grid.row_key(F.col("x"), F.col("y")).alias("row_key"),
         grid.tile_key(F.col("x"), F.col("y"), F.col("zoom")).alias("tile_key"),
-        render_png(F.col("content"), side).alias("image"),
+        (render_png(F.col("content"), side) if image is None else image).alias("image"),
         "path",
         "modificationTime",
     )

@@ -1,49 +1,35 @@
-"""Tile tables: full refresh, keyed upsert, build from rasters, merge new deliveries.
+"""Tile tables: full refresh, keyed upsert, build from rasters, merge or publish new deliveries.
 
-A tile table is Parquet partitioned by ``zoom``, unique on ``(zoom, x, y)``. Files
-are sorted by ``(x, y)`` within each zoom so that Parquet statistics let a
-lookup by position skip row groups.
+A tile table is unique on ``(zoom, x, y)`` and read with ``read_tiles``. All jobs write through
+``sources.published``, so a table changes in one step and readers never find it missing.
 """
 
 import os
-import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reliefmap import schemas
 from reliefmap.functions.raster import DEFAULT_SIDE
-from reliefmap.operators import locate, rasters
+from reliefmap.functions.shading import render_shaded_png
+from reliefmap.functions.time import utc_day
+from reliefmap.operators import locate, rasters, webmap
+from reliefmap.sources.published import KEY, publish, read_published
 from reliefmap.sources.tiles import read_tiles
 
-KEY = ["zoom", "x", "y"]
-
 
 def _same_location(a: str, b: str) -> bool:
     return os.path.normpath(str(a).rstrip("/")) == os.path.normpath(str(b).rstrip("/"))
 
 
 def replace_tileset(tiles: DataFrame, path: str) -> None:
-    """Write ``tiles`` as the whole table at ``path``, discarding earlier content.
-
-    Overwrite is static, so every earlier zoom goes, not only those written. An
-    empty input still leaves a table that reads with the fixed schema.
+    """Write ``tiles`` as the whole table at ``path``; no earlier tile of any zoom stays.
 
-    The table is written beside ``path`` and takes its place when it is complete, so a
-    failed write leaves the earlier one as it was. The earlier table is kept beside it
-    under a name that starts with ``path`` and ``.before-``; nothing is deleted.
+    An empty input leaves an empty table that reads with the fixed schema. A failed write
+    leaves the earlier table as it was.
     """
-    run = uuid.uuid4().hex
-    path = str(path).rstrip("/")
-    ordered = tiles.select(*schemas.TILE_COLUMNS).sortWithinPartitions(*KEY)
-    ordered.write.partitionBy("zoom").parquet(f"{path}.new-{run}")
-    spark = tiles.sparkSession
-    at = lambda name: spark._jvm.org.apache.hadoop.fs.Path(name)
-    store = at(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    if store.exists(at(path)) and not store.rename(at(path), at(f"{path}.before-{run}")):
-        raise OSError(f"cannot move the earlier table at {path}")
-    if not store.rename(at(f"{path}.new-{run}"), at(path)):
-        raise OSError(f"cannot move the new table to {path}")
+    publish(tiles.select(*schemas.TILE_COLUMNS), path, whole=True)
 
 
 def upsert_tiles(existing: DataFrame, incoming: DataFrame, incoming_unique: bool = False) -> DataFrame:
@@ -119,6 +105,39 @@ def build_tileset(
     return read_tiles(spark, dst)
 
 
+def build_shaded_tiles(
+    spark: SparkSession,
+    files: DataFrame,
+    dst: str,
+    zoom: int = locate.DEFAULT_ZOOM,
+    side: int = DEFAULT_SIDE,
+) -> DataFrame:
+    """Build the tile table at ``dst`` with hill shading (see ``functions.shading``).
+
+    As ``build_tileset``, but unlocatable files are skipped. Returns the table read back.
+    """
+    chosen = locate.address_tiles(locate.winning_files(files), zoom)
+    shaded = render_shaded_png(F.col("content"), F.col("lat"), side)
+    replace_tileset(rasters.tile_rows(chosen, side, shaded), dst)
+    return read_tiles(spark, dst)
+
+
+def build_web_map_tiles(
+    spark: SparkSession,
+    files: DataFrame,
+    dst: str,
+    zooms: Sequence[int] = webmap.ZOOMS,
+    side: int = DEFAULT_SIDE,
+) -> DataFrame:
+    """Build the table of standard web-map squares at ``dst``: ``zoom, x, y, image``.
+
+    Here ``x`` and ``y`` count squares of the web-map tiling, ``y`` southward.
+    """
+    tiles = webmap.web_map_tiles(files, zooms, side)
+    publish(tiles, dst, whole=True)
+    return read_published(spark, dst, tiles.schema)
+
+
 def update_tileset(
     spark: SparkSession,
     existing_path: str,
@@ -149,3 +168,30 @@ def merge_tiles(
 ) -> DataFrame:
     """The merged table of ``update_tileset`` as a DataFrame, without writing it."""
     return upsert_tiles(existing, built_tiles(files, zoom, side, "drop"), incoming_unique=True)
+
+
+def publish_months(
+    spark: SparkSession,
+    files: DataFrame,
+    live: str,
+    zoom: int = locate.DEFAULT_ZOOM,
+    side: int = DEFAULT_SIDE,
+) -> DataFrame:
+    """Put each month's deliveries into the live table at ``live``, oldest month first.
+
+    A month is the UTC calendar month of ``modificationTime``. In it each cell's located file
+    with greatest ``(modificationTime, path)`` becomes a tile, which takes the place of a live
+    tile of its cell whatever that one's time. Each month is one publication, so readers see
+    none or all of it, and a run that fails keeps the months before. Running all months again
+    ends in the same table.
+
+    Returns one row per publication: ``month, added, replaced, live_tiles``.
+    """
+    month = F.trunc(utc_day(F.col("modificationTime")), "month")
+    located = locate.located(locate.with_cell(files.select("name", "modificationTime")))
+    months = sorted(r.month for r in located.select(month.alias("month")).distinct().collect())
+    done = []
+    for start in months:
+        put = publish(built_tiles(files.where(month == F.lit(start)), zoom, side, "drop"), live)
+        done.append((start, put.added, put.replaced, put.live_tiles))
+    return spark.createDataFrame(done, "month date, added bigint, replaced bigint, live_tiles bigint")

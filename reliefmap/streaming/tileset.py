@@ -1,11 +1,11 @@
 """Building tiles continuously as raster files arrive.
 
 Each batch of new files keeps, per cell, the located file with greatest
-``(modificationTime, path)``, drops those that do not beat a tile already built
-by an earlier batch, renders the rest and writes them to ``log/batch_id=N``
-(overwritten on replay, so a restarted batch never doubles). The current table
-is the starting table with every cell that has a built tile replaced by its best
-one, whatever order the files came in.
+``(modificationTime, path)``, drops those that do not beat a file already built by an
+earlier batch, renders the rest and publishes them into the live tile table by key. The
+keys, paths and times of built tiles are noted in ``log/batch_id=N``, so that late files
+of an older delivery never replace a newer tile, whatever order files come in. A batch that
+is run again after a crash reads only notes of earlier batches and publishes the same tiles.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from reliefmap import schemas
 from reliefmap.functions.raster import DEFAULT_SIDE
 from reliefmap.operators import locate, rasters
-from reliefmap.plans import tileset
+from reliefmap.sources.published import KEY, publish
 
-KEY = ["zoom", "x", "y"]
-_LOG_SCHEMA = "zoom int, x int, y int, row_key string, tile_key string, image binary, path string, modificationTime timestamp, batch_id bigint"
+_LOG_SCHEMA = "zoom int, x int, y int, path string, modificationTime timestamp, batch_id bigint"
 
 
 def raster_stream(
@@ -34,54 +33,51 @@ def raster_stream(
 
 
 def built_log(spark: SparkSession, log: str) -> DataFrame:
-    """Every tile built so far, with the batch that built it (empty before the first)."""
+    """Key, path and time of every tile built so far, with its batch (empty before the first)."""
     return spark.read.schema(_LOG_SCHEMA).parquet(log)
 
 
-def _batch_tiles(
-    batch: DataFrame, spark: SparkSession, log: str, zoom: int, side: int, batch_id: int
+def _better_files(
+    files: DataFrame, spark: SparkSession, log: str, zoom: int, batch_id: int
 ) -> DataFrame:
-    files = batch.select("path", "name", "modificationTime", "length", "content")
-    winners = locate.address_tiles(locate.latest_per_cell(files), zoom).select(
-        *KEY, "path", "modificationTime"
-    )
+    """Key, path and time of each cell's winner in a batch, if it beats all earlier batches."""
+    winners = locate.address_tiles(locate.latest_per_cell(files), zoom).select(*KEY, "path", "modificationTime")
     # Only earlier batches count: a replayed batch must not see its own earlier attempt.
     earlier = built_log(spark, log).where(F.col("batch_id") < F.lit(batch_id))
-    built = earlier.groupBy(*KEY).agg(
-        F.max(F.struct("modificationTime", "path")).alias("b")
-    )
-    better = winners.join(F.broadcast(built), KEY, "left").where(
+    built = earlier.groupBy(*KEY).agg(F.max(F.struct("modificationTime", "path")).alias("b"))
+    return winners.join(F.broadcast(built), KEY, "left").where(
         F.col("b").isNull() | (F.struct("modificationTime", "path") > F.col("b"))
-    ).select(*KEY, "path")
-    chosen = files.join(F.broadcast(better), "path")
-    return rasters.tile_rows(chosen, side).select(*schemas.TILE_COLUMNS)
+    ).select(winners.columns)
 
 
 def stream_tileset_build(
     files: DataFrame,
+    live: str,
     log: str,
     checkpoint: str,
     zoom: int = locate.DEFAULT_ZOOM,
     side: int = DEFAULT_SIDE,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Render improving tiles of each batch of arriving raster files into ``log``."""
+    """Put improving tiles of each batch of arriving raster files into the live table at ``live``.
 
-    spark = files.sparkSession
-    empty = spark.createDataFrame([], schemas.TILES)
-    empty.write.mode("ignore").parquet(f"{log.rstrip('/')}/batch_id=-1")
+    Tiles that the live table held before the stream started are replaced whatever their time.
+    """
+    spark, log = files.sparkSession, log.rstrip("/")
+    spark.createDataFrame([], _LOG_SCHEMA).drop("batch_id").write.mode("ignore").parquet(f"{log}/batch_id=-1")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        tiles = _batch_tiles(batch, spark, log, zoom, side, batch_id)
-        tiles.write.mode("overwrite").parquet(f"{log.rstrip('/')}/batch_id={batch_id}")
+        arrived = batch.select("path", "name", "modificationTime", "length", "content")
+        note = f"{log}/batch_id={batch_id}"
+        _better_files(arrived, spark, log, zoom, batch_id).write.mode("overwrite").parquet(note)
+        better = spark.read.schema(_LOG_SCHEMA).parquet(note).select(*KEY, "path")
+        if better.isEmpty():
+            return
+        # At most one file per cell of the grid.
+        chosen = arrived.join(F.broadcast(better), "path")
+        publish(rasters.tile_rows(chosen, side).select(*schemas.TILE_COLUMNS), live)
 
     writer = files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
-
-
-def current_tiles(spark: SparkSession, start: DataFrame, log: str) -> DataFrame:
-    """The starting tiles with every built cell replaced by its best built tile."""
-    built = built_log(spark, log).select(*schemas.TILE_COLUMNS)
-    return tileset.upsert_tiles(start, built)

@@ -103,12 +103,13 @@ def test_stream_tileset_build_any_order_equals_update(spark, tmp_dir):
     tables = data_dir("sf0.1")
     paths = split_into_files(os.path.join(tables, jobs.DEM_FILES), f"{tmp_dir}/all", 7, reverse=True)
     src, log, ckpt = f"{tmp_dir}/src", f"{tmp_dir}/log", f"{tmp_dir}/ckpt"
+    start, live = jobs.tile_table(spark, tables), f"{tmp_dir}/live"
+    tileset.replace_tileset(start, live)
     for upto in (3, 7):
         stage(paths, src, upto)
-        run(stile.stream_tileset_build(stile.raster_stream(spark, src, files_per_trigger=2), log, ckpt, side=jobs.TABLE_SIDE))
-    start = jobs.tile_table(spark, tables)
-    tileset.replace_tileset(stile.current_tiles(spark, start, log), f"{tmp_dir}/final")
-    got = read_tiles(spark, f"{tmp_dir}/final")
+        arriving = stile.raster_stream(spark, src, files_per_trigger=2)
+        run(stile.stream_tileset_build(arriving, live, log, ckpt, side=jobs.TABLE_SIDE))
+    got = read_tiles(spark, live)
     want = tileset.merge_tiles(start, jobs.dem_files(spark, tables), side=jobs.TABLE_SIDE)
     assert rows(got, schemas.TILE_COLUMNS) == rows(want, schemas.TILE_COLUMNS)
 
@@ -129,12 +130,14 @@ def test_replayed_batches_change_nothing(spark, tmp_dir):
     paths = split_into_files(os.path.join(tables, jobs.DEM_FILES), f"{tmp_dir}/all", 4)
     src, log, ckpt = f"{tmp_dir}/src", f"{tmp_dir}/log", f"{tmp_dir}/ckpt"
     stage(paths, src, 4)
-    run(stile.stream_tileset_build(stile.raster_stream(spark, src, files_per_trigger=1), log, ckpt, side=jobs.TABLE_SIDE))
-    start = jobs.tile_table(spark, tables)
-    before = rows(stile.current_tiles(spark, start, log), schemas.TILE_COLUMNS)
+    live = f"{tmp_dir}/live"
+    tileset.replace_tileset(jobs.tile_table(spark, tables), live)
+    arriving = stile.raster_stream(spark, src, files_per_trigger=1)
+    run(stile.stream_tileset_build(arriving, live, log, ckpt, side=jobs.TABLE_SIDE))
+    before = rows(read_tiles(spark, live), schemas.TILE_COLUMNS)
     _drop_last_commit(ckpt)
-    run(stile.stream_tileset_build(stile.raster_stream(spark, src, files_per_trigger=1), log, ckpt, side=jobs.TABLE_SIDE))
-    assert rows(stile.current_tiles(spark, start, log), schemas.TILE_COLUMNS) == before
+    run(stile.stream_tileset_build(arriving, live, log, ckpt, side=jobs.TABLE_SIDE))
+    assert rows(read_tiles(spark, live), schemas.TILE_COLUMNS) == before
 
     lines_src = f"{tmp_dir}/lines"
     stage(split_into_files(os.path.join(tables, jobs.TILE_REQUESTS), f"{tmp_dir}/all_lines", 3), lines_src, 3)
