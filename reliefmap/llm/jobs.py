@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reliefmap.llm.decontaminate import find_contamination
+from reliefmap.llm.line_dedup import drop_shared_lines
 from reliefmap.llm.mixing import mix_sources
 from reliefmap.llm.near_duplicates import near_duplicate_classes
 from reliefmap.llm.passage_dedup import remove_repeated_passages
@@ -89,3 +90,9 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity score of every document."""
     return score_toxicity(table(spark, tables, "documents"), table(spark, tables, "labels"))
+
+
+def shared_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """What stays of every document without lines that newer documents have too."""
+    left = drop_shared_lines(table(spark, tables, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
