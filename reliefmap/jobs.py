@@ -421,6 +421,10 @@ def fixable_misses(spark: SparkSession, tables: str) -> DataFrame:
     return tile_store.fixable_misses(request_lines(spark, tables), tile_table(spark, tables), dem_files(spark, tables))
 
 
+def zoom_coverage_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    return tile_store.zoom_coverage_gaps(request_lines(spark, tables), tile_table(spark, tables), dem_files(spark, tables))
+
+
 def rebuilt_hit_ratio(spark: SparkSession, tables: str) -> DataFrame:
     return tile_store.rebuilt_hit_ratio(request_lines(spark, tables), tile_table(spark, tables), dem_files(spark, tables))
 

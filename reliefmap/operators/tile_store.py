@@ -174,6 +174,27 @@ def fixable_misses(log: DataFrame, tiles: DataFrame, files: DataFrame, zoom: int
     return cells.join(F.broadcast(winners), ["x", "y"]).select("tile_key", "requests", "path")
 
 
+def zoom_coverage_gaps(log: DataFrame, tiles: DataFrame, files: DataFrame) -> DataFrame:
+    """Requested cells of each zoom label without a stored tile and without any raster.
+
+    ``zoom, lat, lng, requests``, for planning deliveries. Repeated log lines count once, and
+    keys off the grid name no cell. A tile covers its cell at its own zoom only, a raster at
+    every zoom. Requests are counted per key before the joins.
+    """
+    asked = lookup.keyed_once(log).where(
+        F.col("key_x").between(0, grid.GRID_COLUMNS - 1) & F.col("key_y").between(0, grid.GRID_ROWS - 1)
+    )
+    counts = asked.groupBy("tile_key", F.col("key_zoom").alias("zoom"), "key_x", "key_y").agg(
+        F.count(F.lit(1)).alias("requests")
+    )
+    missing = counts.join(tiles.select("tile_key"), "tile_key", "left_anti").select(
+        "zoom", grid.lat_of_y(F.col("key_y")).alias("lat"), grid.lng_of_x(F.col("key_x")).alias("lng"), "requests"
+    )
+    delivered = locate.latest_per_cell(files).select("lat", "lng")
+    # At most one row per cell of the grid.
+    return missing.join(F.broadcast(delivered), ["lat", "lng"], "left_anti").select("zoom", "lat", "lng", "requests")
+
+
 def rebuilt_hit_ratio(log: DataFrame, tiles: DataFrame, files: DataFrame, zoom: int = locate.DEFAULT_ZOOM) -> DataFrame:
     """Hit ratio of routed requests now, and after merging the current deliveries."""
     routed = _keyed_cells(log).where(F.col("routed"))
@@ -311,6 +332,16 @@ SELECT m.tile_key, CAST(m.requests AS BIGINT) AS requests, w.path
 FROM missing m JOIN winner_files w ON w.lat = m.sy - 90 AND w.lng = m.sx - 180
 """
 
+ZOOM_COVERAGE_GAPS_SQL = f"""{_KEYED_ONCE},
+cells AS (
+  SELECT tile_key, key_zoom AS zoom, CAST(90 - CAST(y AS HUGEINT) AS INTEGER) AS lat, CAST(x AS INTEGER) - 180 AS lng
+  FROM keyed_lines WHERE tile_key IS NOT NULL AND CAST(y AS HUGEINT) BETWEEN 1 AND 180 AND CAST(x AS INTEGER) BETWEEN 0 AND 359)
+SELECT zoom, lat, lng, count(*) AS requests FROM cells c
+WHERE tile_key NOT IN (SELECT tile_key FROM tile_store)
+  AND NOT EXISTS (SELECT 1 FROM winner_files w WHERE w.lat = c.lat AND w.lng = c.lng)
+GROUP BY ALL
+"""
+
 REBUILT_HIT_RATIO_SQL = f"""{_KEYED_ONCE},
 built AS (SELECT CAST(lng + 180 AS VARCHAR) || ',' || CAST(lat + 90 AS VARCHAR) || ',7' AS tile_key FROM winner_files),
 flags AS (

@@ -75,6 +75,7 @@ QUERIES: dict[str, str] = {
     "request_heat_blocks": request_log.REQUEST_HEAT_BLOCKS_SQL,
     "split_visits": request_log.SPLIT_VISITS_SQL,
     "fixable_misses": tile_store.FIXABLE_MISSES_SQL,
+    "zoom_coverage_gaps": tile_store.ZOOM_COVERAGE_GAPS_SQL,
     "rebuilt_hit_ratio": tile_store.REBUILT_HIT_RATIO_SQL,
     "nearest_stored_tile": tile_store.NEAREST_STORED_TILE_SQL,
 }
