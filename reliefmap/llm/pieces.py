@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -56,12 +55,17 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
-@lru_cache(maxsize=1)
+_known_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}  # filled by each task for itself
+
+
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64."""
-    up, down = (np.full(1 << bits, b, np.uint64) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
-    up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+    if bits not in _known_powers:
+        up, down = (np.full(1 << bits, b, np.uint64) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
+        up[0] = down[0] = 1
+        _known_powers.clear()
+        _known_powers[bits] = np.multiply.accumulate(up), np.multiply.accumulate(down)
+    return _known_powers[bits]
 
 
 def _sums(values: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -197,11 +198,11 @@ def spelling_variants(
     forms = near.select("id", target, F.col("best.n").alias("form_n")).join(by_word.select("id", "n"), "id")
     forms = forms.where(F.col("form_n") >= F.col("n") * ratio).select("id", "to", "form_n").checkpoint()
     roots = forms.select("id", F.col("to").alias("root"))
-    longest = 64  # counts grow at each step, and have 63 bits
-    while longest > 1:
+    steps = 63 / math.log2(ratio)  # counts have 63 bits and grow by the ratio at each step
+    while steps > 1:
         onward = roots.select(F.col("id").alias("root"), F.col("root").alias("next"))
-        roots = roots.join(onward, "root", "left").select("id", F.coalesce("next", "root").alias("root"))
-        longest //= 2
+        roots = roots.join(onward, "root", "left").select("id", F.coalesce("next", "root").alias("root")).checkpoint()
+        steps /= 2
     name = lambda column: by_word.select(F.col("id").alias(column), F.col("word").alias(f"{column}_word"))
     named = forms.join(roots, "id").join(name("to"), "to").join(name("root"), "root")
     return (
