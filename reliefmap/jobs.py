@@ -244,6 +244,14 @@ def build_shaded_tiles(spark: SparkSession, tables: str, zoom: int = ZOOM, side:
     return tiles.select(grid.lat_of_y(F.col("y")).alias("lat"), grid.lng_of_x(F.col("x")).alias("lng"), "image")
 
 
+def sea_and_low_land(spark: SparkSession, tables: str, zoom: int = ZOOM, side: int = TABLE_SIDE) -> DataFrame:
+    """Build a tile table that tells low land from sea; return images and pixel counts by cell."""
+    dst = output_folder(spark, "coast-tiles")
+    tiles = tileset.build_coast_tiles(spark, dem_files(spark, tables), dst, zoom, side)
+    cell = grid.lat_of_y(F.col("y")).alias("lat"), grid.lng_of_x(F.col("x")).alias("lng")
+    return tiles.select(*cell, "sea", "low_land", "image")
+
+
 def build_web_map_tiles(spark: SparkSession, tables: str, zooms: Sequence[int] = webmap.ZOOMS,
                         side: int = TABLE_SIDE) -> DataFrame:
     """Build the web map's squares at every zoom into a new table and read it back."""

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from reliefmap import schemas
 from reliefmap.functions.raster import DEFAULT_SIDE
+from reliefmap.functions import grid
+from reliefmap.functions.coast import render_coast
 from reliefmap.functions.shading import render_shaded_png
 from reliefmap.functions.time import utc_day
-from reliefmap.operators import locate, rasters, webmap
+from reliefmap.operators import coast, locate, rasters, webmap
 from reliefmap.sources.published import KEY, publish, read_published
 from reliefmap.sources.tiles import read_tiles
 
@@ -122,6 +124,32 @@ def build_shaded_tiles(
     return read_tiles(spark, dst)
 
 
+def build_coast_tiles(
+    spark: SparkSession,
+    files: DataFrame,
+    dst: str,
+    zoom: int = locate.DEFAULT_ZOOM,
+    side: int = DEFAULT_SIDE,
+) -> DataFrame:
+    """Build the tile table at ``dst`` with low land in a land colour where the sea can't reach it.
+
+    Sea is every cell without a raster, and all pixels at or below sea level that join up with
+    it, across cells. The table also has ``sea`` and ``low_land``, the pixels of each kind.
+    Unlocatable files are skipped. Returns the table read back.
+    """
+    chosen = locate.address_tiles(locate.winning_files(files), zoom)
+    parts = coast.sea_parts(files, side)
+    drawn = chosen.join(parts, ["lat", "lng"], "left").withColumn(
+        "drawn", render_coast(F.col("content"), F.col("sea_parts"), side)
+    )
+    keys = [grid.row_key(F.col("x"), F.col("y")), grid.tile_key(F.col("x"), F.col("y"), F.col("zoom"))]
+    tiles = drawn.select(
+        *KEY, keys[0].alias("row_key"), keys[1].alias("tile_key"), "drawn.image", "path", "modificationTime", "drawn.sea", "drawn.low_land"
+    )
+    publish(tiles, dst, whole=True)
+    return read_published(spark, dst, tiles.schema)
+
+
 def build_web_map_tiles(
     spark: SparkSession,
     files: DataFrame,

@@ -147,3 +147,53 @@ def test_slopes_facing_the_light_are_brighter():
     slope = np.add.outer(np.arange(4), np.arange(4)).astype(np.int16) * 5_000
     facing, away = shade_np(slope, 0), shade_np(slope[::-1, ::-1], 0)
     assert (facing > away).all() and shade_np(np.zeros((4, 4), np.int16), 0) == pytest.approx(math.sqrt(0.5))
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_sea_matches_one_flood_over_all_cells(spark, tmp_dir, seed):
+    rng = random.Random(seed)
+    edge = SIDE - 1
+    places = {(lat, lng) for lat in (-90, -89, 0, 1, 2, 88, 89) for lng in (-180, -179, 178, 179)}
+    places = sorted(places - {(1, 179)} if seed else places | {(lat, lng) for lat in range(-3, 4) for lng in (5, 6, 7)})
+    grids = {place: [rng.choice([-32768, -3, 0, 0, -9, 2, 7, 300]) for _ in range(SIDE * SIDE)] for place in places}
+    pixels = {}  # north to south and west to east over the whole globe
+    for (lat, lng), grid in grids.items():
+        for r in range(edge):
+            for c in range(edge):
+                pixels[((89 - lat) * edge + r, (lng + 180) * edge + c)] = sample(grid, r, c)
+
+    def around(row, column):
+        beside = [(row, (column + 1) % (360 * edge)), (row, (column - 1) % (360 * edge)), (row + 1, column), (row - 1, column)]
+        return [(r, c) for r, c in beside if 0 <= r < 180 * edge]
+
+    low = {p for p, h in pixels.items() if -32768 < h <= 0}
+    queue = [p for p in low if any(q not in pixels for q in around(*p))]
+    sea = set(queue)
+    while queue:
+        for q in around(*queue.pop()):
+            if q in low and q not in sea:
+                sea.add(q)
+                queue.append(q)
+    files = deliveries(spark, [(*place, grid) for place, grid in grids.items()])
+    got = tileset.build_coast_tiles(spark, files, tmp_dir, side=SIDE).collect()
+    assert len(got) == len(grids) and 0 < len(sea) < len(low)
+    for row in got:
+        lat, lng = row.y - 90, row.x - 180
+        image, counts = png.decode_rgb(bytes(row.image)), [0, 0]
+        for r in range(edge):
+            for c in range(edge):
+                p = ((89 - lat) * edge + r, (lng + 180) * edge + c)
+                is_low_land = -32768 < pixels[p] <= 5 and p not in sea
+                counts[0] += p in sea
+                counts[1] += is_low_land
+                assert tuple(image[r, c]) == tuple(palette.rgb_np(np.int16(6 if is_low_land else pixels[p])))
+        assert counts == [row.sea, row.low_land]
+
+
+def test_parts_of_a_spiral():
+    from reliefmap.functions.coast import label_np
+
+    spiral = np.array([list(row) for row in ["#######", "......#", "#####.#", "#...#.#", "#.###.#", "#.....#", "#######"]]) == "#"
+    assert label_np(spiral).max() == 1 and (label_np(spiral)[~spiral] == 0).all()
+    assert len(np.unique(label_np(np.eye(5, dtype=bool)))) == 6
+    assert label_np(np.zeros((3, 3), bool)).max() == 0
