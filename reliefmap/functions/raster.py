@@ -85,44 +85,54 @@ def render_png(content: Column, side: int = DEFAULT_SIDE, level: int = 6) -> Col
     return _render(content)
 
 
-def png_pixels(image: Column) -> Column:
-    """``struct<width:int,height:int,rgb:array<int>>`` of PNG bytes, packed 0xRRGGBB
-    per pixel in row-major order; null for a null or undecodable image."""
-
-    @F.arrow_udf("struct<width:int,height:int,rgb:array<int>>")
-    def _pixels(images: pa.Array) -> pa.Array:
-        widths, heights, offsets, chunks, valid = [], [], [0], [], []
-        for blob in images.to_pylist():
-            rgb = png.decode_rgb(blob) if blob is not None else None
-            if rgb is None:
-                widths.append(0)
-                heights.append(0)
-                offsets.append(offsets[-1])
-                valid.append(False)
-                continue
-            h, w, _ = rgb.shape
-            packed = (
-                (rgb[:, :, 0].astype(np.int32) << 16)
-                | (rgb[:, :, 1].astype(np.int32) << 8)
-                | rgb[:, :, 2].astype(np.int32)
-            ).reshape(-1)
-            chunks.append(packed)
-            widths.append(w)
-            heights.append(h)
-            offsets.append(offsets[-1] + packed.size)
-            valid.append(True)
-        flat = np.concatenate(chunks) if chunks else np.zeros(0, dtype=np.int32)
-        rgb_arr = pa.LargeListArray.from_arrays(
-            pa.array(np.asarray(offsets, dtype=np.int64)), pa.array(flat, pa.int32())
-        ).cast(pa.list_(pa.int32()))
-        mask = pa.array([not v for v in valid])
-        return pa.StructArray.from_arrays(
-            [pa.array(widths, pa.int32()), pa.array(heights, pa.int32()), rgb_arr],
-            names=["width", "height", "rgb"],
-            mask=mask,
-        )
-
-    return _pixels(image)
+def height_counts(content: Column, side: int = DEFAULT_SIDE) -> Column:
+    """``array<struct<height:smallint,samples:bigint>>``: how often each height occurs, lowest first."""
+
+    @F.arrow_udf("array<struct<height:smallint,samples:bigint>>")
+    def _count(blobs: pa.Array) -> pa.Array:
+        counted = [np.unique(decode_np(b.as_py(), side), return_counts=True) for b in blobs]
+        starts = pa.array(np.cumsum([0] + [len(heights) for heights, _ in counted]), pa.int32())
+        heights, samples = ([np.concatenate(part) for part in zip(*counted)] if counted else ([], []))
+        rows = pa.StructArray.from_arrays([pa.array(heights, pa.int16()), pa.array(samples, pa.int64())], ["height", "samples"])
+        return pa.ListArray.from_arrays(starts, rows)
+
+    return _count(content)
+
+
+def band_counts(content: Column, side: int = DEFAULT_SIDE) -> Column:
+    """``array<bigint>``: pixels of each relief band in the raster's tile."""
+
+    @F.arrow_udf("array<bigint>")
+    def _count(blobs: pa.Array) -> pa.Array:
+        bands = (palette.bands_np(trimmed_np(decode_np(b.as_py(), side), side)) for b in blobs)
+        return pa.array([np.bincount(b.reshape(-1), minlength=palette.N_BANDS) for b in bands], pa.list_(pa.int64()))
+
+    return _count(content)
+
+
+def png_band_counts(image: Column) -> Column:
+    """``array<struct<band:int,pixels:bigint>>``: pixels of each relief colour present in a PNG.
+
+    Other colours are band -1. An image that is null or does not decode has a null band with 0.
+    """
+    colours = np.array(palette.BAND_COLOURS_INT)
+    order = np.argsort(colours)
+
+    def count(blob: bytes | None) -> list[dict]:
+        rgb = png.decode_rgb(blob) if blob is not None else None
+        if rgb is None:
+            return [{"band": None, "pixels": 0}]
+        packed = rgb.astype(np.int64) @ np.array([1 << 16, 1 << 8, 1])
+        found, pixels = np.unique(packed, return_counts=True)
+        at = order[np.minimum(np.searchsorted(colours[order], found), len(order) - 1)]
+        band = np.where(colours[at] == found, at, -1)
+        return [{"band": int(b), "pixels": int(pixels[band == b].sum())} for b in np.unique(band)]
+
+    @F.arrow_udf("array<struct<band:int,pixels:bigint>>")
+    def _count(images: pa.Array) -> pa.Array:
+        return pa.array([count(i.as_py()) for i in images], pa.list_(pa.struct({"band": pa.int32(), "pixels": pa.int64()})))
+
+    return _count(image)
 
 
 def decoded_samples_sql(side: int, source: str) -> str:

@@ -1,16 +1,22 @@
 """Terrain reports over the raster that defines each grid cell.
 
 Each cell's winner (greatest ``(modificationTime, path)``) is chosen on metadata
-and decoded once. Per-cell figures are Spark array expressions on that one row,
-so they need no shuffle; distributions across cells explode samples and
-aggregate map-side, so only partial counts cross the network.
+and decoded once. Per-cell figures come from that one row, so they need no shuffle.
+Distributions are counted inside the row too, and only counts leave it.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reliefmap.functions import grid, palette
-from reliefmap.functions.raster import DEFAULT_SIDE, SERVICE_TABLE_SIDE, decoded_samples_sql, expected_length
+from reliefmap.functions.raster import (
+    DEFAULT_SIDE,
+    SERVICE_TABLE_SIDE,
+    band_counts,
+    decoded_samples_sql,
+    expected_length,
+    height_counts,
+)
 from reliefmap.operators import locate, rasters
 
 NO_DATA = palette.NO_DATA
@@ -60,31 +66,14 @@ def void_share_per_cell(files: DataFrame, side: int = DEFAULT_SIDE) -> DataFrame
     )
 
 
-def trimmed_samples(files: DataFrame, side: int = DEFAULT_SIDE) -> DataFrame:
-    """``lat, lng, h``: one row per tile pixel (rows and columns ``0..side-2``) of each winner.
-
-    The trim is a filter on the sample position, so it runs in generated code
-    next to the explode; downstream counts aggregate map-side per cell.
-    """
-    samples = cell_grids(files, side).select("lat", "lng", F.posexplode("heights").alias("i", "h"))
-    edge = side - 1
-    return samples.where(
-        (F.floor(F.col("i") / F.lit(side)) < F.lit(edge)) & (F.col("i") % F.lit(side) < F.lit(edge))
-    ).select("lat", "lng", "h")
+def _winners(files: DataFrame) -> DataFrame:
+    return locate.winning_files(files.select("path", "name", "modificationTime", "content"))
 
 
 def band_pixels_per_cell(files: DataFrame, side: int = DEFAULT_SIDE) -> DataFrame:
     """Per cell and band 0-9 (zeros included): tile pixels of that band."""
-    px = trimmed_samples(files, side)
-    counts = px.groupBy("lat", "lng", palette.band_column(F.col("h")).alias("band")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    cells = locate.latest_per_cell(files).select(
-        "lat", "lng", F.explode(F.sequence(F.lit(0), F.lit(palette.N_BANDS - 1))).alias("band")
-    )
-    return cells.join(counts, ["lat", "lng", "band"], "left").select(
-        "lat", "lng", F.col("band").cast("int"), F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("pixels")
-    )
+    counts = F.posexplode(band_counts(F.col("content"), side)).alias("band", "pixels")
+    return _winners(files).select("lat", "lng", counts)
 
 
 def global_band_histogram(spark: SparkSession, files: DataFrame, side: int = DEFAULT_SIDE) -> DataFrame:
@@ -100,11 +89,10 @@ def global_band_histogram(spark: SparkSession, files: DataFrame, side: int = DEF
 
 def height_histogram(files: DataFrame, side: int = DEFAULT_SIDE, width: int = 100) -> DataFrame:
     """Real heights of all winners in ``width``-metre bins (``floor(h / width) * width``)."""
-    cells = cell_grids(files, side)
-    samples = cells.select(F.explode(_valid(F.col("heights"))).alias("h"))
-    return samples.groupBy(
-        (F.floor(F.col("h") / F.lit(width)) * F.lit(width)).cast("int").alias("bin_start")
-    ).agg(F.count(F.lit(1)).alias("samples"))
+    counts = _winners(files).select(F.inline(height_counts(F.col("content"), side))).where(F.col("height") != NO_DATA)
+    return counts.groupBy(
+        (F.floor(F.col("height") / F.lit(width)) * F.lit(width)).cast("int").alias("bin_start")
+    ).agg(F.sum("samples").alias("samples"))
 
 
 def elevation_quantiles_per_cell(files: DataFrame, side: int = DEFAULT_SIDE) -> DataFrame:
@@ -124,23 +112,27 @@ def elevation_quantiles_per_cell(files: DataFrame, side: int = DEFAULT_SIDE) ->
     )
 
 
-def approx_elevation_quantiles(
-    files: DataFrame, side: int = DEFAULT_SIDE, accuracy: int = 1000
-) -> DataFrame:
-    """Approximate median and 90th percentile per cell with ``percentile_approx``.
+def approx_elevation_quantiles(files: DataFrame, side: int = DEFAULT_SIDE) -> DataFrame:
+    """Median and 90th percentile height per cell, from counts of each whole metre.
 
-    Samples are exploded and summarised per cell by a bounded-memory sketch that
-    merges map-side; rank error is at most ``n / accuracy``.
+    Counting the heights is cheaper than sorting all samples, and no rank is lost by it,
+    because rasters store whole metres. No shuffle.
     """
-    samples = cell_grids(files, side).select(
-        "lat", "lng", F.explode(_valid(F.col("heights"))).alias("h")
-    )
-    q = samples.groupBy("lat", "lng").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("h", [0.5, 0.9], accuracy).alias("q")
-    )
-    return q.select(
-        "lat", "lng", "n", F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90")
-    )
+    counts = F.filter(height_counts(F.col("content"), side), lambda c: c["height"] != NO_DATA)
+    cells = _winners(files).select("lat", "lng", counts.alias("counts"))
+    cells = cells.withColumn("n", F.aggregate("counts", F.lit(0).cast("bigint"), lambda n, c: n + c["samples"]))
+
+    def at(share: float) -> F.Column:
+        start = F.struct(F.lit(0).cast("bigint").alias("seen"), F.lit(None).cast("smallint").alias("height"))
+
+        def step(acc, c):
+            seen = acc["seen"] + c["samples"]
+            reached = acc["height"].isNull() & (seen >= F.ceil(F.col("n") * F.lit(share)))
+            return F.struct(seen.alias("seen"), F.when(reached, c["height"]).otherwise(acc["height"]).alias("height"))
+
+        return F.aggregate("counts", start, step, lambda acc: acc["height"]).cast("int")
+
+    return cells.where("n > 0").select("lat", "lng", "n", at(0.5).alias("p50"), at(0.9).alias("p90"))
 
 
 def highest_cells(files: DataFrame, side: int = DEFAULT_SIDE, n: int = 10) -> DataFrame:
@@ -180,9 +172,9 @@ def latitude_summary(files: DataFrame, side: int = DEFAULT_SIDE) -> DataFrame:
 
 def land_share_per_cell(files: DataFrame, side: int = DEFAULT_SIDE) -> DataFrame:
     """Per cell: share of tile pixels drawn as land (height above 5 m)."""
-    px = trimmed_samples(files, side)
-    land = F.count(F.when(F.col("h") > palette.BAND_UPPER_BOUNDS[0], F.lit(1)))
-    return px.groupBy("lat", "lng").agg((land / F.lit((side - 1) ** 2)).cast("double").alias("land_share"))
+    pixels = F.lit((side - 1) ** 2)
+    water = band_counts(F.col("content"), side)[palette.WATER_BAND]
+    return _winners(files).select("lat", "lng", ((pixels - water) / pixels).alias("land_share"))
 
 
 def _edges(files: DataFrame, side: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reliefmap.functions import grid, palette, png
 from reliefmap.functions import requests as rq
-from reliefmap.functions.raster import DEFAULT_SIDE, png_differences, png_pixels, render_png
+from reliefmap.functions.raster import DEFAULT_SIDE, png_band_counts, png_differences, render_png
 from reliefmap.operators import locate, lookup
 
 
@@ -61,26 +61,12 @@ def tile_changes(tiles: DataFrame, files: DataFrame, zoom: int = locate.DEFAULT_
     return both.select("zoom", "x", "y", change.alias("change"), "old_path", "new_path")
 
 
-def _band_of_colour(rgb) -> F.Column:
-    lookup_map = F.create_map(
-        *[item for band, c in enumerate(palette.BAND_COLOURS_INT) for item in (F.lit(c), F.lit(band))]
-    )
-    return F.coalesce(F.element_at(lookup_map, rgb), F.lit(-1))
-
-
 def stored_tile_band_pixels(tiles: DataFrame) -> DataFrame:
     """Per stored tile and relief colour present: pixels (other colours are band -1).
 
     An image that does not decode as a PNG gives one row with a null band and 0.
-    Pixels are exploded next to the decode and counted per tile and band with a
-    map-side partial aggregate.
     """
-    decoded = tiles.select("tile_key", png_pixels(F.col("image")).alias("px"))
-    pixels = decoded.select("tile_key", F.explode_outer("px.rgb").alias("c"))
-    banded = pixels.withColumn("band", F.when(F.col("c").isNotNull(), _band_of_colour(F.col("c"))))
-    return banded.groupBy("tile_key", F.col("band").cast("int").alias("band")).agg(
-        F.count("c").alias("pixels")
-    )
+    return tiles.select("tile_key", F.inline(png_band_counts(F.col("image"))))
 
 
 def tile_size_summary(tiles: DataFrame) -> DataFrame:
