@@ -26,7 +26,6 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.execution.arrow.maxRecordsPerBatch", "64")
         .config("spark.checkpoint.dir", work)
         .getOrCreate()
     )
