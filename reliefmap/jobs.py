@@ -20,6 +20,8 @@ from reliefmap.operators import (
     deliveries,
     locate,
     lookup,
+    misplaced,
+    next_tile,
     rasters,
     regions,
     request_log,
@@ -214,6 +216,11 @@ def edge_seam_mismatches(spark: SparkSession, tables: str, side: int = TABLE_SID
     return terrain.edge_seam_mismatches(dem_files(spark, tables), side)
 
 
+def misplaced_rasters(spark: SparkSession, tables: str, side: int = TABLE_SIDE) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return misplaced.misplaced_rasters(dem_files(spark, tables), side)
+
+
 # Tile table ------------------------------------------------------------------
 
 
@@ -425,6 +432,11 @@ def forecast_tile_demand(spark: SparkSession, tables: str) -> DataFrame:
     return request_log.forecast_tile_demand(request_lines(spark, tables))
 
 
+def next_tile_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return next_tile.next_tile_forecast(request_lines(spark, tables))
+
+
 def fixable_misses(spark: SparkSession, tables: str) -> DataFrame:
     return tile_store.fixable_misses(request_lines(spark, tables), tile_table(spark, tables), dem_files(spark, tables))
 
