@@ -8,20 +8,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reliefmap.functions import palette
-from reliefmap.functions.raster import DEFAULT_SIDE, decode_np
+from reliefmap.functions.raster import DEFAULT_SIDE, decode_np, trimmed_np
 
 FITS, CLASHES, UNDECIDED = 1, -1, 0
 _PROBES = 16
 
 
-def raster_edges(content: Column, side: int = DEFAULT_SIDE) -> Column:
-    """``struct<north, south, west, east>``: heights along each edge, as native int16 bytes."""
+def raster_edges(content: Column, side: int = DEFAULT_SIDE, trimmed: bool = False) -> Column:
+    """``struct<north, south, west, east>``: heights along each edge, as native int16 bytes.
+
+    ``trimmed`` takes the edges of the grid without its last row and column.
+    """
 
     @F.arrow_udf("struct<north:binary,south:binary,west:binary,east:binary>")
     def _edges(blobs: pa.Array) -> pa.Array:
         rows = []
         for blob in blobs:
-            grid = decode_np(blob.as_py(), side).reshape(side, side)
+            heights = decode_np(blob.as_py(), side)
+            grid = trimmed_np(heights, side) if trimmed else heights.reshape(side, side)
             edges = {"north": grid[0], "south": grid[-1], "west": grid[:, 0], "east": grid[:, -1]}
             rows.append({name: edge.tobytes() for name, edge in edges.items()})
         return pa.array(rows, pa.struct([(name, pa.binary()) for name in ("north", "south", "west", "east")]))

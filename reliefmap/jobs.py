@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reliefmap.operators import (
+    contours,
     deliveries,
     locate,
     lookup,
@@ -216,6 +217,11 @@ def edge_seam_mismatches(spark: SparkSession, tables: str, side: int = TABLE_SID
     return terrain.edge_seam_mismatches(dem_files(spark, tables), side)
 
 
+def contour_lines(spark: SparkSession, tables: str, interval: int = 100, side: int = TABLE_SIDE) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return contours.contour_lines(dem_files(spark, tables), interval, side)
+
+
 def misplaced_rasters(spark: SparkSession, tables: str, side: int = TABLE_SIDE) -> DataFrame:
     ensure_checkpoint_dir(spark)
     return misplaced.misplaced_rasters(dem_files(spark, tables), side)
