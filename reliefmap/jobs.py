@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reliefmap.operators import (
+    cache_curve,
     contours,
     deliveries,
     locate,
@@ -418,6 +419,11 @@ def cache_warm_list(spark: SparkSession, tables: str) -> DataFrame:
     return request_log.cache_warm_list(request_lines(spark, tables), tile_table(spark, tables))
 
 
+def tile_cache_curve(spark: SparkSession, tables: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return cache_curve.tile_cache_curve(request_lines(spark, tables), tile_table(spark, tables))
+
+
 def request_heat_blocks(spark: SparkSession, tables: str) -> DataFrame:
     return request_log.request_heat_blocks(request_lines(spark, tables))
 

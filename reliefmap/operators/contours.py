@@ -52,15 +52,19 @@ def contour_lines(files: DataFrame, interval: int = 100, side: int = DEFAULT_SID
     seams = _seams(winners, side).select(F.inline(seam_lines(F.col("borders"), F.col("lat"), F.col("lng"), interval, side)))
     pieces = inner.unionByName(seams).checkpoint()
 
-    ends = pieces.where("start != end").select(F.greatest("start", "end").alias("u"), F.least("start", "end").alias("v"))
+    closed = pieces.where("start = end").select(
+        F.col("start").alias("crossing"), F.lit(True).alias("closed"), F.expr("slice(line, 2, size(line) - 1)").alias("line")
+    )
+    parts = pieces.where("start != end")
+    ends = parts.select(F.greatest("start", "end").alias("u"), F.least("start", "end").alias("v"))
     labels = connect(ends.distinct()).withColumnRenamed("u", "start")
-    lines = (
-        pieces.join(labels, "start", "left")
+    joined = (
+        parts.join(labels, "start", "left")
         .groupBy(F.coalesce("label", "start").alias("crossing"))
-        .agg(F.collect_list(F.struct("start", "end", "line")).alias("pieces"))
-        .select("crossing", whole_line(F.col("pieces")).alias("whole"))
-        .select(level_of(F.col("crossing"), interval).alias("level"), "whole.*")
+        .agg(whole_line(F.collect_list(F.struct("start", "end", "line"))).alias("whole"))
+        .select("crossing", "whole.*")
     )
+    lines = closed.unionByName(joined).withColumn("level", level_of(F.col("crossing"), interval))
     return lines.select(
         "level",
         "closed",
