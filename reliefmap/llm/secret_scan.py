@@ -10,6 +10,8 @@ from re import _parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reliefmap.llm.arrays import cut_text, let, running
+
 MAX_ALTERNATIVES = 1000
 
 
@@ -120,22 +122,22 @@ def _matches(rule: SecretRule, order: int) -> Column:
     matches = F.regexp_extract_all("_text", F.lit(rule.pattern), F.lit(0))
     # The text between matches gives the distance from one to the next.
     gaps = F.transform(F.split("_text", rule.pattern, -1), lambda x: F.length(x))
-    span = lambda a, x: F.struct(
-        (a["at"] + x["gap"]).alias("start"),
+    steps = F.zip_with(
+        matches,
+        gaps,
+        lambda m, gap: F.struct(m.alias("m"), F.length(m).alias("length"), (gap + F.length(m)).alias("step")),
+    )
+    span = lambda x, end: F.struct(
+        (end - x["length"]).alias("start"),
         F.lit(order).alias("kind_no"),
-        (a["at"] + x["gap"] + F.length(x["m"])).alias("end"),
+        end.alias("end"),
         F.lit(rule.kind).alias("kind"),
         x["m"].alias("m"),
     )
-    empty = F.expr("cast(array() as array<struct<start:int,kind_no:int,end:int,kind:string,m:string>>)")
-    placed = F.aggregate(
-        F.zip_with(matches, F.slice(gaps, 1, F.size(matches)), lambda m, g: F.struct(m.alias("m"), g.alias("gap"))),
-        F.struct(F.lit(0).alias("at"), empty.alias("out")),
-        lambda a, x: F.struct(
-            (a["at"] + x["gap"] + F.length(x["m"])).alias("at"),
-            F.concat(a["out"], F.array(span(a, x))).alias("out"),
-        ),
-        lambda a: a["out"],
+    # The text after the last match has none to go with.
+    placed = let(
+        F.filter(steps, lambda x: x["m"].isNotNull()),
+        lambda found: F.zip_with(found, running(F.transform(found, lambda x: x["step"]), lambda a, b: a + b), span),
     )
     kept = F.filter(placed, lambda s: rule.keep(s["m"])) if rule.keep else placed
     return F.transform(kept, lambda s: s.dropFields("m"))
@@ -176,20 +178,18 @@ def redact(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, mark: str = "
 
     Overlapping secrets are replaced together. Null texts stay null.
     """
-    pieces = F.aggregate(
-        "secrets",
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out")),
-        lambda a, s: F.struct(
-            F.greatest(a["at"], s["end"]).alias("at"),
-            F.when(
-                s["start"] >= a["at"],
-                F.concat(a["out"], F.array(F.substr("text", a["at"] + 1, s["start"] - a["at"]), F.lit(mark))),
-            )
-            .otherwise(a["out"])
-            .alias("out"),
-        ),
-        lambda a: F.concat(F.array_join(a["out"], ""), F.substr("text", a["at"] + 1)),
-    )
-    found = scan_secrets(docs, rules)
-    clean = F.when(F.size("secrets") > 0, pieces).otherwise(F.col("text"))
-    return found.withColumn("text", clean).select(*[f"`{c}`" for c in docs.columns])
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    found = scan_secrets(docs.select("doc_id", "text", F.struct(*others).alias("others")), rules)
+
+    def clean(covered: Column) -> Column:
+        """``covered``: for each secret, how far it and those before it reach."""
+        reached = F.concat(F.array(F.lit(0)), covered)
+        gap = lambda s, upto: F.struct(upto.alias("from"), s["start"].alias("upto"))
+        gaps = F.zip_with("secrets", F.slice(reached, F.lit(1), F.size("secrets")), gap)
+        kept = cut_text(F.col("text"), F.filter(gaps, lambda g: g["upto"] >= g["from"]))
+        rest = F.substr("text", F.element_at(covered, -1) + 1)
+        return F.array_join(F.concat(kept, F.array(rest)), mark)
+
+    covered = running(F.transform("secrets", lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+    text = F.when(F.size("secrets") > 0, let(covered, clean)).otherwise(F.col("text"))
+    return found.select(*[text.alias(c) if c == "text" else F.col(f"others.`{c}`") for c in docs.columns])

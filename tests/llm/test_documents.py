@@ -212,6 +212,15 @@ def test_quality_rules(spark):
     assert apply_quality_rules(empty(spark)).count() == 0
 
 
+def test_a_text_full_of_secrets(spark):
+    # Made-up keys, and a column that shares its name with the scan's result.
+    keys = [f"{i:032x}" for i in range(30_000)]
+    rows = spark.createDataFrame([(1, " ü ".join(keys), "mine")], "doc_id long, text string, secrets string")
+    spans = scan_secrets(rows).select(F.inline("secrets")).collect()
+    assert [(s.start, s.end) for s in spans] == [(35 * i, 35 * i + 32) for i in range(len(keys))]
+    assert redact(rows).collect() == [(1, " ü ".join(["[secret]"] * len(keys)), "mine")]
+
+
 def test_secrets(spark):
     # All credentials are made up for the test.
     texts = [
