@@ -1,6 +1,7 @@
 """Streaming jobs: the final sink equals the batch job, across a stop and restart."""
 
 import os
+from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -148,3 +149,29 @@ def test_replayed_batches_change_nothing(spark, tmp_dir):
     got = read_request_log(spark, sink)
     assert got.count() == got.select("request_id").distinct().count() == (
         jobs.request_lines(spark, tables).select("request_id").distinct().count())
+
+
+def _tables_of_files(spark, folder):
+    """The service's tables, made up for the test, each a folder of Parquet files."""
+    at = datetime(2026, 3, 1, 12, tzinfo=timezone.utc)
+    paths = ["/api.tiles/7/186/136", "/api.tiles/7/1/1", "/favicon.ico", None]
+    lines = [(i, at + timedelta(minutes=i), at + timedelta(minutes=i + 1), "s", paths[i % 4], None) for i in range(12)]
+    spark.createDataFrame(lines + lines[:3], schemas.REQUESTS).repartition(3).write.parquet(f"{folder}/{jobs.TILE_REQUESTS}")
+    tile = (7, 186, 44, "44,186", "186,44,7", b"image", None, None)
+    spark.createDataFrame([tile], schemas.TILES).repartition(1).write.parquet(f"{folder}/{jobs.TILE_STORE}")
+    files = [(f"/dem/{name}", name, at, 18, bytes(range(i, i + 18))) for i, name in enumerate(("N44E006.hgt", "S01W001.hgt"))]
+    spark.createDataFrame(files, schemas.RASTER_FILES).repartition(2).write.parquet(f"{folder}/{jobs.DEM_FILES}")
+    return folder
+
+
+def test_streams_read_tables_of_several_files(spark, tmp_dir):
+    tables = _tables_of_files(spark, f"{tmp_dir}/tables")
+    responses = ["request_id", "tile_key", "status", "content_type", "image"]
+    got = rows(jobs.stream_tile_responses(spark, tables, b"default"), responses)
+    assert len(got) == 15
+    assert got == rows(jobs.serve_tile_requests(spark, tables, b"default"), responses)
+    deduped = jobs.stream_dedupe_request_log(spark, tables)
+    assert sorted(r.request_id for r in deduped.collect()) == list(range(12))
+    built = rows(jobs.stream_tileset_build(spark, tables, side=3), ["tile_key", "image"])
+    assert [key for key, _ in built] == ["179,89,7", "186,134,7", "186,44,7"]
+    assert built == rows(jobs.update_tileset(spark, tables, side=3), ["tile_key", "image"])
