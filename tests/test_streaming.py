@@ -175,3 +175,13 @@ def test_streams_read_tables_of_several_files(spark, tmp_dir):
     built = rows(jobs.stream_tileset_build(spark, tables, side=3), ["tile_key", "image"])
     assert [key for key, _ in built] == ["179,89,7", "186,134,7", "186,44,7"]
     assert built == rows(jobs.update_tileset(spark, tables, side=3), ["tile_key", "image"])
+
+
+def test_live_windows_read_tables_of_several_files(spark, tmp_dir):
+    got = jobs.stream_window_outcomes(spark, _tables_of_files(spark, f"{tmp_dir}/tables"))
+    counts = got.select(F.minute("window_start"), "status", "requests").collect()
+    assert sorted(map(tuple, counts)) == [
+        (0, "fallback", 1), (0, "hit", 2), (0, "not_found", 2),
+        (5, "fallback", 2), (5, "hit", 1), (5, "not_found", 2),
+        (10, "not_found", 2),
+    ]
