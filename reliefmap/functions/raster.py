@@ -9,9 +9,13 @@ These are the only Python steps of the raster jobs: each works on one raster row
 at a time, inside an Arrow batch, and every step across rows is left to Spark.
 Batches are bounded by ``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MB by
 default, about 22 full-size rasters), and a decoded grid is the size of its
-file, so worker memory stays bounded whatever the raster side.
+file, so worker memory stays bounded whatever the raster side. Steps that return
+more than a few figures per raster give their results back a few rows at a time
+(``in_parts``), so that a worker never holds those of a whole batch.
 """
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -22,6 +26,8 @@ from reliefmap.functions import palette, png
 DEFAULT_SIDE = 1201
 # Side of the rasters in the tile service's dem_files table (301 samples, 300-pixel tiles).
 SERVICE_TABLE_SIDE = 301
+# What a worker takes up at a time from a batch of rows; one row may be larger.
+PART_BYTES = 1 << 20
 
 
 def expected_length(side: int) -> int:
@@ -44,6 +50,16 @@ def trimmed_np(heights: np.ndarray, side: int) -> np.ndarray:
     return heights.reshape(side, side)[: side - 1, : side - 1]
 
 
+def in_parts(batches: Iterator[pa.Array | tuple[pa.Array, ...]], work: Callable[..., pa.Array]) -> Iterator[pa.Array]:
+    """``work`` on a few rows of each batch at a time, as many as take about ``PART_BYTES``."""
+    for batch in batches:
+        columns = batch if isinstance(batch, tuple) else (batch,)
+        n = len(columns[0])
+        rows = max(1, n * PART_BYTES // max(1, sum(c.nbytes for c in columns)))
+        for start in range(0, n, rows):
+            yield work(*[c.slice(start, rows) for c in columns])
+
+
 def render_np(content, side: int, level: int = 6) -> bytes:
     """PNG tile of ``side-1`` pixels square, coloured by relief band."""
     grid = trimmed_np(decode_np(content, side), side)
@@ -67,11 +83,14 @@ def decode_heights(content: Column, side: int = DEFAULT_SIDE) -> Column:
     whole = F.least(F.length(content) - F.length(content) % 2, F.lit(size))
     padded = F.rpad(F.coalesce(F.substring(content, F.lit(1), whole), F.lit(b"")), size, F.lit(b"\x00"))
 
-    @F.arrow_udf("array<smallint>")
-    def _decode(blobs: pa.Array) -> pa.Array:
+    def decode(blobs: pa.Array) -> pa.Array:
         heights = np.frombuffer(b"".join(blobs.to_pylist()), ">i2").astype(np.int16)
         return _list_array(heights, len(blobs), side * side, pa.int16())
 
+    @F.arrow_udf("array<smallint>")
+    def _decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return in_parts(batches, decode)
+
     return _decode(padded)
 
 

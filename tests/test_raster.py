@@ -4,10 +4,11 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from reliefmap import schemas
-from reliefmap.functions import palette, png
+from reliefmap.functions import palette, png, raster
 from reliefmap.functions.raster import decode_np, render_np
 from reliefmap.operators import rasters
 from reliefmap.sources.rasters import scan_rasters
@@ -170,3 +171,13 @@ def test_build_then_serve_the_ramp_tile(spark, tmp_dir):
     assert (row["status"], row["tile_key"]) == ("hit", "179,134,7")
     rgb = png.decode_rgb(bytes(row["image"]))
     assert hashlib.sha256(rgb.tobytes()).hexdigest() == "a4c847bf33fe5382d9e521009590b8cf7c5dba6db2f0f97d2394aaf01faefa27"
+
+
+def test_heights_leave_a_large_batch_in_parts(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(F, "arrow_udf", lambda kind: lambda step: lambda *columns: steps.append(step))
+    raster.decode_heights(F.col("content"), 301)
+    batch = pa.array([struct.pack(">h", i) * 301 * 301 for i in range(40)])
+    parts = list(steps[0](iter([batch, batch])))
+    assert [heights[0].as_py() for part in parts for heights in part] == [*range(40), *range(40)]
+    assert max(part.nbytes for part in parts) <= raster.PART_BYTES
