@@ -6,13 +6,15 @@ higher ground on its left. Each crossing therefore has one line in and one out,
 is the same in every raster that sees it.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reliefmap.functions import grid, palette
-from reliefmap.functions.raster import DEFAULT_SIDE, decode_np, trimmed_np
+from reliefmap.functions.raster import DEFAULT_SIDE, decode_np, in_parts, trimmed_np
 
 _LEVELS = 1 << 16
 _POINT = pa.struct([("latitude", pa.float64()), ("longitude", pa.float64())])
@@ -125,12 +127,15 @@ def _lists(items: list[pa.Array], kind: pa.DataType) -> pa.Array:
 def inner_lines(content: Column, lat: Column, lng: Column, interval: int, side: int = DEFAULT_SIDE) -> Column:
     """Pieces of contour lines between the pixels of one raster's tile."""
 
-    @F.arrow_udf(PIECES)
-    def _trace(blobs: pa.Array, lats: pa.Array, lngs: pa.Array) -> pa.Array:
+    def trace(blobs: pa.Array, lats: pa.Array, lngs: pa.Array) -> pa.Array:
         grids = (trimmed_np(decode_np(b.as_py(), side), side) for b in blobs)
         places = zip(grids, lats.to_pylist(), lngs.to_pylist())
         return _lists([pieces_np(g, y, x, side - 1, interval) for g, y, x in places], _PIECE)
 
+    @F.arrow_udf(PIECES)
+    def _trace(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return in_parts(batches, trace)
+
     return _trace(content, lat, lng)
 
 
@@ -157,11 +162,14 @@ def seam_lines(borders: Column, lat: Column, lng: Column, interval: int, side: i
             heights[steps, steps] = np.frombuffer(b["corner"], np.int16)[0]
         return heights
 
-    @F.arrow_udf(PIECES)
-    def _trace(rows: pa.Array, lats: pa.Array, lngs: pa.Array) -> pa.Array:
+    def trace(rows: pa.Array, lats: pa.Array, lngs: pa.Array) -> pa.Array:
         places = zip(rows, lats.to_pylist(), lngs.to_pylist())
         return _lists([pieces_np(joined(b.as_py()), y, x, steps, interval) for b, y, x in places], _PIECE)
 
+    @F.arrow_udf(PIECES)
+    def _trace(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return in_parts(batches, trace)
+
     return _trace(borders, lat, lng)
 
 
@@ -183,10 +191,13 @@ def whole_line(pieces: Column) -> Column:
         keep[begins[1:] if open_starts else begins] = False  # a piece begins where the one before ends
         return not open_starts, lines.flatten().filter(pa.array(keep))
 
-    @F.arrow_udf("struct<closed:boolean,line:array<struct<latitude:double,longitude:double>>>")
-    def _join(groups: pa.Array) -> pa.Array:
+    def join_all(groups: pa.Array) -> pa.Array:
         lines = [join(group.values) for group in groups]
         closed = pa.array([c for c, _ in lines], pa.bool_())
         return pa.StructArray.from_arrays([closed, _lists([line for _, line in lines], _POINT)], fields=list(_LINE))
 
+    @F.arrow_udf("struct<closed:boolean,line:array<struct<latitude:double,longitude:double>>>")
+    def _join(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return in_parts(batches, join_all)
+
     return _join(pieces)

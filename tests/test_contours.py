@@ -3,8 +3,11 @@
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from reliefmap.functions import contours
 from reliefmap.functions.palette import NO_DATA
 from reliefmap.operators.contours import contour_lines
 from tests.test_map_layers import SIDE, deliveries, random_grid
@@ -98,3 +101,24 @@ def test_no_lines(spark):
     files = deliveries(spark, [(0, 0, [7] * SIDE * SIDE), (0, 1, b"")])
     assert contour_lines(files.where("name like 'N00E000%'"), 100, SIDE).count() == 0
     assert contour_lines(files.limit(0), 100, SIDE).count() == 0
+
+
+def test_lines_leave_a_large_batch_in_parts(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(F, "arrow_udf", lambda kind: lambda step: lambda *columns: steps.append(step))
+    column, side = F.col("c"), 301
+    contours.inner_lines(column, column, column, 100, side)
+    contours.seam_lines(column, column, column, 100, side)
+    contours.whole_line(column)
+    n = 900
+    edge = bytes(2 * (side - 1))
+    names = ("south", "east", "next_south", "next_east", "corner")
+    line = [{"latitude": 0.0, "longitude": float(i)} for i in range(100)]
+    pieces = pa.array([[(i, i + 1, line)] for i in range(n)], pa.list_(contours._PIECE))
+    places = pa.array([0] * n), pa.array([0] * n)
+    rasters = pa.array([bytes(2 * side * side)] * 20), places[0][:20], places[1][:20]
+    seams = pa.array([dict.fromkeys(names, edge)] * n), *places
+    for step, batch, rows in zip(steps, (rasters, seams, pieces), (20, n, n)):
+        sizes = [len(part) for part in step(iter([batch]))]
+        assert sum(sizes) == rows
+        assert max(sizes) < rows
