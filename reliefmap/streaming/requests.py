@@ -1,8 +1,13 @@
 """Streaming request-log jobs: dedupe, per-line responses, live outcome windows."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reliefmap import schemas
 from reliefmap.operators import lookup
@@ -13,6 +18,11 @@ REPEAT_DELAY = "6 hours"
 # Request lines reach the log at most this long after the request.
 LATENESS = "72 hours"
 WINDOW = "5 minutes"
+WINDOW_SECONDS = 300
+# The counts of an hour's windows are kept together: each group of state has a cost of its own.
+HOUR_SECONDS = 3600
+# pandas holds no times after 2262, so windows after this one close with it.
+LAST_CLOSE = 9_200_000_000
 
 
 def request_stream(
@@ -72,16 +82,47 @@ def stream_tile_responses(
     return _start(responses, sink, checkpoint, available_now)
 
 
+def _running_counts(key: tuple, lines: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The counts so far of an hour's windows that got new lines, kept until the watermark passes the hour."""
+    if state.hasTimedOut:
+        state.remove()
+        return
+    new = Counter()
+    for part in lines:
+        new.update(part.groupby(["start", "status"]).size().to_dict())
+    counts = Counter({(start, status): n for start, status, n in zip(*state.get)} if state.exists else {})
+    counts.update(new)
+    starts, statuses = zip(*counts)
+    state.update(([int(s) for s in starts], list(statuses), [int(n) for n in counts.values()]))
+    state.setTimeoutTimestamp((int(key[0]) + HOUR_SECONDS) * 1000)
+    yield pd.DataFrame([(*window, counts[window]) for window in new], columns=["start", "status", "requests"])
+
+
 def window_outcomes(deduped: DataFrame, tiles: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Streaming counts per five-minute window of ``requested_at`` and status."""
+    """Streaming counts per five-minute window of ``requested_at`` and status.
+
+    Each batch gives the whole count so far of the windows that it changes.
+    """
     timed = deduped.where(F.col("requested_at").isNotNull()).select("request_id", "request_path", "requested_at")
     classified = lookup.with_status(lookup.with_key(timed), tiles)
-    return (
-        classified.withWatermark("requested_at", lateness)
-        .groupBy(F.window("requested_at", WINDOW).alias("w"), "status")
-        .agg(F.count(F.lit(1)).alias("requests"))
-        .select(F.col("w.start").alias("window_start"), "status", "requests")
+    seconds = F.unix_seconds("requested_at")
+    closes = F.least(F.greatest(F.col("start") + WINDOW_SECONDS, F.lit(0)), F.lit(LAST_CLOSE))
+    counts = (
+        classified.select((seconds - F.pmod(seconds, F.lit(WINDOW_SECONDS))).alias("start"), "status")
+        .withColumn("hour", F.col("start") - F.pmod("start", F.lit(HOUR_SECONDS)))
+        .withColumn("closes", F.timestamp_seconds(closes))
+        # The latest line was requested up to one window before its window closes.
+        .withWatermark("closes", f"{lateness} {WINDOW}")
+        .groupBy("hour")
+        .applyInPandasWithState(
+            _running_counts,
+            "start bigint, status string, requests bigint",
+            "starts array<bigint>, statuses array<string>, requests array<bigint>",
+            "append",
+            GroupStateTimeout.EventTimeTimeout,
+        )
     )
+    return counts.select(F.timestamp_seconds("start").alias("window_start"), "status", "requests")
 
 
 def stream_window_outcomes(
@@ -92,7 +133,7 @@ def stream_window_outcomes(
     lateness: str = LATENESS,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep live window counts at ``sink``, one folder of updated windows per batch.
+    """Keep live window counts in the Parquet table at ``sink``.
 
     ``deduped`` is the output of ``stream_dedupe_request_log`` read as a stream.
     Read it without ``maxFilesPerTrigger``: the dedupe writes each of its batches
@@ -100,34 +141,15 @@ def stream_window_outcomes(
     Then a line up to ``lateness`` late is never behind the watermark, since
     nothing logged before it was requested later than it was logged.
 
-    Windows stay open for ``lateness`` of request time; each batch writes the
-    windows it changed to ``sink/batch_id=N`` with overwrite, so a replayed batch
-    replaces its own output. ``final_window_outcomes`` reads the latest count of
-    each window.
+    Windows stay open for ``lateness`` of request time; each batch appends the new
+    counts of the windows it changed, once even if it is replayed. All of it runs in
+    Spark, which never has to call back into the Python process that started the stream.
+    ``final_window_outcomes`` reads the latest count of each window.
     """
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
-
-    writer = (
-        window_outcomes(deduped, tiles, lateness)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _start(window_outcomes(deduped, tiles, lateness), sink, checkpoint, available_now)
 
 
 def final_window_outcomes(spark: SparkSession, sink: str) -> DataFrame:
-    """``window_start, status, requests``: the latest count written for each window."""
-    schema = "window_start timestamp, status string, requests bigint, batch_id bigint"
-    updates = spark.read.schema(schema).parquet(sink)
-    latest = Window.partitionBy("window_start", "status").orderBy(F.col("batch_id").desc())
-    return (
-        updates.withColumn("n", F.row_number().over(latest))
-        .where(F.col("n") == 1)
-        .select("window_start", "status", "requests")
-    )
-
+    """``window_start, status, requests``: the latest, so largest, count written for each window."""
+    counts = spark.read.schema("window_start timestamp, status string, requests bigint").parquet(sink)
+    return counts.groupBy("window_start", "status").agg(F.max("requests").alias("requests"))

@@ -185,3 +185,32 @@ def test_live_windows_read_tables_of_several_files(spark, tmp_dir):
         (5, "fallback", 2), (5, "hit", 1), (5, "not_found", 2),
         (10, "not_found", 2),
     ]
+
+
+def test_live_windows_never_call_back_into_the_starting_process(spark, tmp_dir, monkeypatch):
+    def refuse(gateway):
+        raise ConnectionError("Spark cannot reach this process")
+
+    tables = _tables_of_files(spark, f"{tmp_dir}/tables")
+    monkeypatch.setattr("pyspark.java_gateway.ensure_callback_server_started", refuse)
+    assert jobs.stream_window_outcomes(spark, tables).agg(F.sum("requests")).first()[0] == 12
+
+
+def test_live_windows_count_lines_up_to_72_hours_late(spark, tmp_dir):
+    at = datetime(2026, 3, 29, 1, 2, tzinfo=timezone.utc)
+    requested = [[at, at], [at - timedelta(hours=72), at], [at - timedelta(hours=72), None]]
+    store = spark.createDataFrame([], schemas.TILES)
+    for i, times in enumerate(requested):  # one restart of the stream for each made-up batch of lines
+        lines = [(2 * i + j, t, at, "s", "/api.tiles/7/1/1", None) for j, t in enumerate(times)]
+        spark.createDataFrame(lines, schemas.REQUESTS).coalesce(1).write.mode("append").parquet(f"{tmp_dir}/log")
+        run(sreq.stream_window_outcomes(
+            sreq.request_stream(spark, f"{tmp_dir}/log"), store, f"{tmp_dir}/win", f"{tmp_dir}/ckpt"))
+    got = sreq.final_window_outcomes(spark, f"{tmp_dir}/win").select(F.unix_seconds("window_start"), "status", "requests")
+    start = int(at.timestamp()) - 120
+    assert sorted(map(tuple, got.collect())) == [(start - 72 * 3600, "fallback", 2), (start, "fallback", 3)]
+
+
+def test_live_windows_of_an_empty_log_are_empty(spark, tmp_dir):
+    tables = _tables_of_files(spark, f"{tmp_dir}/tables")
+    spark.createDataFrame([], schemas.REQUESTS).write.mode("overwrite").parquet(f"{tables}/{jobs.TILE_REQUESTS}")
+    assert jobs.stream_window_outcomes(spark, tables).count() == 0
