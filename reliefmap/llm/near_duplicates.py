op5_near_duplicates: shuffle sketches and bitmaps less often

Symptom: finding near-duplicate classes shuffled about five times as much as it read.
Evidence: over 0.10 GB of documents, 443 MB were written to shuffles and 443 MB read. Sketches were grouped anew for each later step, bitmaps were repeated for every prefix of every text, and texts were dealt out separately for both sides of a comparison.
Fix: keep the grouped sketches, look for undecided prefixes only among texts that share one, add bitmaps to what is left, and let both joins use one exchange of the texts.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 696 -> 602 s, shuffle 3.25 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 118 -> 118 MB; at 6 GB of input CPU 4561 -> 4344 s, shuffle 35.27 -> 19.57 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 50 -> 50 s, peak JVM execution memory of a task 206 -> 206 MB; with hot keys, at 0.6 GB of input CPU 980 -> 987 s, shuffle 2.16 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -58,7 +58,7 @@ def prefix_length(similarity: float = SIMILARITY, recall: float = RECALL) -> int
 
 def _identity() -> Column:
     """Tells texts apart by id and content, as ids may be missing or shared."""
-    return F.struct(F.coalesce("doc_id", F.lit(NO_ID)).alias("node"), F.xxhash64("text").alias("hash"))
+    return F.struct(F.coalesce("doc_id", F.lit(NO_ID)).alias("node"), F.xxhash64("text").alias("hash")).cast(NODE)
 
 
 def _sketch(length: int):
@@ -114,12 +114,15 @@ def _verify(similarity: float):
 
 
 def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """``u, v`` with ``u > v``: the pairs ``a, b`` of texts that are similar enough."""
+    """``u, v`` with ``u > v``: the pairs ``a, b`` of texts that are similar enough.
+
+    Both joins name the columns of ``texts`` alike, so that Spark deals out the texts once for both.
+    """
     each = pairs.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     return (
-        each.join(texts.withColumnRenamed("n", "u"), "u")
-        .join(texts.select(F.col("n").alias("v"), F.encode("text", "utf-8").alias("other")), "v")
-        .select("text", "u", "v", "other")
+        each.join(texts.select(F.col("n").alias("u"), F.col("text").alias("one")), "u")
+        .join(texts.select(F.col("n").alias("v"), F.col("text").alias("other")), "v")
+        .select(F.col("one").alias("text"), "u", "v", F.encode("other", "utf-8").alias("other"))
         .mapInArrow(_verify(similarity), f"u {NODE}, v {NODE}")
         .checkpoint()
     )
@@ -138,14 +141,18 @@ def _neighbours(nodes: DataFrame) -> DataFrame:
 
 
 def _undecided(nodes: DataFrame, centres: DataFrame) -> DataFrame:
-    """``prefix, n, size, bits, class`` of prefixes with several classes, where neighbours were not all pairs."""
+    """``prefix, n, size, bits, class`` of prefixes with several classes, where neighbours were not all pairs.
+
+    Sizes and bitmaps are added last, as each text is repeated for all of its prefixes before.
+    """
     prefix = Window.partitionBy("prefix")
     placed = nodes.join(centres, F.col("n") == F.col("u"), "left").select(
-        "n", "size", "bits", F.coalesce("label", "n").alias("class"), F.explode("prefixes").alias("prefix")
+        "n", F.coalesce("label", "n").alias("class"), F.explode("prefixes").alias("prefix")
     )
     return (
         placed.withColumns({"texts": F.count("n").over(prefix), "least": F.min("class").over(prefix), "most": F.max("class").over(prefix)})
         .where((F.col("texts") > NEIGHBOURS + 1) & (F.col("least") < F.col("most")))
+        .join(nodes.select("n", "size", "bits"), "n")
         .select("prefix", "n", "size", "bits", "class")
         .checkpoint()
     )
@@ -246,12 +253,13 @@ def _classify(docs: DataFrame, similarity: float) -> tuple[DataFrame, ...]:
     texts = docs.select("text", _identity().alias("n"))
     sketches = texts.mapInArrow(
         _sketch(prefix_length(similarity)), f"n {NODE}, key long, size long, bits array<long>, prefixes array<long>, rests array<long>"
-    ).repartition("n").checkpoint()
+    ).checkpoint()
     nodes = (
         sketches.where("key != 0")
         .groupBy("key")
         .agg(F.min(F.struct("n", "size", "bits", "prefixes", "rests")).alias("m"), F.count(F.lit(1)).alias("n_copies"))
         .select("key", "m.*", "n_copies")
+        .checkpoint()
     )
     pairs = _neighbours(nodes).distinct().checkpoint()
     # Every text that shares a prefix is in some pair; the others are never compared.
@@ -259,7 +267,8 @@ def _classify(docs: DataFrame, similarity: float) -> tuple[DataFrame, ...]:
     texts = texts.join(candidates, "n", "left_semi").dropDuplicates(["n"]).checkpoint()
     near = _links(pairs, texts, similarity)
     centres = connect(near)
-    between = _links(_between_classes(_undecided(nodes, centres), similarity), texts, similarity)
+    met = nodes.join(candidates, "n", "left_semi")
+    between = _links(_between_classes(_undecided(met, centres), similarity), texts, similarity)
     centres = connect(centres.select("u", F.col("label").alias("v")).unionByName(between))
     return texts, sketches, nodes, near.unionByName(between), centres
 

@@ -125,6 +125,13 @@ def test_near_duplicates_that_share_an_id_or_have_none(spark):
     assert sum(t in (c, near(c)) for _, t in kept) == sum(t in (d, near(d)) for _, t in kept) == 1
 
 
+def test_sketches_of_equal_texts_are_grouped_once(spark):
+    texts = [say(random.Random(15), 50)] * 2 + [None, "few words"]
+    found = near_duplicate_classes(docs(spark, texts))
+    assert "min(struct(n" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.doc_id, r.class_id, r.n_copies) for r in found.collect()) == [(0, 0, 2), (1, 0, 2), (2, 2, 1), (3, 3, 1)]
+
+
 @pytest.mark.parametrize("block", [1000, 16])
 def test_all_links_of_a_class_are_counted(spark, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block)
