op1_decontaminate: deal out only the words of documents that have hits

Symptom: searching a corpus for benchmark passages shuffled more than it read.
Evidence: over 0.10 GB of documents, 153 MB were written to shuffles. They held the hashed words of all 51,282 documents, though only 1,359 were then laid beside benchmark items.
Fix: find the hits first and keep them, then screen the documents by them before their words are split. The screen is a table of at most 2**21 buckets at any corpus size, like the one for seeds.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 601 -> 476 s, shuffle 0.85 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 24 -> 29 s, peak JVM execution memory of a task 136 -> 68 MB; at 6 GB of input CPU 4246 -> 3104 s, shuffle 8.51 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 60 -> 64 s, peak JVM execution memory of a task 273 -> 144 MB; with hot keys, at 0.6 GB of input CPU 322 -> 308 s, shuffle 0.27 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 21 s, peak JVM execution memory of a task 102 -> 68 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reliefmap.jobs import ensure_checkpoint_dir
 from reliefmap.llm import text as tx
 
 # Ones are the word positions that a seed compares; words at zeros may differ.
@@ -12,7 +13,7 @@ MASKS = ("1101100101", "11101001001", "111111")
 # Words of an item that must line up, and the share of them that must be equal.
 MIN_OVERLAP = 13
 MIN_EQUAL = 0.8
-# A filter of at most 2**21 rows, whatever the benchmark's size, screens the documents.
+# Filters of at most 2**21 rows, whatever the size of benchmark and corpus, screen seeds and documents.
 FILTER_BUCKETS = 1 << 21
 SALTS = 16
 
@@ -41,8 +42,8 @@ def _row_hash() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _bucket(seed: Column) -> Column:
-    return F.pmod(seed, F.lit(FILTER_BUCKETS))
+def _bucket(hashed: Column) -> Column:
+    return F.pmod(hashed, F.lit(FILTER_BUCKETS))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = MASKS) -> DataFrame:
@@ -65,6 +66,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, masks: tuple[str,
 
 def _matches(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...]) -> DataFrame:
     """What ``find_contamination`` returns, with ``_row`` and ``_key``: hashes of the document and of the item's words."""
+    ensure_checkpoint_dir(docs.sparkSession)
     items = (
         _hashed_words(benchmark, "item_id")
         .where(F.size("_h") > 0)
@@ -90,13 +92,17 @@ def _matches(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...]) -> D
         near.join(salted, ["seed", "salt"])
         .select("_row", "_key", (F.col("at") - F.col("item_at")).alias("start"))
         .distinct()
+        .checkpoint()
     )
     return _verify(hits, texts, items)
 
 
 def _verify(hits: DataFrame, texts: DataFrame, items: DataFrame) -> DataFrame:
+    # Few documents have hits: most others are left out before their words are split and dealt out.
+    hit = hits.select(_bucket(F.col("_row")).alias("bucket")).distinct()
+    screened = texts.withColumn("bucket", _bucket(F.col("_row"))).join(F.broadcast(hit), "bucket", "left_semi")
     laid = (
-        _hashed_words(texts, "doc_id", "_row")
+        _hashed_words(screened, "doc_id", "_row")
         .dropDuplicates(["_row"])
         .withColumnRenamed("_h", "_doc")
         .join(hits, "_row")

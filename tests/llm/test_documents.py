@@ -125,6 +125,17 @@ def test_near_duplicates_that_share_an_id_or_have_none(spark):
     assert sum(t in (c, near(c)) for _, t in kept) == sum(t in (d, near(d)) for _, t in kept) == 1
 
 
+def test_only_documents_with_hits_are_laid_beside_items(spark):
+    rng = random.Random(16)
+    item = say(rng, 30)
+    rows = [(1, f"{say(rng, 40)} {item}"), (1, say(rng, 80)), (None, item), (None, item), (2, None), (3, ""), (4, say(rng, 80))]
+    bench = spark.createDataFrame([(7, item), (8, None)], "item_id long, text string")
+    found = find_contamination(spark.createDataFrame(rows, "doc_id long, text string"), bench)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in plan and "Generate" not in plan  # documents are screened by hits found before
+    assert sorted((r.doc_id or 0, r.item_id, r.start, r.n_equal) for r in found.collect()) == [(0, 7, 0, 30), (1, 7, 40, 30)]
+
+
 def test_sketches_of_equal_texts_are_grouped_once(spark):
     texts = [say(random.Random(15), 50)] * 2 + [None, "few words"]
     found = near_duplicate_classes(docs(spark, texts))
