elevation_quantiles_per_cell: decode and sort only the winning rasters

Symptom: exact height quantiles cost CPU time for every delivered file, not just for the one that defines each cell.
Evidence: the plan decoded rasters twice. Spark moved the filter on cells without heights ahead of the choice of winners, so every file was decoded and sorted there, and winners once more. Over 0.06 GB (600 files, 455 cells) this took 251 CPU seconds a GB, over 0.01 GB 268.
Fix: cells without heights now give no row where the quantiles are computed, so there is no filter to move.
Effect: at 1 GB of input CPU 526 -> 314 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 43 -> 21 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2523 -> 1125 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 3.68 GB, longest task 106 -> 43 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 1 GB of input CPU 584 -> 374 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 49 -> 35 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -99,17 +99,17 @@ def elevation_quantiles_per_cell(files: DataFrame, side: int = DEFAULT_SIDE) ->
     """Exact median and 90th percentile of each winner's real heights.
 
     The q-quantile is the ``ceil(q * n)``-th smallest value, read from the sorted
-    array of the cell's own row; no shuffle.
+    array of the cell's own row; no shuffle. Cells without real heights give no row.
+    A filter on them would run before winners are chosen, and decode and sort every file.
     """
     cells = cell_grids(files, side).withColumn("sorted", F.sort_array(_valid(F.col("heights"))))
     n = F.size("sorted")
-    return cells.where(n > 0).select(
-        "lat",
-        "lng",
+    found = F.struct(
         n.cast("bigint").alias("n"),
         F.element_at("sorted", F.floor((n * 50 + 99) / 100).cast("int")).cast("int").alias("p50"),
         F.element_at("sorted", F.floor((n * 90 + 99) / 100).cast("int")).cast("int").alias("p90"),
     )
+    return cells.select("lat", "lng", F.inline(F.when(n > 0, F.array(found))))
 
 
 def approx_elevation_quantiles(files: DataFrame, side: int = DEFAULT_SIDE) -> DataFrame:

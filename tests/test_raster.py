@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reliefmap import schemas
 from reliefmap.functions import palette, png, raster
 from reliefmap.functions.raster import decode_np, render_np
-from reliefmap.operators import rasters
+from reliefmap.operators import rasters, terrain
 from reliefmap.sources.rasters import scan_rasters
 
 DECODE_CASES = [
@@ -181,3 +181,13 @@ def test_heights_leave_a_large_batch_in_parts(spark, monkeypatch):
     parts = list(steps[0](iter([batch, batch])))
     assert [heights[0].as_py() for part in parts for heights in part] == [*range(40), *range(40)]
     assert max(part.nbytes for part in parts) <= raster.PART_BYTES
+
+
+def test_quantiles_decode_only_the_winner_of_each_cell(spark):
+    files = [("a", "N01E001.hgt", "00010002"), ("b", "N01E001.hgt", "0003800000050004"), ("c", "N02E001.hgt", "8000800080008000")]
+    files += [("d", "N03E001.hgt", None), ("d", "N03E001.hgt", None), ("e", None, "0001"), (None, "N04E001.hgt", "0001")]
+    rows = [(path, name, None, len(h or "") // 2, h and bytearray.fromhex(h)) for path, name, h in files]
+    found = terrain.elevation_quantiles_per_cell(spark.createDataFrame(rows, schemas.RASTER_FILES), 2)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and plan.index("ArrowEvalPython") < plan.index("Join")
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 1, 3, 4, 5), (3, 1, 4, 0, 0), (3, 1, 4, 0, 0)]
